@@ -1,0 +1,27 @@
+"""Every job with reference SQL returns what the SQL states, on the small tables and odd rows."""
+
+import os
+
+import pytest
+
+from aurum import jobs
+from oracle import assert_same, reference_sql
+
+CHECKED = [
+    "full_backfill", "monthly_average", "yearly_average", "load_history", "history_monthly_average",
+    "clean_history", "history_positions", "validate_prices", "high_water_mark",
+    "daily_completeness_check", "missing_history_days",
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables_dir(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} missing")
+    return path
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_matches_reference_sql(spark, tables_dir, name):
+    assert_same(getattr(jobs, name)(spark, tables_dir), tables_dir, reference_sql(name))
