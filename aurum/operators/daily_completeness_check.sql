@@ -6,7 +6,7 @@ WITH dated AS (
            sar_24k, sar_22k, sar_21k, sar_18k
     FROM price_history
 ),
-firsts AS (
+first_rows AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY row_no) AS rn
         FROM dated WHERE date IS NOT NULL
@@ -18,7 +18,7 @@ typed AS (
            CASE WHEN regexp_full_match(trim(sar_22k), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(sar_22k) AS DOUBLE) END AS sar_22k,
            CASE WHEN regexp_full_match(trim(sar_21k), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(sar_21k) AS DOUBLE) END AS sar_21k,
            CASE WHEN regexp_full_match(trim(sar_18k), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(sar_18k) AS DOUBLE) END AS sar_18k
-    FROM firsts
+    FROM first_rows
 ),
 stored AS (
     SELECT * FROM typed

@@ -8,9 +8,58 @@ from aurum import jobs
 from oracle import assert_same, reference_sql
 
 CHECKED = [
-    "full_backfill", "monthly_average", "yearly_average", "load_history", "history_monthly_average",
-    "clean_history", "history_positions", "validate_prices", "high_water_mark",
-    "daily_completeness_check", "missing_history_days",
+    "align_to_calendar",
+    "batch_reconciliation",
+    "calendar_spine",
+    "clean_history",
+    "currency_view",
+    "daily_close",
+    "daily_completeness_check",
+    "daily_upsert_from_rebuild",
+    "detect_jumps",
+    "distinct_quotes",
+    "duplicate_quote_report",
+    "forward_fill_closes",
+    "full_backfill",
+    "fx_asof_rates",
+    "fx_gap_report",
+    "fx_latest_revision",
+    "gap_report",
+    "high_water_mark",
+    "history_monthly_average",
+    "history_positions",
+    "history_quarantine",
+    "history_rebuild_diff",
+    "ignored_quote_audit",
+    "incremental_refresh",
+    "incremental_refresh_carry_in",
+    "instrument_coverage",
+    "interpolate_gaps",
+    "interpolated_backfill",
+    "karat_comparison",
+    "karat_prices",
+    "load_history",
+    "missing_history_days",
+    "monthly_average",
+    "normalized_backfill",
+    "normalized_quotes",
+    "parse_history",
+    "price_kpis",
+    "published_row_counts",
+    "purity_grade_prices",
+    "quote_quarantine",
+    "raw_ingest",
+    "rebuild_clean",
+    "refresh_plan",
+    "scan_quotes_window",
+    "series_start",
+    "stale_series_report",
+    "tax_scenarios",
+    "trend_view",
+    "validate_prices",
+    "wide_close_unpivot",
+    "yearly_average",
+    "yoy_growth",
 ]
 
 
