@@ -1,9 +1,13 @@
-"""Comparing a Spark result with the library's reference SQL run by DuckDB."""
+"""Comparing a Spark result with the library's reference SQL run by DuckDB.
+
+The Spark result is written to Parquet and both sides are compared inside
+DuckDB as multisets (EXCEPT ALL both ways), with doubles rounded to six
+decimals, so large results never pass through Python rows.
+"""
 
-import datetime as dt
 import glob
-import math
 import os
+import tempfile
 
 import duckdb
 
@@ -19,44 +23,44 @@ def reference_sql(name: str) -> str:
         return f.read()
 
 
-def run_duckdb(tables_dir: str, sql: str):
+def connect(tables_dir: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
+    return con
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
-    return v
 
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+def run_duckdb(tables_dir: str, sql: str):
+    cur = connect(tables_dir).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
-def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+def _rounded(con, relation: str) -> str:
+    cols = con.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()
+    out = []
+    for name, typ, *_ in cols:
+        q = f'"{name}"'
+        if typ in ("DOUBLE", "FLOAT"):
+            out.append(f"CASE WHEN isnan({q}) THEN 'NaN' ELSE CAST(round({q}, 6) + 0.0 AS VARCHAR) END AS {q}")
+        else:
+            out.append(f"CAST({q} AS VARCHAR) AS {q}")
+    return f"SELECT {', '.join(out)} FROM {relation}"
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, max_show: int = 5):
-    cols, expected = run_duckdb(tables_dir, sql)
-    assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
-    got = normalized(tuple(r) for r in spark_df.collect())
-    want = normalized(expected)
-    if got != want:
-        gs, ws = set(got), set(want)
-        extra = sorted(gs - ws, key=_key)[:max_show]
-        missing = sorted(ws - gs, key=_key)[:max_show]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}")
+    out = tempfile.mkdtemp(prefix="aurum-oracle-")
+    spark_df.write.mode("overwrite").parquet(f"{out}/got")
+    con = connect(tables_dir)
+    con.execute(f"CREATE TEMP TABLE want AS {sql}")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/got/*.parquet')")
+    want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
+    assert [c.lower() for c in want_cols] == [c.lower() for c in spark_df.columns], (want_cols, spark_df.columns)
+    g, w = _rounded(con, "got"), _rounded(con, "want")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT {max_show}").fetchall()
+    missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT {max_show}").fetchall()
+    assert not extra and not missing and n_got == n_want, (
+        f"{n_got} rows vs {n_want} expected; unexpected {extra}; missing {missing}")
