@@ -5,9 +5,8 @@ point, round half to even, divide by 100. Spark's ``round`` (half up) and
 ``bround`` (half even on the decimal expansion) both differ from it.
 
 Means of cent prices are computed exactly: each value is turned into whole
-micro-units, the sum is kept as a decimal and the quotient is rounded half to
-even with integer arithmetic, so the result cannot depend on partitioning or
-summation order.
+micro-units and summed as a long, so the sum cannot depend on partitioning or
+summation order, and the quotient is rounded half to even.
 """
 
 from __future__ import annotations
@@ -32,6 +31,8 @@ _MICRO = 1_000_000
 _MICRO_PER_CENT = 10_000
 # Values at or above this magnitude are averaged in floating point instead.
 _EXACT_LIMIT = 1e9
+# Below 2**52 micro-units, rint(sum / (n * 10000)) rounds the exact quotient half to even.
+_EXACT_SUM_LIMIT = float(2 ** 52)
 
 
 def _col(c: Column | str) -> Column:
@@ -60,26 +61,25 @@ def karat_columns(gram: Column, karats=KARATS) -> list[Column]:
 
 
 def micro_units(c: Column | str) -> Column:
-    """Whole micro-units of a value as a decimal; NULL when too large to be exact."""
+    """Whole micro-units of a value as a long; NULL when too large to be exact."""
     c = _col(c)
-    return F.when(F.abs(c) < F.lit(_EXACT_LIMIT), F.rint(c * F.lit(float(_MICRO))).cast("decimal(38,0)"))
-
-
-def half_even_quotient(num: Column, den: Column) -> Column:
-    """Round num / den to a whole number, ties to even, for a decimal num and den > 0."""
-    r = F.pmod(num, den)
-    q = ((num - r) / den).cast("long")
-    twice = r * F.lit(2)
-    return q + F.when(twice > den, F.lit(1)).when(twice < den, F.lit(0)).otherwise(F.pmod(q, F.lit(2)))
+    return F.when(F.abs(c) < F.lit(_EXACT_LIMIT), F.rint(c * F.lit(float(_MICRO))).cast("long"))
 
 
 def mean_cents_from(total_micro: Column, n_exact: Column, n_all: Column, plain_avg: Column) -> Column:
-    """Exact mean in cents from a micro-unit sum and its counts, as a double price."""
-    den = F.greatest(n_exact, F.lit(1)) * F.lit(_MICRO_PER_CENT)
-    cents = half_even_quotient(total_micro, den)
+    """Exact mean rounded to cents from a micro-unit sum and its counts, as a double price.
+
+    With |sum| below 2**52 the double quotient sum / (n * 10000) is within
+    half an ulp of the exact rational mean, which is too little to move it
+    onto or across a half-cent, so ``rint`` rounds the exact mean half to
+    even. Larger sums, overflowing sums and out-of-range values fall back to
+    the floating-point mean.
+    """
+    exact = F.rint(total_micro / (n_exact * F.lit(float(_MICRO_PER_CENT)))) / F.lit(100.0)
+    ok = (n_exact == n_all) & (F.abs(total_micro) < F.lit(_EXACT_SUM_LIMIT))
     return (
         F.when(n_all == 0, F.lit(None).cast("double"))
-        .when(n_exact == n_all, cents / F.lit(100.0))
+        .when(F.coalesce(ok, F.lit(False)), exact)
         .otherwise(round_cents(plain_avg))
     )
 
@@ -92,12 +92,12 @@ def exact_mean_cents(c: Column | str) -> Column:
     """
     c = _col(c)
     m = micro_units(c)
-    return mean_cents_from(F.sum(m), F.count(m), F.count(c), F.avg(c))
+    return mean_cents_from(F.try_sum(m), F.count(m), F.count(c), F.avg(c))
 
 
 def exact_mean_cents_over(c: Column | str, window) -> Column:
     """The same exact mean as a window aggregate over ``window``."""
     c = _col(c)
     m = micro_units(c)
-    return mean_cents_from(F.sum(m).over(window), F.count(m).over(window),
+    return mean_cents_from(F.try_sum(m).over(window), F.count(m).over(window),
                            F.count(c).over(window), F.avg(c).over(window))
