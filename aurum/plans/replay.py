@@ -10,7 +10,9 @@ carry the last stored row in).
 State lives under ``state_dir``:
 
 - ``delivered``: one close per symbol, day and delivering batch, with the
-  batch's ``finished_at``; computed once, so a run never rescans raw quotes.
+  batch's ``finished_at``, partitioned by ``batch_id``. Each batch is
+  reduced once, when it first appears in the schedule, so a run never
+  rescans raw quotes and batches delivered after a stop are added.
 - ``runs/run=k``: the rows run k added. The daily table after run k is the
   union of runs 1..k, so each run persists the table by writing only its
   increment.
@@ -34,7 +36,7 @@ from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL
 from aurum.operators.quotes import usable
 from aurum.plans.backfill import DEFAULT_START
 from aurum.plans.refresh import new_rows
-from aurum.sources.storage import is_committed, materialize, write_parquet
+from aurum.sources.storage import is_committed, list_children, path_exists, write_parquet
 
 _PRICES = list(PRICE_COLUMNS)
 _MARKS_DDL = ("symbol STRING, mark DATE, last STRUCT<sar_24k: DOUBLE, sar_22k: DOUBLE, "
@@ -53,7 +55,7 @@ def delivered_closes(quotes: DataFrame, batches: DataFrame) -> DataFrame:
     per_batch = (usable(quotes).groupBy("symbol", F.to_date("ts").alias("date"), "batch_id")
                  .agg(F.max(F.struct("ts", "seq", "close")).alias("last")))
     done = batches.where(F.col("status") == "succeeded").select("batch_id", "finished_at")
-    return per_batch.join(done, "batch_id").select("symbol", "date", "finished_at", "last")
+    return per_batch.join(done, "batch_id").select("symbol", "date", "finished_at", "last", "batch_id")
 
 
 def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
@@ -64,12 +66,31 @@ def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
                                       F.max_by("last", "mark").alias("last"))
 
 
+_DELIVERED_DDL = ("symbol STRING, date DATE, finished_at TIMESTAMP_NTZ, "
+                  "last STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, close: DOUBLE>, batch_id BIGINT")
+
+
+def _delivered(spark: SparkSession, quotes: DataFrame, batches: DataFrame, runs: list,
+               path: str) -> DataFrame:
+    """Per-batch daily closes, reducing only the scheduled batches not reduced before."""
+    present = {int(name.split("=", 1)[1]) for name in list_children(spark, path)
+               if name.startswith("batch_id=") and name.split("=", 1)[1].lstrip("-").isdigit()}
+    missing = sorted({r.batch_id for r in runs} - present)
+    if missing:
+        added = delivered_closes(quotes.where(F.col("batch_id").isin(missing)), batches)
+        (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _DELIVERED_DDL)
+    return spark.read.schema(_DELIVERED_DDL).parquet(path)
+
+
 def replay(spark: SparkSession, quotes: DataFrame, batches: DataFrame, state_dir: str,
            fallback: dt.date = DEFAULT_START, carry_in: bool = False) -> DataFrame:
     """Run every scheduled refresh not yet finished and return the daily table after the last."""
     state_dir = state_dir.rstrip("/")
     runs = schedule(batches)
-    delivered = materialize(spark, delivered_closes(quotes, batches), f"{state_dir}/delivered")
+    delivered = _delivered(spark, quotes, batches, runs, f"{state_dir}/delivered")
     marks = spark.createDataFrame([], _MARKS_DDL)
     for k, run in enumerate(runs, start=1):
         marks_path = f"{state_dir}/marks/run={k:06d}"
@@ -92,8 +113,6 @@ def replay(spark: SparkSession, quotes: DataFrame, batches: DataFrame, state_dir
 def read_replayed(spark: SparkSession, state_dir: str) -> DataFrame:
     """The daily table left by the finished runs of a replay."""
     runs_dir = f"{state_dir.rstrip('/')}/runs"
-    from aurum.sources.storage import path_exists
-
     if not path_exists(spark, runs_dir):
         return spark.createDataFrame([], PRICES_DDL)
     return spark.read.schema(PRICES_DDL + ", run STRING").parquet(runs_dir).select(
