@@ -69,9 +69,10 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
                    forbidden: Sequence[str] = ()) -> Published:
     """Write the daily table, then its monthly and yearly averages, to ``out_dir``.
 
-    The daily rows are counted while they are written. Each symbol's rows are
-    written together and sorted by date. ``forbidden`` lists paths being
-    read by the same job, which are never written over.
+    The daily rows are counted while they are written. ``forbidden`` lists
+    paths being read by the same job, which are never written over. Rows
+    built by :func:`build_daily` leave the fill already grouped by symbol and
+    in date order, so they are written without another sort.
     """
     out_dir = out_dir.rstrip("/")
     for path in forbidden:
@@ -79,11 +80,10 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
             raise ValueError(f"refusing to publish over {path}, which this job reads")
     daily_path, monthly_path, yearly_path = (f"{out_dir}/daily", f"{out_dir}/monthly",
                                              f"{out_dir}/yearly")
-    ordered = daily.select("symbol", "date", *PRICE_COLUMNS).sortWithinPartitions("symbol", "date")
-    n = write_counted(ordered, daily_path, "daily_rows")
-    written = spark.read.parquet(daily_path)
-    write_parquet(monthly_average(written).sortWithinPartitions("symbol", "date"), monthly_path)
-    write_parquet(yearly_average(written).sortWithinPartitions("symbol", "date"), yearly_path)
+    n = write_counted(daily.select("symbol", "date", *PRICE_COLUMNS), daily_path, "daily_rows")
+    written = read_published(spark, daily_path)
+    write_parquet(monthly_average(written), monthly_path)
+    write_parquet(yearly_average(written), yearly_path)
     return Published(daily_path, monthly_path, yearly_path, n)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import fill_forward
-from aurum.operators.quotes import daily_last_close, in_day_range
+from aurum.operators.quotes import daily_last_close
 from aurum.plans.backfill import DEFAULT_START, price_rows, publish_tables, read_published
 from aurum.sources.storage import write_counted
 
@@ -36,13 +36,31 @@ def marks_of(stored: DataFrame) -> DataFrame:
     return stored.groupBy("symbol").agg(F.max("date").alias("mark"), last.alias("last"))
 
 
-def closes_up_to(quotes: DataFrame, as_of: dt.date) -> DataFrame:
-    """Daily closes of every usable quote dated on or before ``as_of``."""
+def closes_up_to(quotes: DataFrame, as_of: dt.date, scan_from: dt.date | None = None) -> DataFrame:
+    """Daily closes of every usable quote dated on or before ``as_of`` (and from ``scan_from``)."""
     bounded = quotes.where(F.col("ts") < F.lit((as_of + dt.timedelta(days=1)).isoformat())
                            .cast("timestamp_ntz"))
+    if scan_from is not None:
+        bounded = bounded.where(F.col("ts") >= F.lit(scan_from.isoformat()).cast("timestamp_ntz"))
     return daily_last_close(bounded)
 
 
+def scan_start(quotes: DataFrame, marks: DataFrame, fallback: dt.date = DEFAULT_START) -> dt.date:
+    """The earliest window start of any quoted symbol: a literal lower bound for the quote scan.
+
+    A joined mark cannot prune a Parquet scan, but this bound can: a daily
+    refresh then reads only recent row groups instead of the whole history.
+    It needs the distinct symbols of the quotes (one column) and one scalar
+    from the marks.
+    """
+    unmarked = quotes.select("symbol").distinct().join(marks.select("symbol"), "symbol", "left_anti")
+    lowest = marks.agg(F.min("mark")).first()[0]
+    starts = [lowest + dt.timedelta(days=1)] if lowest is not None else []
+    if not unmarked.isEmpty():
+        starts.append(fallback)
+    return min(starts) if starts else fallback
+
+
 def new_rows(closes: DataFrame, marks: DataFrame, as_of: dt.date, fallback: dt.date = DEFAULT_START,
              carry_in: bool = False) -> DataFrame:
     """Daily rows after each symbol's mark, from ``closes`` (``symbol, date, close``).
@@ -66,9 +84,16 @@ def new_rows(closes: DataFrame, marks: DataFrame, as_of: dt.date, fallback: dt.d
 
 
 def incremental_new_rows(stored: DataFrame, quotes: DataFrame, as_of: dt.date,
-                         fallback: dt.date = DEFAULT_START, carry_in: bool = False) -> DataFrame:
-    """The rows an incremental refresh adds to ``stored`` (typed daily rows)."""
-    return new_rows(closes_up_to(quotes, as_of), marks_of(stored), as_of, fallback, carry_in)
+                         fallback: dt.date = DEFAULT_START, carry_in: bool = False,
+                         prune_scan: bool = False) -> DataFrame:
+    """The rows an incremental refresh adds to ``stored`` (typed daily rows).
+
+    With ``prune_scan`` the quote scan starts at :func:`scan_start`, which
+    costs one pass over the symbol column and one over the marks.
+    """
+    marks = marks_of(stored)
+    scan_from = scan_start(quotes, marks, fallback) if prune_scan else None
+    return new_rows(closes_up_to(quotes, as_of, scan_from), marks, as_of, fallback, carry_in)
 
 
 def refresh_plan(quotes: DataFrame, history_symbols: DataFrame, stored: DataFrame, as_of: dt.date,
@@ -113,8 +138,8 @@ def run_incremental_refresh(spark: SparkSession, stored: DataFrame, quotes: Data
     published daily table is returned.
     """
     staged = f"{run_dir}/new_rows"
-    n_new = write_counted(incremental_new_rows(stored, quotes, as_of, fallback, carry_in), staged,
-                          "new_rows")
+    added = incremental_new_rows(stored, quotes, as_of, fallback, carry_in, prune_scan=True)
+    n_new = write_counted(added, staged, "new_rows")
     if n_new == 0:
         return stored
     combined = stored.select("symbol", "date", *_PRICES).unionByName(read_published(spark, staged))
