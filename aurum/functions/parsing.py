@@ -25,10 +25,17 @@ def is_date_text(c: Column | str) -> Column:
     return F.coalesce(parse_date_text(c).isNotNull(), F.lit(False))
 
 
-def parse_date_text(c: Column | str) -> Column:
-    """Parse a stored date; NULL for anything that is not a real YYYY-MM-DD day."""
+def parse_date_text(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
+    """Parse a stored date; NULL for anything that is not a real YYYY-MM-DD day.
+
+    ``formats`` adds Spark datetime patterns (such as ``dd/MM/yyyy``) tried in
+    order, strictly, when the text is not an ISO date.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    iso = F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    if not formats:
+        return iso
+    return F.coalesce(iso, *[F.try_to_date(t, f) for f in formats])
 
 
 def parse_price_text(c: Column | str) -> Column:

@@ -201,6 +201,11 @@ def history_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly(_stored(spark, tables_dir))
 
 
+def history_yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly averages of the stored daily table, holes and all, as a refresh republishes them."""
+    return yearly(_stored(spark, tables_dir))
+
+
 # ---- refresh ------------------------------------------------------------------------------
 
 def refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,6 +367,11 @@ def normalized_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.build_daily(restated, START, AS_OF, price="usd_per_ozt")
 
 
+def normalized_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly karat averages of the multi-currency backfill."""
+    return monthly(normalized_backfill(spark, tables_dir))
+
+
 # ---- measures -----------------------------------------------------------------------------
 
 def currency_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,6 +140,30 @@ def wide_close_unpivot(bars: DataFrame, field: str = "close") -> DataFrame:
     )
 
 
+def select_close(frame: DataFrame, field: str = "close", date_col: str = "date",
+                 symbol: str | None = None) -> DataFrame:
+    """``symbol, date, close`` from a provider frame, flat or with one struct field per ticker.
+
+    A flat frame has a numeric ``field`` and needs ``symbol`` (its ticker);
+    a wide frame's ``field`` is a struct and is unpivoted to one row per
+    ticker. Dates are taken as calendar days.
+    """
+    if field not in frame.columns:
+        raise ValueError(f"frame has no {field} column")
+    from pyspark.sql.types import StructType
+
+    if isinstance(frame.schema[field].dataType, StructType):
+        tickers = [f.name for f in frame.schema[field].dataType.fields]
+        pairs = F.array(*[F.struct(F.lit(t.upper()).alias("symbol"), F.col(f"{field}.{t}").alias("close"))
+                          for t in tickers])
+        return (frame.select(F.to_date(date_col).alias("date"), F.explode(pairs).alias("p"))
+                .select(F.col("p.symbol").alias("symbol"), "date", F.col("p.close").alias("close")))
+    if symbol is None:
+        raise ValueError("a flat frame needs the symbol it belongs to")
+    return frame.select(F.lit(symbol).alias("symbol"), F.to_date(date_col).alias("date"),
+                        F.col(field).cast("double").alias("close"))
+
+
 def quote_quarantine(quotes: DataFrame, known_symbols: DataFrame, start: dt.date,
                      as_of: dt.date) -> DataFrame:
     """Every quote with the first reason the daily job cannot use it, or NULL when usable.

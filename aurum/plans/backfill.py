@@ -66,11 +66,13 @@ class Published:
 
 
 def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
-                   forbidden: Sequence[str] = ()) -> Published:
+                   forbidden: Sequence[str] = (), fmt: str = "parquet") -> Published:
     """Write the daily table, then its monthly and yearly averages, to ``out_dir``.
 
     The daily rows are counted while they are written. ``forbidden`` lists
-    paths being read by the same job, which are never written over. Rows
+    paths being read by the same job, which are never written over. With
+    ``fmt="csv"`` the three tables are also written as CSV with a header,
+    beside the Parquet ones, for BI tools. Rows
     built by :func:`build_daily` leave the fill already grouped by symbol and
     in date order, so they are written without another sort.
     """
@@ -84,6 +86,11 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
     written = read_published(spark, daily_path)
     write_parquet(monthly_average(written), monthly_path)
     write_parquet(yearly_average(written), yearly_path)
+    if fmt == "csv":
+        for path in (daily_path, monthly_path, yearly_path):
+            read_published(spark, path).write.mode("overwrite").option("header", "true").csv(f"{path}_csv")
+    elif fmt != "parquet":
+        raise ValueError(f"unsupported format {fmt}")
     return Published(daily_path, monthly_path, yearly_path, n)
 
 

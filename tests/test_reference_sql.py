@@ -1,66 +1,16 @@
 """Every job with reference SQL returns what the SQL states, on the small tables and odd rows."""
 
+import glob
 import os
 
 import pytest
 
 from aurum import jobs
-from oracle import assert_same, reference_sql
+from oracle import ROOT, assert_same, reference_sql
 
-CHECKED = [
-    "align_to_calendar",
-    "batch_reconciliation",
-    "calendar_spine",
-    "clean_history",
-    "currency_view",
-    "daily_close",
-    "daily_completeness_check",
-    "daily_upsert_from_rebuild",
-    "detect_jumps",
-    "distinct_quotes",
-    "duplicate_quote_report",
-    "forward_fill_closes",
-    "full_backfill",
-    "fx_asof_rates",
-    "fx_gap_report",
-    "fx_latest_revision",
-    "gap_report",
-    "high_water_mark",
-    "history_monthly_average",
-    "history_positions",
-    "history_quarantine",
-    "history_rebuild_diff",
-    "ignored_quote_audit",
-    "incremental_refresh",
-    "incremental_refresh_carry_in",
-    "instrument_coverage",
-    "interpolate_gaps",
-    "interpolated_backfill",
-    "karat_comparison",
-    "karat_prices",
-    "load_history",
-    "missing_history_days",
-    "monthly_average",
-    "normalized_backfill",
-    "normalized_quotes",
-    "parse_history",
-    "price_kpis",
-    "published_row_counts",
-    "purity_grade_prices",
-    "quote_quarantine",
-    "raw_ingest",
-    "rebuild_clean",
-    "refresh_plan",
-    "scan_quotes_window",
-    "series_start",
-    "stale_series_report",
-    "tax_scenarios",
-    "trend_view",
-    "validate_prices",
-    "wide_close_unpivot",
-    "yearly_average",
-    "yoy_growth",
-]
+# Every job with a reference SQL file next to its operator.
+CHECKED = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(ROOT, "aurum", "**", "*.sql"),
+                                                               recursive=True))
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
