@@ -48,14 +48,17 @@ def _run(query_writer, checkpoint: str) -> None:
 def _daily_close_updates(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: the running daily close of every symbol and day touched.
 
-    State per symbol and day: the last quote by (ts, seq, close) and the set
-    of its distinct seq. In update mode each micro-batch emits the days it
+    A quote id counts once per symbol and day (streaming deduplication keeps
+    one small state row per id, spread over tasks by hash); the aggregation
+    then keeps, per symbol and day, only the last quote by (ts, seq, close)
+    and a count. Neither state grows with the quotes of one busy day beyond a
+    row per quote id. In update mode each micro-batch emits the days it
     changed, however old they are.
     """
     usable = stream.where(is_usable_number("close")).withColumn("date", F.to_date("ts"))
-    agg = usable.groupBy("symbol", "date").agg(
-        F.max(F.struct("ts", "seq", "close")).alias("last"),
-        F.size(F.collect_set("seq")).cast("long").alias("n_quotes"))
+    once = usable.dropDuplicates(["symbol", "date", "seq"])
+    agg = once.groupBy("symbol", "date").agg(
+        F.max(F.struct("ts", "seq", "close")).alias("last"), F.count(F.lit(1)).alias("n_quotes"))
     return agg.select("symbol", "date", F.col("last.close").alias("close"),
                       F.col("last.ts").alias("last_ts"), "n_quotes")
 
