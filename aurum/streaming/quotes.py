@@ -20,7 +20,10 @@ from aurum.operators.quotes import quote_quarantine
 from aurum.operators.rollups import monthly_average
 from aurum.plans.backfill import price_rows
 from aurum.sources import schemas
-from aurum.streaming.changelog import column_names, read_all, read_latest, write_epoch
+from aurum.streaming.changelog import column_names, compact, read_all, read_latest, write_epoch
+
+# Micro-batches between snapshots of a keyed changelog.
+COMPACT_EVERY = 20
 
 _PRICES = list(PRICE_COLUMNS)
 CLOSES = "symbol STRING, date DATE, close DOUBLE, last_ts TIMESTAMP_NTZ, n_quotes BIGINT"
@@ -70,6 +73,8 @@ def streaming_daily_close(spark: SparkSession, stream: DataFrame, out_dir: str,
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, closes_dir, epoch)
+        if epoch > 0 and epoch % COMPACT_EVERY == 0:
+            compact(spark, closes_dir, CLOSES, ["symbol", "date"], epoch)
 
     _run(_daily_close_updates(stream).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_latest(spark, closes_dir, CLOSES, ["symbol", "date"])
@@ -100,6 +105,8 @@ def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, chec
 
     def upsert(changed: DataFrame, epoch: int) -> None:
         write_epoch(changed, closes_dir, epoch)
+        if epoch > 0 and epoch % COMPACT_EVERY == 0:
+            compact(spark, closes_dir, CLOSES, ["symbol", "date"], epoch)
         affected = _affected_from(changed)
         closes = _closes_of(spark, closes_dir, affected, epoch).persist()
         in_range = closes.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of)))

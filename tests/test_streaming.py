@@ -104,3 +104,31 @@ def test_raw_landing_and_quarantine_are_exactly_once(spark, scratch):
     reasons = {r.seq: r.reason for r in routed.collect()}
     assert reasons[5] == "unknown_symbol" and reasons[6] == "no_close" and reasons[9] == "out_of_range"
     assert reasons[10] == "not_positive" and reasons[1] is None
+
+
+def test_changelog_snapshots_keep_latest_values(spark, scratch):
+    from aurum.streaming.changelog import compact, read_latest, write_epoch
+
+    table = os.path.join(scratch, "log")
+    ddl = "symbol STRING, date DATE, close DOUBLE"
+    versions = [[("A", D(2024, 1, 1), 1.0), ("B", D(2024, 1, 1), 5.0)], [("A", D(2024, 1, 1), 2.0)],
+                [("B", D(2024, 1, 1), 6.0), ("C", D(2024, 1, 2), 7.0)], [("A", D(2024, 1, 1), 3.0)]]
+    for epoch, batch in enumerate(versions):
+        write_epoch(spark.createDataFrame(batch, ddl), table, epoch)
+        if epoch == 1:
+            compact(spark, table, ddl, ["symbol", "date"], epoch)
+    assert rows(read_latest(spark, table, ddl, ["symbol", "date"])) == [
+        ("A", D(2024, 1, 1), 3.0), ("B", D(2024, 1, 1), 6.0), ("C", D(2024, 1, 2), 7.0)]
+    assert rows(read_latest(spark, table, ddl, ["symbol", "date"], up_to_epoch=1)) == [
+        ("A", D(2024, 1, 1), 2.0), ("B", D(2024, 1, 1), 5.0)]
+
+
+def test_derived_tables_with_frequent_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sq, "COMPACT_EVERY", 1)
+    landing = os.path.join(scratch, "landing")
+    for f in FILES:
+        land(spark, landing, f)
+    got = sq.streaming_derived(spark, sq.quote_stream(spark, landing), os.path.join(scratch, "out"),
+                               os.path.join(scratch, "ck"), START, AS_OF, outputs=("daily",))
+    assert rows(got["daily"]) == rows(build_daily(all_quotes(spark), START, AS_OF))
+    assert os.listdir(os.path.join(scratch, "out", "daily_close", "_snapshot"))
