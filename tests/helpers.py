@@ -21,7 +21,7 @@ def quotes_df(spark, data):
     return spark.createDataFrame([(s, ts(t), q, c) for s, t, q, c in data], QUOTE_DDL)
 
 
-# The backfill example: symbol A with gaps and a NULL, symbol B at exactly 1 USD per gram.
+# Made-up backfill example: symbol A with gaps and a NULL, symbol B at exactly 1 USD per gram.
 BACKFILL_QUOTES = [
     ("A", "2024-01-25T00:00:00", 1, None),
     ("A", "2024-01-26T00:00:00", 2, 2000.00),

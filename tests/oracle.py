@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the library's reference SQL run by DuckDB.
+"""Comparing a Spark result with the library's expected SQL run by DuckDB.
 
 The Spark result is written to Parquet and both sides are compared inside
 DuckDB as multisets (EXCEPT ALL both ways), with doubles rounded to six
@@ -16,9 +16,9 @@ TABLES = ("quotes", "instruments", "load_batches", "price_history", "basket_bars
           "weight_units", "purity_grades", "tax_rates", "orders", "lineitem", "events")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     matches = glob.glob(os.path.join(ROOT, "aurum", "**", f"{name}.sql"), recursive=True)
-    assert len(matches) == 1, f"no single reference SQL for {name}: {matches}"
+    assert len(matches) == 1, f"no single expected SQL for {name}: {matches}"
     with open(matches[0]) as f:
         return f.read()
 

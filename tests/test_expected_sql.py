@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on the small tables and odd rows."""
+"""Every job with expected SQL returns what the SQL states, on the small tables and odd rows."""
 
 import glob
 import os
@@ -6,9 +6,9 @@ import os
 import pytest
 
 from aurum import jobs
-from oracle import ROOT, assert_same, reference_sql
+from oracle import ROOT, assert_same, expected_sql
 
-# Every job with a reference SQL file next to its operator.
+# Every job with a expected SQL file next to its operator.
 CHECKED = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(ROOT, "aurum", "**", "*.sql"),
                                                                recursive=True))
 
@@ -22,5 +22,5 @@ def tables_dir(request, data_dir):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, tables_dir, name):
-    assert_same(getattr(jobs, name)(spark, tables_dir), tables_dir, reference_sql(name))
+def test_matches_expected_sql(spark, tables_dir, name):
+    assert_same(getattr(jobs, name)(spark, tables_dir), tables_dir, expected_sql(name))
