@@ -99,10 +99,13 @@ def history_quarantine(history: DataFrame, as_of: dt.date) -> DataFrame:
     )
     checked = typed.select("row_no", "symbol", "date_text", "date", early.alias("early"))
     passing = checked.where(F.col("early").isNull())
-    first_of_day = Window.partitionBy("symbol", "date").orderBy("row_no")
+    # The first row of each day comes from an aggregation (combined map-side), and the
+    # others are found by an equi-join, so a day repeated many times is never ranked
+    # inside one task.
+    firsts = passing.groupBy("symbol", "date").agg(F.min("row_no").alias("_first"))
     duplicates = (
-        passing.withColumn("_n", F.row_number().over(first_of_day))
-        .where(F.col("_n") > 1)
+        passing.join(firsts, ["symbol", "date"])
+        .where(F.col("row_no") > F.col("_first"))
         .select("row_no", "symbol", "date_text", F.lit("duplicate").alias("reason"))
     )
     failed = checked.where(F.col("early").isNotNull()).select(

@@ -167,18 +167,28 @@ def streaming_late_quote_flags(spark: SparkSession, stream: DataFrame, out_dir:
     """Flag quotes that arrive after a later day of their symbol was already seen.
 
     Each symbol's latest seen day is kept as a small table per micro-batch;
-    within a micro-batch, arrivals are ordered by (received_at, seq).
+    within a micro-batch, arrivals are ordered by (received_at, seq), and a
+    symbol's arrivals are ranked only within minute buckets.
     """
     flags_dir, state_dir = f"{out_dir}/late_flags", f"{out_dir}/latest_day"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        new = batch.where("_is_new").select("seq", "symbol", "received_at", F.to_date("ts").alias("day"))
+        new = batch.where("_is_new").select("seq", "symbol", "received_at", F.to_date("ts").alias("day"),
+                                            F.date_trunc("minute", "received_at").alias("_bucket"))
         before = read_all(spark, state_dir, _LATEST_DAY, before_epoch=epoch)
         known = before.groupBy("symbol").agg(F.max("latest_day").alias("known_day"))
-        order = Window.partitionBy("symbol").orderBy("received_at", "seq").rowsBetween(
+        # A busy symbol's arrivals are split into minute buckets: the latest day of all
+        # earlier buckets comes from a small per-bucket aggregation, and only rows inside
+        # one bucket are ranked together.
+        per_bucket = new.groupBy("symbol", "_bucket").agg(F.max("day").alias("_bucket_max"))
+        earlier_buckets = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)
-        ranked = new.withColumn("_earlier", F.max("day").over(order)).join(known, "symbol", "left")
-        latest_before = F.greatest(F.col("_earlier"), F.col("known_day"))
+        prior = per_bucket.select("symbol", "_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_prior"))
+        in_bucket = Window.partitionBy("symbol", "_bucket").orderBy("received_at", "seq").rowsBetween(
+            Window.unboundedPreceding, -1)
+        ranked = (new.withColumn("_earlier", F.max("day").over(in_bucket))
+                  .join(prior, ["symbol", "_bucket"]).join(known, "symbol", "left"))
+        latest_before = F.greatest(F.col("_earlier"), F.col("_prior"), F.col("known_day"))
         flags = ranked.select(
             "seq", "symbol", "day", F.coalesce(F.col("day") < latest_before, F.lit(False)).alias("is_late"),
             F.datediff(F.to_date("received_at"), F.col("day")).alias("lag_days"))
