@@ -13,6 +13,7 @@ The parameters below are the defaults of the daily job: history starts on
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ SCAN_START = dt.date(2020, 1, 1)
 SCAN_END = dt.date(2021, 1, 1)
 
 _PRICES = list(PRICE_COLUMNS)
+log = logging.getLogger(__name__)
 
 
 def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,10 +86,12 @@ def quote_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = q.quote_quarantine(_quotes(spark, tables_dir),
                                  read_table(spark, tables_dir, "instruments"), START, AS_OF)
     run = new_run_dir(spark, "quote_quarantine")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{run}/quarantined")
-    checked.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{run}/usable")
-    return (spark.read.parquet(f"{run}/quarantined")
-            .unionByName(spark.read.parquet(f"{run}/usable")))
+    # One pass writes both tables: table=usable and table=quarantined.
+    target = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
+    checked.withColumn("table", target).write.mode("overwrite").partitionBy("table").parquet(run)
+    ddl = "seq BIGINT, batch_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ, reason STRING"
+    return (spark.read.schema(ddl).parquet(f"{run}/table=quarantined")
+            .unionByName(spark.read.schema(ddl).parquet(f"{run}/table=usable")))
 
 
 # ---- calendar -----------------------------------------------------------------------------
@@ -123,6 +127,7 @@ def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish daily, monthly and yearly tables from every quote."""
     published = backfill.publish_tables(spark, _daily(spark, tables_dir),
                                         new_run_dir(spark, "full_backfill"))
+    log.info("published %d daily rows to %s", published.daily_rows, published.daily_path)
     return backfill.read_published(spark, published.daily_path)
 
 

@@ -16,6 +16,7 @@ collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import fill_forward
 from aurum.operators.quotes import daily_last_close
 from aurum.plans.backfill import DEFAULT_START, price_rows, publish_tables, read_published
-from aurum.sources.storage import write_counted
+from aurum.sources.storage import is_committed, write_counted
+
+log = logging.getLogger(__name__)
 
 _PRICES = list(PRICE_COLUMNS)
 
@@ -131,17 +134,25 @@ def run_incremental_refresh(spark: SparkSession, stored: DataFrame, quotes: Data
                             carry_in: bool = False, reads: tuple[str, ...] = ()) -> DataFrame:
     """Refresh and publish: append new days to ``stored`` and rewrite all three tables.
 
-    New rows are staged under ``run_dir`` and counted as they are written.
+    New rows are staged under ``run_dir`` and counted as they are written; a
+    run restarted with the same ``run_dir`` reuses them once committed.
     When no symbol gains a row nothing is published and ``stored`` is
     returned as it is; otherwise daily, monthly and yearly tables are written
     under ``run_dir/published`` (never over a path in ``reads``) and the
     published daily table is returned.
     """
     staged = f"{run_dir}/new_rows"
-    added = incremental_new_rows(stored, quotes, as_of, fallback, carry_in, prune_scan=True)
-    n_new = write_counted(added, staged, "new_rows")
+    if is_committed(spark, staged):
+        # A restart of the same run: the new rows were already computed and committed.
+        n_new = read_published(spark, staged).count()
+    else:
+        added = incremental_new_rows(stored, quotes, as_of, fallback, carry_in, prune_scan=True)
+        n_new = write_counted(added, staged, "new_rows")
     if n_new == 0:
+        log.info("no symbol gained a row; nothing published")
         return stored
     combined = stored.select("symbol", "date", *_PRICES).unionByName(read_published(spark, staged))
     published = publish_tables(spark, combined, f"{run_dir}/published", forbidden=reads)
+    log.info("added %d rows; published %d daily rows to %s", n_new, published.daily_rows,
+             published.daily_path)
     return read_published(spark, published.daily_path)

@@ -81,17 +81,6 @@ def write_counted(df: DataFrame, path: str, name: str = "rows",
     return int(obs.get["n"])
 
 
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a committed copy is already there, then read it back.
-
-    Reading back cuts the lineage, and a restarted job skips steps that
-    already finished, so it neither repeats nor loses work.
-    """
-    if not is_committed(spark, path):
-        write_parquet(df, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     versions = []
     for name in list_children(spark, table_dir):

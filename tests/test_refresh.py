@@ -79,3 +79,14 @@ def test_refresh_plan(spark):
     assert plan["B"].high_water_mark is None and plan["B"].window_start == FALLBACK and plan["B"].has_quotes
     assert plan["C"].has_quotes is False
     assert plan["Z"].needs_run is False and plan["Z"].has_quotes is False
+
+
+def test_restarted_refresh_reuses_committed_rows(spark, scratch):
+    quotes = quotes_df(spark, BACKFILL_QUOTES)
+    empty = spark.createDataFrame([], PRICES_DDL)
+    run = os.path.join(scratch, "run")
+    first = rows(run_incremental_refresh(spark, empty, quotes, BACKFILL_AS_OF, run, BACKFILL_START))
+    # The quotes change after the stop; the restarted run keeps what it had committed.
+    later = quotes_df(spark, BACKFILL_QUOTES + [("A", "2024-01-27T00:00:00", 50, 1.0)])
+    again = rows(run_incremental_refresh(spark, empty, later, BACKFILL_AS_OF, run, BACKFILL_START))
+    assert again == first
