@@ -26,7 +26,7 @@ from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import fill_forward
 from aurum.operators.quotes import daily_last_close
 from aurum.plans.backfill import DEFAULT_START, price_rows, publish_tables, read_published
-from aurum.sources.storage import is_committed, write_counted
+from aurum.sources.storage import is_committed, write_counted, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +53,17 @@ def scan_start(quotes: DataFrame, marks: DataFrame, fallback: dt.date = DEFAULT_
 
     A joined mark cannot prune a Parquet scan, but this bound can: a daily
     refresh then reads only recent row groups instead of the whole history.
-    It needs the distinct symbols of the quotes (one column) and one scalar
-    from the marks.
+    One small query over the symbol column and the marks finds it: the
+    lowest mark of a quoted symbol, and whether any quoted symbol has none
+    (which forces the fallback start).
     """
-    unmarked = quotes.select("symbol").distinct().join(marks.select("symbol"), "symbol", "left_anti")
-    lowest = marks.agg(F.min("mark")).first()[0]
-    starts = [lowest + dt.timedelta(days=1)] if lowest is not None else []
-    if not unmarked.isEmpty():
+    quoted = quotes.select("symbol").distinct().join(marks.select("symbol", "mark"), "symbol", "left")
+    summary = quoted.agg(F.min("mark").alias("lowest"),
+                         F.max(F.col("mark").isNull().cast("int")).alias("unmarked")).first()
+    starts = []
+    if summary["lowest"] is not None:
+        starts.append(summary["lowest"] + dt.timedelta(days=1))
+    if summary["unmarked"]:
         starts.append(fallback)
     return min(starts) if starts else fallback
 
@@ -134,13 +138,19 @@ def run_incremental_refresh(spark: SparkSession, stored: DataFrame, quotes: Data
                             carry_in: bool = False, reads: tuple[str, ...] = ()) -> DataFrame:
     """Refresh and publish: append new days to ``stored`` and rewrite all three tables.
 
-    New rows are staged under ``run_dir`` and counted as they are written; a
-    run restarted with the same ``run_dir`` reuses them once committed.
+    The stored rows are loaded once into ``run_dir``; new rows are staged
+    there too and counted as they are written. A run restarted with the same
+    ``run_dir`` reuses whatever it had committed.
     When no symbol gains a row nothing is published and ``stored`` is
     returned as it is; otherwise daily, monthly and yearly tables are written
     under ``run_dir/published`` (never over a path in ``reads``) and the
     published daily table is returned.
     """
+    stored_path = f"{run_dir}/stored"
+    if not is_committed(spark, stored_path):
+        # Load the stored rows once; marks, new rows and the republished table all read this copy.
+        write_parquet(stored.select("symbol", "date", *_PRICES), stored_path)
+    stored = read_published(spark, stored_path)
     staged = f"{run_dir}/new_rows"
     if is_committed(spark, staged):
         # A restart of the same run: the new rows were already computed and committed.
