@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.plans.replay import replay
 from aurum.sources.schemas import LOAD_BATCHES, QUOTES
@@ -17,7 +19,7 @@ def numpy_round(x):
     return float(np.round(x, 2))
 
 
-def simulate(quotes, batches, carry_in):
+def simulate(quotes, batches, carry_in, fallback=FALLBACK):
     """Brute force: rerun every refresh from scratch on plain Python rows."""
     runs = sorted((b for b in batches if b[6] == "succeeded" and b[5] is not None), key=lambda b: (b[5], b[0]))
     finished = {b[0]: b[5] for b in batches if b[6] == "succeeded" and b[5] is not None}
@@ -25,18 +27,21 @@ def simulate(quotes, batches, carry_in):
     for run in runs:
         as_of, fin = run[3], run[5]
         visible = [q for q in quotes if q[8] in finished and finished[q[8]] <= fin
-                   and q[6] is not None and q[6] == q[6]]
-        symbols = {q[1] for q in visible} | {s for s, _ in stored}
+                   and q[6] is not None and q[6] == q[6] and q[2] is not None]
+        by_symbol = {}
+        for q in visible:
+            by_symbol.setdefault(q[1], []).append(q)
+        symbols = set(by_symbol) | {s for s, _ in stored}
         for sym in symbols:
             days = [d for s, d in stored if s == sym]
             mark = max(days) if days else None
-            start = mark + dt.timedelta(days=1) if mark else FALLBACK
+            start = mark + dt.timedelta(days=1) if mark else fallback
             if start > as_of:
                 continue
             last = {}
-            for q in visible:
+            for q in by_symbol.get(sym, ()):
                 d = q[2].date()
-                if q[1] == sym and start <= d <= as_of:
+                if start <= d <= as_of:
                     key = (q[2], q[0], q[6])
                     if d not in last or key > last[d]:
                         last[d] = key
@@ -93,3 +98,23 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     got = rows(replay(spark, quotes, full, state, FALLBACK))
     assert sorted(os.listdir(os.path.join(state, "marks")))[:len(finished)] == finished
     assert got == simulate(QUOTE_ROWS, BATCH_ROWS, False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("carry_in", [False, True])
+def test_replay_matches_brute_force_on_tables(spark, data_dir, scratch, folder, carry_in):
+    import duckdb
+
+    from aurum import jobs
+
+    tables = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    quote_rows = con.execute(
+        f"SELECT seq, symbol, ts, open, high, low, close, volume, batch_id, received_at "
+        f"FROM read_parquet('{tables}/quotes.parquet')").fetchall()
+    batch_rows = con.execute(
+        f"SELECT batch_id, provider, window_start, window_end, started_at, finished_at, status, rows_reported, "
+        f"retry_of FROM read_parquet('{tables}/load_batches.parquet')").fetchall()
+    want = simulate(quote_rows, batch_rows, carry_in, fallback=jobs.START)
+    job = jobs.scheduled_refresh_replay_carry_in if carry_in else jobs.scheduled_refresh_replay
+    assert rows(job(spark, tables)) == want
