@@ -361,7 +361,8 @@ def _normalized(spark: SparkSession, tables_dir: str, quotes: DataFrame) -> Data
 
 def normalized_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct quote restated in USD per troy ounce of fine metal."""
-    out = _normalized(spark, tables_dir, q.distinct_quotes(_quotes(spark, tables_dir)))
+    kept = q.distinct_quotes(_quotes(spark, tables_dir), ("seq", "symbol", "ts", "close"))
+    out = _normalized(spark, tables_dir, kept)
     return out.select("seq", "symbol", "ts", "close", "rate_date", "usd_per_ozt")
 
 

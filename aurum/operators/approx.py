@@ -32,7 +32,8 @@ def price_quantiles(daily: DataFrame, col: str = "sar_24k") -> DataFrame:
 
 def monthly_median_close(quotes: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
     """Approximate median close per symbol and month over distinct usable quotes."""
-    q = usable(in_day_range(distinct_quotes(quotes), start, as_of))
+    kept = distinct_quotes(quotes, ("seq", "symbol", "ts", "close", "received_at", "batch_id"))
+    q = usable(in_day_range(kept, start, as_of))
     agg = q.groupBy("symbol", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.percentile_approx("close", 0.5, PERCENTILE_ACCURACY).alias("median_close"))

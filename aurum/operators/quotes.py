@@ -101,15 +101,20 @@ def daily_close(quotes: DataFrame, order_cols: Sequence[str] = QUOTE_ORDER,
     )
 
 
-def distinct_quotes(quotes: DataFrame) -> DataFrame:
-    """One row per distinct ``seq``: the copy received first, then from the lowest batch."""
-    rest = [c for c in QUOTE_COLUMNS if c not in ("seq", "received_at", "batch_id")]
-    first = F.min(F.struct("received_at", "batch_id", *rest))
+def distinct_quotes(quotes: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS) -> DataFrame:
+    """One row per distinct ``seq``: the copy received first, then from the lowest batch.
+
+    Only ``columns`` travel through the shuffle, so a caller that needs a few
+    columns of the kept copy does not move whole rows.
+    """
+    keep = [c for c in columns if c not in ("seq", "received_at", "batch_id")]
+    first = F.min(F.struct("received_at", "batch_id", *keep))
+    out = [c for c in QUOTE_COLUMNS if c in columns or c == "seq"]
     return (
         quotes.groupBy("seq")
         .agg(first.alias("_first"))
-        .select("seq", *[F.col(f"_first.{c}").alias(c) for c in QUOTE_COLUMNS if c != "seq"])
-        .select(*QUOTE_COLUMNS)
+        .select("seq", *[F.col(f"_first.{c}").alias(c) for c in out if c != "seq"])
+        .select(*out)
     )
 
 

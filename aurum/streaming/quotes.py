@@ -113,7 +113,7 @@ def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, chec
         if "daily" in outputs or "monthly" in outputs:
             # The whole series of an affected symbol starts at its first day in range.
             daily = price_rows(fill_forward(in_range.select("symbol", "date", "close"), as_of)).join(
-                affected, "symbol")
+                affected, "symbol").persist()
             if "daily" in outputs:
                 range_from = F.greatest(F.col("from_date"), F.lit(start))
                 write_epoch(daily.where(F.col("date") >= range_from).select("symbol", "date", *_PRICES),
@@ -122,6 +122,7 @@ def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, chec
                 months = monthly_average(daily.select("symbol", "date", *_PRICES)).join(affected, "symbol")
                 write_epoch(months.where(F.col("date") >= F.last_day("from_date")).select(
                     "symbol", "date", *_PRICES), monthly_dir, epoch)
+            daily.unpersist()
         if "jumps" in outputs:
             flags = detect_jumps(closes.select("symbol", "date", "close"), threshold).join(affected, "symbol")
             write_epoch(flags.where(F.col("date") >= F.col("from_date")).select(*column_names(JUMPS)),
