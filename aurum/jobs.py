@@ -24,7 +24,7 @@ from aurum.operators.forecast import price_forecast as forecast_prices
 from aurum.operators.rollups import monthly_average as monthly, published_row_counts as row_counts
 from aurum.operators.rollups import yearly_average as yearly
 from aurum.plans import backfill, rebuild, refresh, replay
-from aurum.sources.storage import new_run_dir, write_counted, write_new_version
+from aurum.sources.storage import new_run_dir, write_new_version
 from aurum.sources.tables import read_stored_history, read_table, table_path
 
 START = dt.date(2000, 1, 1)

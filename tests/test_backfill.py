@@ -1,4 +1,3 @@
-import datetime as dt
 
 from aurum.functions.pricing import round_cents
 from aurum.operators.rollups import monthly_average, yearly_average

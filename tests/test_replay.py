@@ -5,7 +5,6 @@ import os
 
 import pytest
 
-from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.plans.replay import replay
 from aurum.sources.schemas import LOAD_BATCHES, QUOTES
 from helpers import D, rows, ts

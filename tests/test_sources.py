@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from aurum.functions.parsing import parse_date_text, parse_price_text
 from aurum.functions.pricing import PRICES_DDL
