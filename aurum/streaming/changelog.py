@@ -62,8 +62,12 @@ def latest_snapshot(spark: SparkSession, table_dir: str, up_to_epoch: int | None
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str],
-                up_to_epoch: int | None = None) -> DataFrame:
-    """The current row of each key of an upsert changelog: the one from the highest epoch."""
+                up_to_epoch: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The current row of each key of an upsert changelog: the one from the highest epoch.
+
+    ``only`` restricts the read, before any aggregation, to rows matching it
+    on its columns (for example the symbols a micro-batch touched).
+    """
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     names = column_names(schema)
@@ -74,6 +78,8 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: Sequence
     if snap is not None:
         base = spark.read.schema(schema).parquet(f"{_snapshot_dir(table_dir)}/upto={snap:012d}")
         df = df.where(F.col("epoch") > snap).unionByName(base.withColumn("epoch", F.lit(snap).cast("long")))
+    if only is not None:
+        df = df.join(only, only.columns, "left_semi")
     values = [c for c in names if c not in keys]
     latest = F.max_by(F.struct(*values), "epoch")
     return df.groupBy(*keys).agg(latest.alias("_v")).select(

@@ -85,7 +85,9 @@ def _affected_from(changed: DataFrame) -> DataFrame:
 
 
 def _closes_of(spark: SparkSession, closes_dir: str, affected: DataFrame, epoch: int) -> DataFrame:
-    current = read_latest(spark, closes_dir, CLOSES, ["symbol", "date"], up_to_epoch=epoch)
+    """Current daily closes of the touched symbols only, with each symbol's earliest changed day."""
+    current = read_latest(spark, closes_dir, CLOSES, ["symbol", "date"], up_to_epoch=epoch,
+                          only=affected.select("symbol"))
     return current.join(affected, "symbol")
 
 
