@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import fill_forward
 from aurum.operators.quotes import daily_last_close
 from aurum.plans.backfill import DEFAULT_START, price_rows, publish_tables, read_published
-from aurum.sources.storage import is_committed, write_counted, write_parquet
+from aurum.sources.storage import is_committed, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -138,19 +139,17 @@ def run_incremental_refresh(spark: SparkSession, stored: DataFrame, quotes: Data
                             carry_in: bool = False, reads: tuple[str, ...] = ()) -> DataFrame:
     """Refresh and publish: append new days to ``stored`` and rewrite all three tables.
 
-    The stored rows are loaded once into ``run_dir``; new rows are staged
-    there too and counted as they are written. A run restarted with the same
-    ``run_dir`` reuses whatever it had committed.
+    The stored rows are loaded once and kept for the run; new rows are
+    staged under ``run_dir`` and counted as they are written. A run
+    restarted with the same ``run_dir`` reuses the staged rows once
+    committed.
     When no symbol gains a row nothing is published and ``stored`` is
     returned as it is; otherwise daily, monthly and yearly tables are written
     under ``run_dir/published`` (never over a path in ``reads``) and the
     published daily table is returned.
     """
-    stored_path = f"{run_dir}/stored"
-    if not is_committed(spark, stored_path):
-        # Load the stored rows once; marks, new rows and the republished table all read this copy.
-        write_parquet(stored.select("symbol", "date", *_PRICES), stored_path)
-    stored = read_published(spark, stored_path)
+    # Marks, new rows and the republished table all read the stored rows: keep one copy.
+    stored = stored.select("symbol", "date", *_PRICES).persist(StorageLevel.MEMORY_AND_DISK)
     staged = f"{run_dir}/new_rows"
     if is_committed(spark, staged):
         # A restart of the same run: the new rows were already computed and committed.
@@ -161,8 +160,9 @@ def run_incremental_refresh(spark: SparkSession, stored: DataFrame, quotes: Data
     if n_new == 0:
         log.info("no symbol gained a row; nothing published")
         return stored
-    combined = stored.select("symbol", "date", *_PRICES).unionByName(read_published(spark, staged))
+    combined = stored.unionByName(read_published(spark, staged))
     published = publish_tables(spark, combined, f"{run_dir}/published", forbidden=reads)
+    stored.unpersist()
     log.info("added %d rows; published %d daily rows to %s", n_new, published.daily_rows,
              published.daily_path)
     return read_published(spark, published.daily_path)
