@@ -5,6 +5,10 @@ rounded to cents half to even. Every period from a symbol's first to its last
 daily row appears, empty ones with NULL prices. Empty periods are generated
 from the gaps between consecutive aggregated periods (a window over at most a
 few hundred rows per symbol) rather than by joining onto a period spine.
+
+Means are kept as partial sums (whole micro-units and counts) until the end,
+so yearly means can be summed exactly from monthly partials: publishing both
+tables reads the daily rows once.
 """
 
 from __future__ import annotations
@@ -14,9 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurum.functions.pricing import PRICE_COLUMNS, exact_mean_cents
+from aurum.functions.pricing import PRICE_COLUMNS, mean_cents_from, micro_units
 
 _UNITS = {"month": "1 MONTH", "year": "1 YEAR"}
+# Per price column: exact micro-unit sum, its count, all values, and their plain sum.
+_PARTS = ("s", "n", "all", "sum")
 
 
 def period_label(period_start, period: str):
@@ -26,15 +32,43 @@ def period_label(period_start, period: str):
     return F.make_date(F.year(period_start), F.lit(12), F.lit(31))
 
 
-def period_average(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
-    """Exact mean per symbol and calendar ``period`` ('month' or 'year'), empty periods included."""
+def _part(c: str, part: str) -> str:
+    return f"_{part}_{c}"
+
+
+def period_partials(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """Per symbol and period start ``p``: the partial sums each exact mean needs."""
+    aggs = []
+    for c in cols:
+        m = micro_units(c)
+        aggs += [F.try_sum(m).alias(_part(c, "s")), F.count(m).alias(_part(c, "n")),
+                 F.count(c).alias(_part(c, "all")), F.sum(c).alias(_part(c, "sum"))]
+    return daily.groupBy("symbol", F.trunc("date", period).alias("p")).agg(*aggs)
+
+
+def coarser_partials(partials: DataFrame, period: str, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """Re-aggregate partials to a coarser ``period`` (months to years); exact for the sums."""
+    aggs = []
+    for c in cols:
+        aggs += [F.try_sum(_part(c, "s")).alias(_part(c, "s")),
+                 F.sum(_part(c, "n")).cast("long").alias(_part(c, "n")),
+                 F.sum(_part(c, "all")).cast("long").alias(_part(c, "all")),
+                 F.sum(_part(c, "sum")).alias(_part(c, "sum"))]
+    return partials.groupBy("symbol", F.trunc("p", period).alias("p")).agg(*aggs)
+
+
+def averages_from_partials(partials: DataFrame, period: str,
+                           cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """Rounded means per period, with every empty period between a symbol's first and last."""
     cols = list(cols)
     unit = _UNITS[period]
-    agg = daily.groupBy("symbol", F.trunc("date", period).alias("p")).agg(
-        *[exact_mean_cents(c).alias(c) for c in cols])
+    means = partials.select("symbol", "p", *[
+        mean_cents_from(F.col(_part(c, "s")), F.col(_part(c, "n")), F.col(_part(c, "all")),
+                        F.col(_part(c, "sum")) / F.col(_part(c, "all"))).alias(c)
+        for c in cols])
     nxt = F.lead("p").over(Window.partitionBy("symbol").orderBy("p"))
-    spans = agg.select("symbol", "p", *cols,
-                       F.coalesce(nxt - F.expr(f"INTERVAL {unit}"), F.col("p")).alias("_last"))
+    spans = means.select("symbol", "p", *cols,
+                         F.coalesce(nxt - F.expr(f"INTERVAL {unit}"), F.col("p")).alias("_last"))
     spread = spans.select(
         "symbol", "p", *cols,
         F.explode(F.sequence(F.col("p"), F.col("_last"), F.expr(f"INTERVAL {unit}"))).alias("q"))
@@ -46,6 +80,11 @@ def period_average(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_CO
     )
 
 
+def period_average(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """Exact mean per symbol and calendar ``period`` ('month' or 'year'), empty periods included."""
+    return averages_from_partials(period_partials(daily, period, cols), period, cols)
+
+
 def monthly_average(daily: DataFrame, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """Mean per calendar month, labelled with the month's last day."""
     return period_average(daily, "month", cols)
@@ -56,6 +95,17 @@ def yearly_average(daily: DataFrame, cols: Sequence[str] = PRICE_COLUMNS) -> Dat
     return period_average(daily, "year", cols)
 
 
+def monthly_and_yearly(daily: DataFrame, cols: Sequence[str] = PRICE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Both rollups from one pass over the daily rows: years are summed from monthly partials.
+
+    The yearly result is computed from the monthly partial sums, which gives
+    exactly the means of the daily rows.
+    """
+    months = period_partials(daily, "month", cols)
+    return (averages_from_partials(months, "month", cols),
+            averages_from_partials(coarser_partials(months, "year", cols), "year", cols))
+
+
 def published_row_counts(daily: DataFrame, monthly: DataFrame, yearly: DataFrame) -> DataFrame:
     """Rows per symbol of each published table, plus one total row per table (symbol NULL)."""
     tagged = (

@@ -4,7 +4,9 @@ Plan: scan (date range pushed to Parquet) -> one close per symbol and day
 (partial aggregation before the shuffle) -> ``lead`` window by symbol ->
 generate the carried days -> convert and round -> write. Monthly and yearly
 averages are rolled up from the written daily table, which cuts the lineage
-and lets the three outputs share one computation of the daily rows.
+and lets the three outputs share one computation of the daily rows; the
+daily table is aggregated once into monthly partial sums, from which the
+years are summed exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from aurum.functions.pricing import (GRAMS_PER_TROY_OUNCE, KARATS, PRICE_COLUMNS, SAR_PER_USD,
                                      gram_price, karat_columns)
 from aurum.operators.calendar import fill_forward, interpolate_closes, quoted_closes
-from aurum.operators.rollups import monthly_average, yearly_average
+from aurum.operators.rollups import averages_from_partials, coarser_partials, period_partials
 from aurum.sources.storage import write_counted, write_parquet
 
 # First day requested when a symbol has no stored history.
@@ -84,8 +86,10 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
                                              f"{out_dir}/yearly")
     n = write_counted(daily.select("symbol", "date", *PRICE_COLUMNS), daily_path, "daily_rows")
     written = read_published(spark, daily_path)
-    write_parquet(monthly_average(written), monthly_path)
-    write_parquet(yearly_average(written), yearly_path)
+    months = period_partials(written, "month").persist()
+    write_parquet(averages_from_partials(months, "month"), monthly_path)
+    write_parquet(averages_from_partials(coarser_partials(months, "year"), "year"), yearly_path)
+    months.unpersist()
     if fmt == "csv":
         for path in (daily_path, monthly_path, yearly_path):
             read_published(spark, path).write.mode("overwrite").option("header", "true").csv(f"{path}_csv")

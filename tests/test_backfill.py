@@ -67,3 +67,12 @@ def test_exact_mean_ties_to_even(spark):
         "symbol string, date date, sar_24k double")
     got = dict((s, v) for s, _, v in rows(monthly_average(daily, ["sar_24k"])))
     assert got == {"S": 225.76, "T": 105.0, "U": 0.02, "V": -0.02}
+
+
+def test_years_summed_from_months_equal_years_from_days(spark):
+    from aurum.operators.rollups import monthly_and_yearly
+
+    daily = build_daily(quotes_df(spark, BACKFILL_QUOTES), BACKFILL_START, BACKFILL_AS_OF)
+    monthly, yearly = monthly_and_yearly(daily)
+    assert rows(monthly) == rows(monthly_average(daily))
+    assert rows(yearly) == rows(yearly_average(daily))
