@@ -142,14 +142,19 @@ def interpolated_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.interpolated_daily(_quotes(spark, tables_dir), START, AS_OF)
 
 
+def _rollups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    closes = calendar.quoted_closes(_quotes(spark, tables_dir), START, AS_OF)
+    return backfill.rollups_from_closes(closes, AS_OF)
+
+
 def monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly averages of the backfilled daily table."""
-    return monthly(_daily(spark, tables_dir))
+    """Monthly averages of the backfilled daily table (summed per carried segment)."""
+    return _rollups(spark, tables_dir)[0]
 
 
 def yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly averages of the backfilled daily table."""
-    return yearly(_daily(spark, tables_dir))
+    """Yearly averages of the backfilled daily table (summed per carried segment)."""
+    return _rollups(spark, tables_dir)[1]
 
 
 def published_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +409,7 @@ def purity_grade_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year change of the yearly 24 karat average, ranked."""
-    return measures.yoy_growth(yearly(_daily(spark, tables_dir)))
+    return measures.yoy_growth(_rollups(spark, tables_dir)[1])
 
 
 def price_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,40 @@ def interpolated_daily(quotes: DataFrame, start: dt.date, end: dt.date) -> DataF
     return price_rows(interpolate_closes(quoted_closes(quotes, start, end), end))
 
 
+def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Monthly and yearly averages of the filled daily table, without generating its days.
+
+    Every day of a carried segment (a quoted day up to the day before the
+    next) has the same prices, so a segment adds ``days x price`` to each
+    month it overlaps. The partial sums are the integer micro-unit sums the
+    exact means use, so the result equals rolling up the daily table, while
+    only one row per segment and month is ever produced.
+    """
+    from aurum.functions.pricing import micro_units
+    from aurum.operators.calendar import by_symbol
+    from aurum.operators.rollups import _part, averages_from_partials, coarser_partials
+
+    nxt = F.lead("date").over(by_symbol())
+    segments = price_rows(closes).select(
+        "symbol", "date", *PRICE_COLUMNS, F.coalesce(F.date_sub(nxt, 1), F.lit(end)).alias("_until"))
+    months = segments.select(
+        "symbol", "date", "_until", *PRICE_COLUMNS,
+        F.explode(F.sequence(F.trunc("date", "month"), F.trunc("_until", "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("p"))
+    days = (F.datediff(F.least(F.col("_until"), F.last_day("p")), F.greatest(F.col("date"), F.col("p")))
+            + F.lit(1)).cast("long")
+    aggs = []
+    for c in PRICE_COLUMNS:
+        m = micro_units(c)
+        aggs += [F.try_sum(m * days).alias(_part(c, "s")),
+                 F.sum(F.when(m.isNotNull(), days)).cast("long").alias(_part(c, "n")),
+                 F.sum(F.when(F.col(c).isNotNull(), days)).cast("long").alias(_part(c, "all")),
+                 F.sum(F.col(c) * days).alias(_part(c, "sum"))]
+    partials = months.groupBy("symbol", "p").agg(*aggs)
+    return (averages_from_partials(partials, "month"),
+            averages_from_partials(coarser_partials(partials, "year"), "year"))
+
+
 @dataclass
 class Published:
     """Where the three tables of one publication were written, and the daily row count."""

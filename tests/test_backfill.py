@@ -76,3 +76,16 @@ def test_years_summed_from_months_equal_years_from_days(spark):
     monthly, yearly = monthly_and_yearly(daily)
     assert rows(monthly) == rows(monthly_average(daily))
     assert rows(yearly) == rows(yearly_average(daily))
+
+
+def test_rollups_from_segments_equal_rollups_of_days(spark):
+    from aurum.operators.calendar import quoted_closes
+    from aurum.plans.backfill import rollups_from_closes
+
+    quotes = quotes_df(spark, BACKFILL_QUOTES + [("C", "2023-11-20T00:00:00", 30, 3100.0),
+                                                 ("C", "2024-01-15T00:00:00", 31, 2999.99)])
+    start = D(2023, 1, 1)
+    daily = build_daily(quotes, start, BACKFILL_AS_OF)
+    monthly, yearly = rollups_from_closes(quoted_closes(quotes, start, BACKFILL_AS_OF), BACKFILL_AS_OF)
+    assert rows(monthly) == rows(monthly_average(daily))
+    assert rows(yearly) == rows(yearly_average(daily))

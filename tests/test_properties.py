@@ -75,3 +75,26 @@ def test_backfill_ignores_input_order_and_partitioning(spark, data, parts):
     one = rows(build_daily(quotes_df(spark, quotes), D(2024, 3, 1), D(2024, 4, 5)))
     shuffled = quotes_df(spark, list(reversed(quotes)) + quotes[: len(quotes) // 2]).repartition(parts)
     assert rows(build_daily(shuffled, D(2024, 3, 1), D(2024, 4, 5))) == one
+
+
+@SETTINGS
+@given(data=st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(min_value=0, max_value=500),
+                               st.integers(min_value=-10 ** 6, max_value=10 ** 7)), min_size=1, max_size=30),
+       end_offset=st.integers(min_value=0, max_value=600))
+def test_segment_rollups_equal_daily_rollups(spark, data, end_offset):
+    from aurum.operators.rollups import monthly_average, yearly_average
+    from aurum.plans.backfill import price_rows, rollups_from_closes
+
+    start = D(2023, 12, 1)
+    end = start + dt.timedelta(days=end_offset)
+    closes = {}
+    for sym, off, cents in data:
+        if off <= end_offset:
+            closes[(sym, start + dt.timedelta(days=off))] = cents / 100
+    if not closes:
+        return
+    df = spark.createDataFrame([(s, d, v) for (s, d), v in closes.items()], "symbol string, date date, close double")
+    daily = price_rows(fill_forward(df, end))
+    monthly, yearly = rollups_from_closes(df, end)
+    assert rows(monthly) == rows(monthly_average(daily))
+    assert rows(yearly) == rows(yearly_average(daily))
