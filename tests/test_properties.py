@@ -98,3 +98,26 @@ def test_segment_rollups_equal_daily_rollups(spark, data, end_offset):
     monthly, yearly = rollups_from_closes(df, end)
     assert rows(monthly) == rows(monthly_average(daily))
     assert rows(yearly) == rows(yearly_average(daily))
+
+
+refresh_quotes = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(min_value=0, max_value=40),
+                                    st.integers(min_value=1, max_value=9000)), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(data=refresh_quotes, cuts=st.lists(st.integers(min_value=0, max_value=45), min_size=1, max_size=4))
+def test_carry_in_refreshes_equal_one_backfill(spark, data, cuts):
+    from aurum.functions.pricing import PRICES_DDL
+    from aurum.plans.refresh import incremental_new_rows
+
+    start = D(2024, 5, 1)
+    quotes = quotes_df(spark, [(s, f"{start + dt.timedelta(days=d)}T12:00:00", i, float(c))
+                               for i, (s, d, c) in enumerate(data)])
+    stored = spark.createDataFrame([], PRICES_DDL)
+    as_ofs = sorted(start + dt.timedelta(days=c) for c in cuts)
+    for as_of in as_ofs:
+        added = rows(incremental_new_rows(stored, quotes, as_of, start, carry_in=True))
+        stored = spark.createDataFrame(rows(stored) + added, PRICES_DDL)
+        rerun = incremental_new_rows(stored, quotes, as_of, start, carry_in=True)
+        assert rerun.count() == 0
+    assert rows(stored) == rows(build_daily(quotes, start, as_ofs[-1]))
