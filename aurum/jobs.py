@@ -18,7 +18,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.functions.pricing import PRICE_COLUMNS, gram_price
+from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL, gram_price
 from aurum.operators import approx, calendar, fx, history, measures, quality, quotes as q
 from aurum.operators.forecast import price_forecast as forecast_prices
 from aurum.operators.rollups import monthly_average as monthly, published_row_counts as row_counts
@@ -89,9 +89,9 @@ def quote_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One pass writes both tables: table=usable and table=quarantined.
     target = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     checked.withColumn("table", target).write.mode("overwrite").partitionBy("table").parquet(run)
-    ddl = "seq BIGINT, batch_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ, reason STRING"
-    return (spark.read.schema(ddl).parquet(f"{run}/table=quarantined")
-            .unionByName(spark.read.schema(ddl).parquet(f"{run}/table=usable")))
+    ddl = "seq BIGINT, batch_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ, reason STRING, table STRING"
+    # Either table may be empty; reading the run folder sees whichever exists.
+    return spark.read.schema(ddl).parquet(run).drop("table")
 
 
 # ---- calendar -----------------------------------------------------------------------------
@@ -193,7 +193,8 @@ def history_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "history_quarantine")
     history.clean_history(raw, AS_OF).write.mode("overwrite").parquet(f"{run}/clean")
     history.history_quarantine(raw, AS_OF).write.mode("overwrite").parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/quarantine")
+    return spark.read.schema("row_no BIGINT, symbol STRING, date_text STRING, reason STRING").parquet(
+        f"{run}/quarantine")
 
 
 def history_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +288,7 @@ def daily_upsert_from_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame
     """Merge the rebuilt daily rows into the stored table; one atomic new version."""
     merged = rebuild.daily_upsert(_stored(spark, tables_dir), _rebuilt(spark, tables_dir))
     path = write_new_version(spark, merged, f"{new_run_dir(spark, 'daily_upsert')}/daily")
-    return spark.read.parquet(path).select("symbol", "date", *_PRICES, "action")
+    return spark.read.schema(f"{PRICES_DDL}, action STRING").parquet(path)
 
 
 def history_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
