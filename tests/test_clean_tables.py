@@ -33,10 +33,11 @@ def clean_tables(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["quote_quarantine", "history_quarantine", "daily_upsert_from_rebuild",
-                                  "history_rebuild_diff", "fx_gap_report", "missing_history_days",
-                                  "stale_series_report", "ignored_quote_audit", "incremental_refresh",
-                                  "full_backfill", "normalized_backfill", "scheduled_refresh_replay"])
+JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+              and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and n != "wide_close_unpivot")
+
+
+@pytest.mark.parametrize("name", JOBS)
 def test_jobs_run_on_clean_tables(spark, clean_tables, name):
     df = getattr(jobs, name)(spark, clean_tables)
     df.count()
