@@ -48,3 +48,17 @@ def test_clean_quarantines_are_empty_or_usable(spark, clean_tables):
     reasons = {r.reason for r in jobs.quote_quarantine(spark, clean_tables).collect()}
     assert reasons == {None}
     assert jobs.incremental_refresh(spark, clean_tables).count() == 1 + 31
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for name in ("quotes", "instruments", "load_batches", "price_history", "weight_units", "purity_grades",
+                 "tax_rates", "fx_rates"):
+        spark.createDataFrame([], schemas.BY_NAME[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_jobs_run_on_empty_tables(spark, empty_tables, name):
+    assert getattr(jobs, name)(spark, empty_tables).count() == 0
