@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurum.operators.quotes import daily_last_close, in_day_range
+from aurum.operators.quotes import daily_last_close, in_day_range, series_start
 
 
 def by_symbol(order: str = "date"):
@@ -49,8 +49,6 @@ def quoted_closes(quotes: DataFrame, start: dt.date, end: dt.date, order_cols=("
 
 def calendar_spine(quotes: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
     """Every calendar day from each symbol's series start through ``as_of``."""
-    from aurum.operators.quotes import series_start
-
     starts = series_start(quotes, start, as_of)
     return starts.select("symbol", F.explode(F.sequence("series_start", F.lit(as_of))).alias("date"))
 

@@ -32,7 +32,8 @@ def period_label(period_start, period: str):
     return F.make_date(F.year(period_start), F.lit(12), F.lit(31))
 
 
-def _part(c: str, part: str) -> str:
+def partial_column(c: str, part: str) -> str:
+    """Name of one partial sum column of price column ``c``."""
     return f"_{part}_{c}"
 
 
@@ -41,8 +42,8 @@ def period_partials(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_C
     aggs = []
     for c in cols:
         m = micro_units(c)
-        aggs += [F.try_sum(m).alias(_part(c, "s")), F.count(m).alias(_part(c, "n")),
-                 F.count(c).alias(_part(c, "all")), F.sum(c).alias(_part(c, "sum"))]
+        aggs += [F.try_sum(m).alias(partial_column(c, "s")), F.count(m).alias(partial_column(c, "n")),
+                 F.count(c).alias(partial_column(c, "all")), F.sum(c).alias(partial_column(c, "sum"))]
     return daily.groupBy("symbol", F.trunc("date", period).alias("p")).agg(*aggs)
 
 
@@ -50,10 +51,10 @@ def coarser_partials(partials: DataFrame, period: str, cols: Sequence[str] = PRI
     """Re-aggregate partials to a coarser ``period`` (months to years); exact for the sums."""
     aggs = []
     for c in cols:
-        aggs += [F.try_sum(_part(c, "s")).alias(_part(c, "s")),
-                 F.sum(_part(c, "n")).cast("long").alias(_part(c, "n")),
-                 F.sum(_part(c, "all")).cast("long").alias(_part(c, "all")),
-                 F.sum(_part(c, "sum")).alias(_part(c, "sum"))]
+        aggs += [F.try_sum(partial_column(c, "s")).alias(partial_column(c, "s")),
+                 F.sum(partial_column(c, "n")).cast("long").alias(partial_column(c, "n")),
+                 F.sum(partial_column(c, "all")).cast("long").alias(partial_column(c, "all")),
+                 F.sum(partial_column(c, "sum")).alias(partial_column(c, "sum"))]
     return partials.groupBy("symbol", F.trunc("p", period).alias("p")).agg(*aggs)
 
 
@@ -63,8 +64,8 @@ def averages_from_partials(partials: DataFrame, period: str,
     cols = list(cols)
     unit = _UNITS[period]
     means = partials.select("symbol", "p", *[
-        mean_cents_from(F.col(_part(c, "s")), F.col(_part(c, "n")), F.col(_part(c, "all")),
-                        F.col(_part(c, "sum")) / F.col(_part(c, "all"))).alias(c)
+        mean_cents_from(F.col(partial_column(c, "s")), F.col(partial_column(c, "n")), F.col(partial_column(c, "all")),
+                        F.col(partial_column(c, "sum")) / F.col(partial_column(c, "all"))).alias(c)
         for c in cols])
     nxt = F.lead("p").over(Window.partitionBy("symbol").orderBy("p"))
     spans = means.select("symbol", "p", *cols,

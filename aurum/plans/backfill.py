@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions.pricing import (GRAMS_PER_TROY_OUNCE, KARATS, PRICE_COLUMNS, SAR_PER_USD,
-                                     gram_price, karat_columns)
-from aurum.operators.calendar import fill_forward, interpolate_closes, quoted_closes
-from aurum.operators.rollups import averages_from_partials, coarser_partials, period_partials
+                                     PRICES_DDL, gram_price, karat_columns, micro_units)
+from aurum.operators.calendar import by_symbol, fill_forward, interpolate_closes, quoted_closes
+from aurum.operators.rollups import (averages_from_partials, coarser_partials, partial_column,
+                                     period_partials)
 from aurum.sources.storage import write_counted, write_parquet
 
 # First day requested when a symbol has no stored history.
@@ -66,10 +67,6 @@ def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, Dat
     exact means use, so the result equals rolling up the daily table, while
     only one row per segment and month is ever produced.
     """
-    from aurum.functions.pricing import micro_units
-    from aurum.operators.calendar import by_symbol
-    from aurum.operators.rollups import _part, averages_from_partials, coarser_partials
-
     nxt = F.lead("date").over(by_symbol())
     segments = price_rows(closes).select(
         "symbol", "date", *PRICE_COLUMNS, F.coalesce(F.date_sub(nxt, 1), F.lit(end)).alias("_until"))
@@ -82,10 +79,10 @@ def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, Dat
     aggs = []
     for c in PRICE_COLUMNS:
         m = micro_units(c)
-        aggs += [F.try_sum(m * days).alias(_part(c, "s")),
-                 F.sum(F.when(m.isNotNull(), days)).cast("long").alias(_part(c, "n")),
-                 F.sum(F.when(F.col(c).isNotNull(), days)).cast("long").alias(_part(c, "all")),
-                 F.sum(F.col(c) * days).alias(_part(c, "sum"))]
+        aggs += [F.try_sum(m * days).alias(partial_column(c, "s")),
+                 F.sum(F.when(m.isNotNull(), days)).cast("long").alias(partial_column(c, "n")),
+                 F.sum(F.when(F.col(c).isNotNull(), days)).cast("long").alias(partial_column(c, "all")),
+                 F.sum(F.col(c) * days).alias(partial_column(c, "sum"))]
     partials = months.groupBy("symbol", "p").agg(*aggs)
     return (averages_from_partials(partials, "month"),
             averages_from_partials(coarser_partials(partials, "year"), "year"))
@@ -133,6 +130,5 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    from aurum.functions.pricing import PRICES_DDL
-
+    """A published daily, monthly or yearly table, read with its fixed schema."""
     return spark.read.schema(PRICES_DDL).parquet(path)
