@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aurum.llm.components import components
 from aurum.llm.tables import read_corpus, stored
-from aurum.llm.words import shingle_sets
+from aurum.llm.words import bounded, shingle_sets
 
 SHINGLE_WORDS = 5
 REGISTERS = 128
@@ -153,7 +153,7 @@ def _forests(rows: DataFrame, linked: Callable[[pa.Table], np.ndarray]) -> DataF
 
 def _signatures(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             hashes, starts = shingle_sets(batch["text"], SHINGLE_WORDS)
             sketch = registers(hashes, starts)
             digests = [hashlib.blake2b(hashes[i:j], digest_size=16).digest() for i, j in zip(starts[:-1], starts[1:], strict=True)]
@@ -186,7 +186,7 @@ def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, percent: in
     tiles = _tiled(members, ["component"], F.col("n_shingles"), TILE_SHINGLES).select("id", "tiles")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             hashes, starts = shingle_sets(batch["text"], SHINGLE_WORDS)
             sets = [hashes[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["tiles"], pa.array(sets, pa.binary())], ["id", "tiles", "shingles"])

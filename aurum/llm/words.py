@@ -6,6 +6,7 @@ handled once; everything per occurrence is array arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,17 @@ import pyarrow.compute as pc
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bounded(batches: Iterable[pa.RecordBatch], text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most about `size` bytes of text each, or one row."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        group = np.cumsum(lengths) // size
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
+
+
 class Words(NamedTuple):
     """Text i holds the words distinct[codes[starts[i]:starts[i + 1]]]."""
 
