@@ -119,5 +119,5 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = find_personal_data(read_corpus(spark, tables_dir, "documents"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
-    return found.select("doc_id", *counts, F.sha2(written("fixed"), 256).alias("base_sha256"), written("spans").alias("spans"))
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), F.sha2(written("fixed"), 256).alias("base_sha256"), written("spans").alias("spans"))
