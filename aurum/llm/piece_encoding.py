@@ -17,7 +17,7 @@ from aurum.llm.tables import read_corpus
 from aurum.llm.vocabulary import BYTE, NORMAL, SPACE, load_pieces, tokenizer_path
 from aurum.llm.words import bounded
 
-MAX_WORDS = 500_000
+MAX_WORDS = 100_000
 # No piece joins a letter with a space after it, so these parts are encoded apart.
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 

@@ -15,7 +15,7 @@ from aurum.llm.tables import read_corpus
 from aurum.llm.vocabulary import SPACE, load_pieces, tokenizer_path
 from aurum.llm.words import bounded
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 100_000
 # Letters with their marks, digits and other signs are segmented apart.
 PRE_TOKEN = re.compile(r"▁?(?:[^\W\d_]+|\d+|[^\w▁]+|_+|▁)|▁")
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterable[pa.RecordBatch], text: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most about `size` bytes of text each, or one row."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
