@@ -11,20 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A stored date: YYYY-MM-DD, optionally followed by one space and HH:MM:SS.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # A stored price: optional minus sign, digits, optionally a point and more digits.
-NUMBER_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_date_text(c: Column | str) -> Column:
-    """True when the trimmed text is a well-formed date naming a real calendar day."""
-    return F.coalesce(parse_date_text(c).isNotNull(), F.lit(False))
-
-
 def parse_date_text(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
     """Parse a stored date; NULL for anything that is not a real YYYY-MM-DD day.
 
@@ -44,12 +39,6 @@ def parse_price_text(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_TEXT_PATTERN), t.try_cast("double"))
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """NaN becomes NULL, so that aggregates skip it and comparisons stay sane."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def is_usable_number(c: Column | str) -> Column:
     """True when the value is neither NULL nor NaN."""
     c = _col(c)

@@ -6,11 +6,14 @@ point, round half to even, divide by 100. Spark's ``round`` (half up) and
 
 Means of cent prices are computed exactly: each value is turned into whole
 micro-units and summed as a long, so the sum cannot depend on partitioning or
-summation order, and the quotient is rounded half to even.
+summation order, and the quotient is rounded half to even. Large or finer
+values are summed as decimals instead.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +32,8 @@ PRICES_DDL = (
 
 _MICRO = 1_000_000
 _MICRO_PER_CENT = 10_000
-# Values at or above this magnitude are averaged in floating point instead.
-_EXACT_LIMIT = 1e9
+# Smaller values can be summed as long micro-units over tens of millions of rows.
+_MICRO_LIMIT = 1e5
 # Below 2**52 micro-units, rint(sum / (n * 10000)) rounds the exact quotient half to even.
 _EXACT_SUM_LIMIT = float(2 ** 52)
 
@@ -61,43 +64,44 @@ def karat_columns(gram: Column, karats=KARATS) -> list[Column]:
 
 
 def micro_units(c: Column | str) -> Column:
-    """Whole micro-units of a value as a long; NULL when too large to be exact."""
+    """A value below 100,000 with at most six decimals as whole micro-units; NULL for others."""
+    c = _col(c)
+    whole = F.rint(c * F.lit(float(_MICRO)))
+    return F.when((F.abs(c) < F.lit(_MICRO_LIMIT)) & (whole / F.lit(float(_MICRO)) == c), whole.cast("long"))
+
+
+def finer_units(c: Column | str) -> Column:
+    """A value that micro_units cannot hold, as a decimal with twelve places; NULL for others."""
     c = _col(c)
-    return F.when(F.abs(c) < F.lit(_EXACT_LIMIT), F.rint(c * F.lit(float(_MICRO))).cast("long"))
+    return F.when(micro_units(c).isNull(), c.try_cast("decimal(28,12)"))
 
 
-def mean_cents_from(total_micro: Column, n_exact: Column, n_all: Column, plain_avg: Column) -> Column:
-    """Exact mean rounded to cents from a micro-unit sum and its counts, as a double price.
+def mean_cents_from(total_micro: Column, total_finer: Column, n: Column) -> Column:
+    """Mean of n values rounded to cents half to even, from their two exact sums.
 
     With |sum| below 2**52 the double quotient sum / (n * 10000) is within
     half an ulp of the exact rational mean, which is too little to move it
-    onto or across a half-cent, so ``rint`` rounds the exact mean half to
-    even. Larger sums, overflowing sums and out-of-range values fall back to
-    the floating-point mean.
+    onto or across a half-cent. Larger sums and finer values are divided as decimals.
     """
-    exact = F.rint(total_micro / (n_exact * F.lit(float(_MICRO_PER_CENT)))) / F.lit(100.0)
-    ok = (n_exact == n_all) & (F.abs(total_micro) < F.lit(_EXACT_SUM_LIMIT))
+    simple = total_finer.isNull() & (F.abs(total_micro) < F.lit(_EXACT_SUM_LIMIT))
+    micro = F.coalesce(total_micro, F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
+    total = (micro + F.coalesce(total_finer, F.lit(0).cast("decimal(38,12)"))).cast("decimal(38,12)")
     return (
-        F.when(n_all == 0, F.lit(None).cast("double"))
-        .when(F.coalesce(ok, F.lit(False)), exact)
-        .otherwise(round_cents(plain_avg))
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when(simple, F.rint(total_micro / (n * F.lit(float(_MICRO_PER_CENT)))) / F.lit(100.0))
+        .otherwise(F.bround(total / n.cast("decimal(10,0)"), 2).cast("double"))
     )
 
 
 def exact_mean_cents(c: Column | str) -> Column:
     """Aggregate: mean of the non-null values, rounded to cents half to even, exactly.
 
-    NULL when there are no values. Values of a billion or more make the group
-    fall back to a floating-point mean.
+    NULL when there are no values. Exact for values up to 10**16 with up to twelve decimals.
     """
-    c = _col(c)
-    m = micro_units(c)
-    return mean_cents_from(F.try_sum(m), F.count(m), F.count(c), F.avg(c))
+    return mean_cents_from(F.sum(micro_units(c)), F.sum(finer_units(c)), F.count(_col(c)))
 
 
 def exact_mean_cents_over(c: Column | str, window) -> Column:
     """The same exact mean as a window aggregate over ``window``."""
-    c = _col(c)
-    m = micro_units(c)
-    return mean_cents_from(F.try_sum(m).over(window), F.count(m).over(window),
-                           F.count(c).over(window), F.avg(c).over(window))
+    return mean_cents_from(F.sum(micro_units(c)).over(window), F.sum(finer_units(c)).over(window),
+                           F.count(_col(c)).over(window))

@@ -72,8 +72,11 @@ def scan_quotes_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_close_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider frames with one close field per ticker, as long rows."""
-    return q.wide_close_unpivot(read_table(spark, tables_dir, "basket_bars"))
+    """Provider frames with one close field per ticker, as long rows.
+
+    The tickers are those the table has, so it is read with its own schema.
+    """
+    return q.wide_close_unpivot(spark.read.parquet(table_path(tables_dir, "basket_bars")))
 
 
 def series_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +308,7 @@ def validate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily closes flagged when they jump more than 10% from the previous quoted day."""
-    closes = q.daily_close(_quotes(spark, tables_dir)).select("symbol", "date", "close")
+    closes = q.daily_last_close(_quotes(spark, tables_dir)).select("symbol", "date", "close")
     return quality.detect_jumps(closes, JUMP_THRESHOLD)
 
 

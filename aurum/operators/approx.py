@@ -43,7 +43,8 @@ def monthly_median_close(quotes: DataFrame, start: dt.date, as_of: dt.date) -> D
 def distinct_symbols_monthly(quotes: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
     """Estimated number of distinct symbols quoted per month."""
     q = usable(in_day_range(quotes, start, as_of))
-    est = F.hll_sketch_estimate(F.hll_sketch_agg("symbol", HLL_LG_K))
+    named = F.concat(F.lit("="), F.col("symbol"))  # the sketch ignores empty text
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(named, HLL_LG_K))
     return q.groupBy(F.trunc(F.to_date("ts"), "month").alias("month")).agg(est.alias("n_symbols"))
 
 

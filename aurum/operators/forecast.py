@@ -1,10 +1,11 @@
 """Price forecasts from each symbol's daily history.
 
-A log-linear trend is fitted per symbol over the most recent ``lookback_days``
-with Spark's regression aggregates (``regr_slope`` / ``regr_intercept``,
-combined map-side), then extended ``horizon_days`` past the last day.
-Forecast karat prices derive from the forecast pure-gold price the same way
-published prices do.
+Metal prices move much like a random walk, so a forecast starts at the last
+credible price and drifts by a small part of the trend. The trend is a
+regression of ln(price) over the whole history in which a day's weight halves
+every ``HALF_LIFE_DAYS``. Prices far from the usual recent level, such as
+quotes with a misplaced decimal point, neither start a forecast nor bend it. A
+price that has stood still for a month is carried on as it is.
 """
 
 from __future__ import annotations
@@ -16,34 +17,46 @@ from pyspark.sql import functions as F
 
 from aurum.functions.pricing import KARATS, round_cents
 
+HALF_LIFE_DAYS = 365.0
+RECENT_DAYS = 31
+# A price this many times above or below the recent median is taken for an error.
+CREDIBLE_FACTOR = 1.5
+# Share of the trend that goes on after the last day.
+TREND_SHARE = 0.02
 
-def fit_trend(daily: DataFrame, as_of: dt.date, lookback_days: int = 365,
-              col: str = "sar_24k") -> DataFrame:
-    """Per symbol: intercept and slope of ln(price) against days before ``as_of``."""
-    first = as_of - dt.timedelta(days=lookback_days - 1)
-    t = F.datediff("date", F.lit(as_of)).cast("double")
-    train = daily.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(as_of))
-                        & (F.col(col) > 0))
-    return train.groupBy("symbol").agg(
-        F.regr_intercept(F.ln(col), t).alias("intercept"),
-        F.regr_slope(F.ln(col), t).alias("slope"),
-        F.count(F.lit(1)).alias("n_train"),
-        F.max("date").alias("last_date"),
-    )
+
+def fit_trend(daily: DataFrame, as_of: dt.date, col: str = "sar_24k") -> DataFrame:
+    """Per symbol: last credible price (``level``) and daily drift of ln(price) up to ``as_of``."""
+    prices = daily.where((F.col("date") <= F.lit(as_of)) & (F.col(col) > 0)).select(
+        "symbol", "date", F.col(col).alias("price"))
+    last = prices.groupBy("symbol").agg(F.max("date").alias("last_date"))
+    aged = prices.join(last, "symbol").withColumn("age", F.datediff("last_date", "date").cast("double"))
+    usual = aged.where(F.col("age") < RECENT_DAYS).groupBy("symbol").agg(
+        F.median("price").alias("usual"), (F.min("price") < F.max("price")).alias("moves"))
+    ratio = F.col("price") / F.col("usual")
+    known = aged.join(usual, "symbol").withColumns({
+        "w": F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_DAYS),
+        "t": -F.col("age"),
+        # Older prices may differ more: by a factor that doubles every ten years.
+        "y": F.when(F.abs(F.ln(ratio)) < F.ln(F.lit(CREDIBLE_FACTOR)) + F.col("age") * (0.6931 / 3650), F.ln("price")),
+    }).where(F.col("y").isNotNull())
+    sums = known.groupBy("symbol").agg(
+        F.max_by("price", "date").alias("level"), F.bool_or("moves").alias("moves"), F.count(F.lit(1)).alias("n_train"),
+        *[F.sum(F.col("w") * value).alias(name) for name, value in {
+            "s": F.lit(1.0), "st": F.col("t"), "sy": F.col("y"), "stt": F.col("t") * F.col("t"), "sty": F.col("t") * F.col("y"),
+        }.items()])
+    spread = F.col("s") * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when(F.col("moves") & (spread > 1e-9), (F.col("s") * F.col("sty") - F.col("st") * F.col("sy")) / spread)
+    return sums.select("symbol", "level", "n_train", (F.coalesce(slope, F.lit(0.0)) * TREND_SHARE).alias("drift"))
 
 
-def price_forecast(daily: DataFrame, as_of: dt.date, horizon_days: int = 30,
-                   lookback_days: int = 365, min_points: int = 2) -> DataFrame:
-    """Forecast daily karat prices for ``horizon_days`` after ``as_of``, per symbol.
+def price_forecast(daily: DataFrame, as_of: dt.date, horizon_days: int = 30) -> DataFrame:
+    """Forecast daily karat prices for ``horizon_days`` after ``as_of``, per symbol with a positive price.
 
-    Symbols with fewer than ``min_points`` positive prices in the lookback
-    window are not forecast. A constant series gives a flat forecast.
+    A single price or a constant series gives a flat forecast.
     """
-    trend = fit_trend(daily, as_of, lookback_days).where(F.col("n_train") >= min_points)
-    days = trend.select(
-        "symbol", "intercept", "slope", "n_train",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon"))
-    g = F.exp(F.col("intercept") + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("horizon"))
+    days = fit_trend(daily, as_of).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+    g = F.col("level") * F.exp(F.col("drift") * F.col("horizon"))
     return days.select(
         "symbol", F.date_add(F.lit(as_of), F.col("horizon")).alias("date"),
         F.col("horizon").cast("int").alias("horizon"),

@@ -21,11 +21,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     splits skewed partitions.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def small_rows(df: DataFrame, max_rows: int = 1_000) -> list:
-    """Collect a parameter table that is checked to be small (tax scenarios, grades)."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"parameter table has more than {max_rows} rows")
-    return rows

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aurum.functions.pricing import (KARATS, PRICE_COLUMNS, SAR_PER_USD, exact_mean_cents,
                                      exact_mean_cents_over, round_cents)
-from aurum.operators.joins import small_rows
 
 _PRICES = list(PRICE_COLUMNS)
 
@@ -39,17 +38,10 @@ def karat_comparison(daily: DataFrame) -> DataFrame:
 
 def tax_scenarios(daily: DataFrame, rates: DataFrame) -> DataFrame:
     """Every daily row priced under each named tax scenario: price x (1 + rate)."""
-    scenarios = small_rows(rates.select("scenario", "rate"))
-    if not scenarios:
-        return daily.select("symbol", "date", F.lit(None).cast("string").alias("scenario"),
-                            *_PRICES).limit(0)
-    options = F.array(*[
-        F.struct(F.lit(r.scenario).cast("string").alias("scenario"),
-                 F.lit(r.rate).cast("double").alias("rate")) for r in scenarios])
-    out = daily.select("symbol", "date", *_PRICES, F.explode(options).alias("t"))
-    factor = F.lit(1.0) + F.col("t.rate")
-    return out.select("symbol", "date", F.col("t.scenario").alias("scenario"),
-                      *[round_cents(F.col(c) * factor).alias(c) for c in _PRICES])
+    out = daily.select("symbol", "date", *_PRICES).crossJoin(
+        rates.select("scenario", (F.lit(1.0) + F.col("rate")).alias("factor")))
+    return out.select("symbol", "date", "scenario",
+                      *[round_cents(F.col(c) * F.col("factor")).alias(c) for c in _PRICES])
 
 
 def purity_grade_prices(gram_daily: DataFrame, grades: DataFrame) -> DataFrame:
@@ -58,16 +50,8 @@ def purity_grade_prices(gram_daily: DataFrame, grades: DataFrame) -> DataFrame:
     ``gram_daily`` has ``symbol, date, g``; each grade's price is
     g x (karats / 24) rounded to cents, as the fixed karat columns are.
     """
-    rows = small_rows(grades.select("grade", "karats"))
-    if not rows:
-        return gram_daily.select("symbol", "date", F.lit(None).cast("string").alias("grade"),
-                                 F.lit(None).cast("double").alias("price")).limit(0)
-    options = F.array(*[
-        F.struct(F.lit(r.grade).cast("string").alias("grade"),
-                 F.lit(r.karats).cast("int").alias("karats")) for r in rows])
-    out = gram_daily.select("symbol", "date", "g", F.explode(options).alias("v"))
-    return out.select("symbol", "date", F.col("v.grade").alias("grade"),
-                      round_cents(F.col("g") * (F.col("v.karats") / F.lit(24))).alias("price"))
+    return gram_daily.crossJoin(grades.select("grade", "karats")).select(
+        "symbol", "date", "grade", round_cents(F.col("g") * (F.col("karats") / F.lit(24))).alias("price"))
 
 
 def yoy_growth(yearly: DataFrame, col: str = "sar_24k") -> DataFrame:

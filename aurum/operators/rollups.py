@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurum.functions.pricing import PRICE_COLUMNS, mean_cents_from, micro_units
+from aurum.functions.pricing import PRICE_COLUMNS, finer_units, mean_cents_from, micro_units
 
 _UNITS = {"month": "1 MONTH", "year": "1 YEAR"}
 # Per price column: exact micro-unit sum, its count, all values, and their plain sum.
@@ -41,9 +41,8 @@ def period_partials(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_C
     """Per symbol and period start ``p``: the partial sums each exact mean needs."""
     aggs = []
     for c in cols:
-        m = micro_units(c)
-        aggs += [F.try_sum(m).alias(partial_column(c, "s")), F.count(m).alias(partial_column(c, "n")),
-                 F.count(c).alias(partial_column(c, "all")), F.sum(c).alias(partial_column(c, "sum"))]
+        aggs += [F.sum(micro_units(c)).alias(partial_column(c, "micro")),
+                 F.sum(finer_units(c)).alias(partial_column(c, "finer")), F.count(c).alias(partial_column(c, "n"))]
     return daily.groupBy("symbol", F.trunc("date", period).alias("p")).agg(*aggs)
 
 
@@ -51,10 +50,7 @@ def coarser_partials(partials: DataFrame, period: str, cols: Sequence[str] = PRI
     """Re-aggregate partials to a coarser ``period`` (months to years); exact for the sums."""
     aggs = []
     for c in cols:
-        aggs += [F.try_sum(partial_column(c, "s")).alias(partial_column(c, "s")),
-                 F.sum(partial_column(c, "n")).cast("long").alias(partial_column(c, "n")),
-                 F.sum(partial_column(c, "all")).cast("long").alias(partial_column(c, "all")),
-                 F.sum(partial_column(c, "sum")).alias(partial_column(c, "sum"))]
+        aggs += [F.sum(partial_column(c, part)).alias(partial_column(c, part)) for part in ("micro", "finer", "n")]
     return partials.groupBy("symbol", F.trunc("p", period).alias("p")).agg(*aggs)
 
 
@@ -64,8 +60,7 @@ def averages_from_partials(partials: DataFrame, period: str,
     cols = list(cols)
     unit = _UNITS[period]
     means = partials.select("symbol", "p", *[
-        mean_cents_from(F.col(partial_column(c, "s")), F.col(partial_column(c, "n")), F.col(partial_column(c, "all")),
-                        F.col(partial_column(c, "sum")) / F.col(partial_column(c, "all"))).alias(c)
+        mean_cents_from(*[F.col(partial_column(c, part)) for part in ("micro", "finer", "n")]).alias(c)
         for c in cols])
     nxt = F.lead("p").over(Window.partitionBy("symbol").orderBy("p"))
     spans = means.select("symbol", "p", *cols,

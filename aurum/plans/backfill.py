@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions.pricing import (GRAMS_PER_TROY_OUNCE, KARATS, PRICE_COLUMNS, SAR_PER_USD,
-                                     PRICES_DDL, gram_price, karat_columns, micro_units)
+                                     PRICES_DDL, finer_units, gram_price, karat_columns, micro_units)
 from aurum.operators.calendar import by_symbol, fill_forward, interpolate_closes, quoted_closes
 from aurum.operators.rollups import (averages_from_partials, coarser_partials, partial_column,
                                      period_partials)
@@ -78,11 +78,9 @@ def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, Dat
             + F.lit(1)).cast("long")
     aggs = []
     for c in PRICE_COLUMNS:
-        m = micro_units(c)
-        aggs += [F.try_sum(m * days).alias(partial_column(c, "s")),
-                 F.sum(F.when(m.isNotNull(), days)).cast("long").alias(partial_column(c, "n")),
-                 F.sum(F.when(F.col(c).isNotNull(), days)).cast("long").alias(partial_column(c, "all")),
-                 F.sum(F.col(c) * days).alias(partial_column(c, "sum"))]
+        aggs += [F.sum(micro_units(c) * days).alias(partial_column(c, "micro")),
+                 F.sum(finer_units(c) * days.cast("decimal(5,0)")).alias(partial_column(c, "finer")),
+                 F.sum(F.when(F.col(c).isNotNull(), days)).alias(partial_column(c, "n"))]
     partials = months.groupBy("symbol", "p").agg(*aggs)
     return (averages_from_partials(partials, "month"),
             averages_from_partials(coarser_partials(partials, "year"), "year"))

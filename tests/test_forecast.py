@@ -1,39 +1,54 @@
 import datetime as dt
 import math
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from aurum.functions.pricing import PRICES_DDL
+from aurum.operators.calendar import fill_forward, quoted_closes
 from aurum.operators.forecast import price_forecast
+from aurum.sources.tables import read_table
 from helpers import D
 
 
-def series(start, n, f):
-    return [("G", start + dt.timedelta(days=i), round(f(i), 2), None, None, None) for i in range(n)]
-
+def series(symbol, start, prices):
+    return [(symbol, start + dt.timedelta(days=i), float(p), None, None, None) for i, p in enumerate(prices)]
 
-def test_recovers_an_exponential_trend(spark):
-    daily = spark.createDataFrame(series(D(2025, 1, 1), 400, lambda i: 200 * math.exp(0.001 * i)), PRICES_DDL)
-    as_of = D(2025, 1, 1) + dt.timedelta(days=399)
-    got = {r.horizon: r.sar_24k for r in price_forecast(daily, as_of, horizon_days=10).collect()}
-    assert len(got) == 10
-    for h, v in got.items():
-        assert abs(v - 200 * math.exp(0.001 * (399 + h))) < 0.02
 
+def test_starts_at_the_last_price_and_follows_the_trend_slowly(spark):
+    prices = [round(200 * math.exp(0.001 * i), 2) for i in range(400)]
+    daily = spark.createDataFrame(series("G", D(2025, 1, 1), prices), PRICES_DDL)
+    got = {r.horizon: r.sar_24k for r in price_forecast(daily, D(2025, 1, 1) + dt.timedelta(days=399)).collect()}
+    assert sorted(got) == list(range(1, 31))
+    assert prices[-1] <= got[1] <= got[30] < prices[-1] * 1.03
 
-def test_held_out_accuracy(spark):
-    def wave(i):
-        return 250 * math.exp(0.0004 * i) * (1 + 0.01 * math.sin(i / 9))
 
-    rows = series(D(2024, 1, 1), 430, wave)
-    train = spark.createDataFrame(rows[:400], PRICES_DDL)
-    as_of = rows[399][1]
-    got = {r.date: r.sar_24k for r in price_forecast(train, as_of, horizon_days=30).collect()}
-    errors = [abs(got[d] - v) / v for _, d, v, *_ in rows[400:]]
-    assert max(errors) < 0.03
+def test_wrong_quotes_neither_start_nor_bend_a_forecast(spark):
+    clean = [100 + i % 3 for i in range(100)]
+    wrong = list(clean)
+    wrong[50], wrong[99] = clean[50] * 100, clean[99] / 100  # made-up slips of the decimal point
+    rows = series("clean", D(2025, 1, 1), clean) + series("wrong", D(2025, 1, 1), wrong)
+    got = price_forecast(spark.createDataFrame(rows, PRICES_DDL), D(2025, 4, 10)).groupBy("symbol").agg(F.avg("sar_24k")).collect()
+    assert all(abs(mean - 101) < 1.5 for _, mean in got) and len(got) == 2
 
 
-def test_flat_and_thin_series(spark):
-    flat = [("F", D(2025, 1, d), 100.0, None, None, None) for d in range(1, 11)]
-    thin = [("T", D(2025, 1, 10), 100.0, None, None, None)]
-    got = price_forecast(spark.createDataFrame(flat + thin, PRICES_DDL), D(2025, 1, 10), horizon_days=3).collect()
-    assert {r.symbol for r in got} == {"F"}
+def test_flat_thin_and_old_series(spark):
+    rows = (series("flat", D(2025, 1, 1), [100] * 10) + series("one", D(2025, 1, 10), [100])
+            + series("old", D(2001, 1, 1), [100, 100]) + series("none", D(2025, 1, 1), [-1, 0]))
+    got = price_forecast(spark.createDataFrame(rows, PRICES_DDL), D(2025, 1, 10), horizon_days=3).collect()
+    assert {r.symbol for r in got} == {"flat", "one", "old"}
     assert all(r.sar_24k == 100.0 and r.sar_18k == 75.0 for r in got)
+
+
+@pytest.mark.parametrize("cut", [D(2018, 3, 31), D(2022, 12, 31), D(2024, 6, 30), D(2025, 12, 31)])
+def test_no_worse_than_repeating_the_last_price(spark, data_dir, cut):
+    quotes = read_table(spark, os.path.join(data_dir, "sf0.01"), "quotes")
+    end = cut + dt.timedelta(days=30)
+    daily = fill_forward(quoted_closes(quotes, D(2000, 1, 1), end), end).select(
+        "symbol", "date", F.col("close").alias("sar_24k")).where("sar_24k > 0").cache()
+    later = daily.where(F.col("date") > F.lit(cut)).withColumnRenamed("sar_24k", "real")
+    last = daily.where(F.col("date") == F.lit(cut)).select("symbol", F.col("sar_24k").alias("last"))
+    both = price_forecast(daily, cut).join(later, ["symbol", "date"]).join(last, "symbol")
+    ours, repeated = both.agg(*[F.median(F.abs(F.col(c) / F.col("real") - 1)) for c in ("sar_24k", "last")]).first()
+    assert ours <= repeated + 0.0002  # a cent or two of rounding

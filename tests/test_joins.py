@@ -1,9 +1,7 @@
 import contextlib
 import io
 
-from pyspark.sql import functions as F
-
-from aurum.operators.joins import has_at_most, sized_broadcast, small_rows
+from aurum.operators.joins import has_at_most, sized_broadcast
 
 
 def plan_text(df):
@@ -20,13 +18,3 @@ def test_broadcast_only_below_the_checked_size(spark):
     left = spark.range(5).withColumnRenamed("id", "k")
     assert "strategy=broadcast" in plan_text(left.join(sized_broadcast(small, 10), "k"))
     assert "strategy=broadcast" not in plan_text(left.join(sized_broadcast(big, 10), "k"))
-
-
-def test_parameter_tables_must_be_small(spark):
-    assert len(small_rows(spark.range(3), 3)) == 3
-    try:
-        small_rows(spark.range(4).select(F.col("id")), 3)
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("a parameter table over the limit must be refused")

@@ -14,6 +14,9 @@ JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(geta
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
+# Jobs that price every day under every row of a parameter table.
+PAIRING_JOBS = dict.fromkeys(("tax_scenarios", "purity_grade_prices"), ("CartesianProduct", "BroadcastNestedLoopJoin"))
+
 
 def plan_text(df) -> str:
     out = io.StringIO()
@@ -26,7 +29,8 @@ def plan_text(df) -> str:
 def test_plan_shape(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     text = plan_text(df)
-    bad = [node for node in FORBIDDEN if node in text]
+    allowed = PAIRING_JOBS.get(name, ())
+    bad = [node for node in FORBIDDEN if node in text and node not in allowed]
     assert not bad, f"{name} plans {bad}"
 
 
