@@ -21,7 +21,7 @@ from aurum.sources.storage import new_run_dir
 
 END_ID = 2
 GROUP_IDS = 1 << 18
-MAX_WORDS = 100_000
+MAX_WORDS = 400_000
 
 CHUNK_SCHEMA = "shard int, chunk int, doc_ids array<long>, counts array<long>, ids binary"
 
