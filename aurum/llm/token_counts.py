@@ -15,7 +15,7 @@ from aurum.llm.tables import read_corpus
 from aurum.llm.vocabulary import SPACE, load_pieces, tokenizer_path
 from aurum.llm.words import bounded
 
-MAX_WORDS = 100_000
+MAX_WORDS = 400_000
 # Letters with their marks, digits and other signs are segmented apart.
 PRE_TOKEN = re.compile(r"▁?(?:[^\W\d_]+|\d+|[^\w▁]+|_+|▁)|▁")
 
@@ -40,6 +40,7 @@ class TokenTrie:
             for letter in piece:
                 node = node.setdefault(letter, {})
             node["score"] = score
+        self.letters = {piece for piece in scores if len(piece) == 1}
         self.root = (0.0, 0, [(self.pieces, 0.0, 0)])
         self.terminals: dict[str, int] = {}
         self.counts: dict[bytes, int] = {}
@@ -78,7 +79,7 @@ class TokenTrie:
                 of_piece = pieces.get("score")
                 if of_piece is not None and score + of_piece > best:
                     best, tokens = score + of_piece, before + 1
-        if "score" not in self.pieces.get(letter, ()) and node[0] + self.unknown > best:
+        if letter not in self.letters and node[0] + self.unknown > best:
             best, tokens = node[0] + self.unknown, node[1] + len(letter.encode())
         under_way.append((self.pieces, best, tokens))
         return best, tokens, under_way
