@@ -17,9 +17,9 @@ from aurum.llm.tables import read_corpus
 from aurum.llm.vocabulary import BYTE, NORMAL, SPACE, load_pieces, tokenizer_path
 from aurum.llm.words import bounded
 
-MAX_WORDS = 100_000
-# No piece joins a letter with a space after it, so these parts are encoded apart.
-PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# No piece joins a letter with a space after it, so long texts are cut there and segmented in parts.
+PART_LETTERS = 50_000
+CUT = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
 
 class CharacterMap:
@@ -54,15 +54,11 @@ class CharacterMap:
         return place ^ (unit >> 10) << ((unit & 0x200) >> 6)
 
 
-class PieceCodec(dict):
-    """Encodes and decodes texts as a model with byte pieces does.
+class PieceCodec:
+    """Encodes and decodes texts as a model with byte pieces does."""
 
-    As a mapping, it keeps for parts of normalised text the ids (int32) and how many characters
-    each piece takes (int32), so that a repeated word is segmented once.
-    """
-
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
-        self.model, self.max_words = load_pieces(path), max_words
+    def __init__(self, path: str):
+        self.model = load_pieces(path)
         self.rules = CharacterMap(self.model.character_map) if self.model.character_map else None
         plain = messages.ModelProto()
         with open(path, "rb") as file:
@@ -76,17 +72,20 @@ class PieceCodec(dict):
             surface.replace(SPACE, " ").encode() if kind == NORMAL else bytes([value[i]]) if kind == BYTE else b""
             for i, (surface, kind) in enumerate(zip(self.model.surfaces, self.model.kinds, strict=True))]
         self.surfaces[self.segmenter.unk_id()] = " ⁇ ".encode()
-
-    def __missing__(self, part: str) -> tuple[bytes, bytes]:
-        if len(self) >= self.max_words:
-            self.clear()
-        ids = self.segmenter.encode(part)
-        lengths = [len(self.model.surfaces[i]) for i in ids]
-        if any(self.model.kinds[i] == BYTE for i in ids):  # the last byte of a character stands for it
-            follows = [self.model.kinds[i] == BYTE and 0x80 <= self.surfaces[i][0] < 0xC0 for i in ids[1:]] + [False]
-            lengths = [(not more) if self.model.kinds[i] == BYTE else n for i, n, more in zip(ids, lengths, follows, strict=True)]
-        self[part] = found = np.array(ids, np.int32).tobytes(), np.array(lengths, np.int32).tobytes()
-        return found
+        self.lengths = np.array([len(surface) for surface in self.model.surfaces])
+        self.is_byte = np.array(self.model.kinds) == BYTE
+        self.continues = np.zeros(len(self.lengths), bool)  # bytes inside a character
+        self.continues[self.model.byte_ids[0x80:0xC0]] = True
+
+    def segment(self, normalized: str) -> np.ndarray:
+        """The ids of normalised text."""
+        ids, begin = [], 0
+        while begin < len(normalized):
+            cut = CUT.search(normalized, begin + PART_LETTERS)
+            end = cut.start() if cut else len(normalized)
+            ids += self.segmenter.encode(normalized[begin:end])
+            begin = end
+        return np.array(ids, np.int32)
 
     def normalize(self, text: str) -> tuple[str, np.ndarray]:
         """Normalised text, and for each of its characters and its end the source byte where that begins."""
@@ -124,11 +123,11 @@ class PieceCodec(dict):
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids with the end id, and the source byte after each piece; it begins where the one before ends."""
         normalized, origins = self.normalize(text)
-        parts = [self[part] for part in PART.findall(normalized)]
-        ids = np.frombuffer(b"".join([ids for ids, _ in parts]), np.int32)
-        lengths = np.frombuffer(b"".join([lengths for _, lengths in parts]), np.int32)
-        ends = origins[np.cumsum(lengths)]
-        return np.append(ids, np.int32(self.model.end_id)), np.append(ends, origins[-1])
+        ids = self.segment(normalized)
+        # Of a character's byte pieces, the last one stands for it.
+        last = np.append(~self.continues[ids[1:]], True)[: len(ids)]
+        lengths = np.where(self.is_byte[ids], last, self.lengths[ids])
+        return np.append(ids, np.int32(self.model.end_id)), np.append(origins[np.cumsum(lengths)], origins[-1])
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are no UTF-8 become U+FFFD."""
