@@ -18,6 +18,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL, gram_price
 from aurum.operators import approx, calendar, fx, history, measures, quality, quotes as q
 from aurum.operators.forecast import price_forecast as forecast_prices
@@ -377,9 +378,11 @@ def normalized_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full backfill for instruments quoted in any currency, unit and fineness."""
-    quotes = q.in_day_range(_quotes(spark, tables_dir), START, AS_OF)
-    restated = _normalized(spark, tables_dir, quotes)
-    return backfill.build_daily(restated, START, AS_OF, price="usd_per_ozt")
+    closes = calendar.quoted_closes(_quotes(spark, tables_dir), START, AS_OF)
+    # All quotes of a symbol and day are restated by one factor, so only the day's close needs it.
+    restated = _normalized(spark, tables_dir, closes.withColumn("ts", F.col("date").cast("timestamp_ntz")))
+    usable = restated.where(is_usable_number("usd_per_ozt")).select("symbol", "date", F.col("usd_per_ozt").alias("close"))
+    return backfill.price_rows(calendar.fill_forward(usable, AS_OF))
 
 
 def normalized_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
