@@ -39,12 +39,13 @@ APART_WORDS = set(
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 MAX_DEPTH = 100
 
-# Text that is the same on so many pages of a host belongs to its template.
+# A part that has the same text on so many different pages belongs to the template.
 TEMPLATE_PAGES = 3
 
-# A part is [optional, repeated, text, characters, characters in links, grouped, {symbol: part}, count].
+# A part is [optional, repeated, text, characters, characters in links, grouped, {symbol: part}, pages].
 # Its text is None if it has none, the digest of its text if all pages agree, "*" if they differ.
-OPTIONAL, REPEATED, TEXT, SIZE, LINKED, GROUPED, PARTS, COUNT = range(8)
+# Its pages are digests of up to TEMPLATE_PAGES different pages that have it; copies of a page count once.
+OPTIONAL, REPEATED, TEXT, SIZE, LINKED, GROUPED, PARTS, PAGES = range(8)
 Part = list[Any]
 
 
@@ -97,8 +98,8 @@ def events(page: str) -> Iterator[tuple[str, str]]:
         yield "close", ""
 
 
-def _new_part() -> Part:
-    return [False, False, None, 0, 0, False, {}, 1]
+def _new_part(pages: list[str]) -> Part:
+    return [False, False, None, 0, 0, False, {}, pages]
 
 
 def _digest(pieces: list[str]) -> str | None:
@@ -107,19 +108,28 @@ def _digest(pieces: list[str]) -> str | None:
 
 
 def page_wrapper(page: str) -> Part:
-    """The tree of one page; an element that comes again in its parent is laid over the first."""
-    root = _new_part()
+    """The tree of one page; an element that comes again in its parent is laid over the first.
+
+    Pages are told apart by their text outside links and parts set apart, so copies of an article
+    under changing menus are one page.
+    """
+    pages: list[str] = []  # shared by all parts, filled when the text is known
+    own: list[str] = []
+    hidden = 0
+    root = _new_part(pages)
     stack: list[Part] = [root]
     orders: list[list[str]] = [[]]
     texts: list[list[str]] = [[]]
     linked = False
     for kind, value in events(page):
         if kind == "open":
-            stack.append(_new_part())
+            hidden += bool(hidden) or _apart(value, False)
+            stack.append(_new_part(pages))
             orders[-1].append(value)
             orders.append([])
             texts.append([])
         elif kind == "close":
+            hidden -= bool(hidden)
             part = stack.pop()
             orders.pop()
             part[TEXT] = _digest(texts.pop())
@@ -137,10 +147,17 @@ def page_wrapper(page: str) -> Part:
             texts[-1].append(value)
             stack[-1][SIZE] += len(value.strip())
             stack[-1][LINKED] += len(value.strip()) if linked else 0
+            if not hidden and not linked:
+                own.append(value)
     root[TEXT] = _digest(texts[0])
+    pages.append(_digest(own) or "")
     return root
 
 
+def _pages(a: list[str], b: list[str]) -> list[str]:
+    return a if a is b or len(a) >= TEMPLATE_PAGES else [*a, *(page for page in b if page not in a)][:TEMPLATE_PAGES]
+
+
 def merge(a: Part, b: Part) -> Part:
     """The smallest such expression that fits what a and b fit."""
     common = [symbol for symbol in a[PARTS] if symbol in b[PARTS]]
@@ -151,7 +168,7 @@ def merge(a: Part, b: Part) -> Part:
         parts[symbol] = merge(one, other) if one and other else [True, *(one or other)[1:]]
     text = a[TEXT] if a[TEXT] == b[TEXT] else "*"
     return [a[OPTIONAL] or b[OPTIONAL], a[REPEATED] or b[REPEATED], text, a[SIZE] + b[SIZE], a[LINKED] + b[LINKED],
-            a[GROUPED] or b[GROUPED] or reordered, parts, a[COUNT] + b[COUNT]]
+            a[GROUPED] or b[GROUPED] or reordered, parts, _pages(a[PAGES], b[PAGES])]
 
 
 def expression(part: Part) -> str:
@@ -175,8 +192,8 @@ def article_text(page: str, wrapper: Part) -> str:
     """The text of a page's article, its blocks joined by one space.
 
     On a host whose template has an article element, that is all text in it but parts set apart by
-    their tag or role. On other hosts it is the text of the slots that are not mostly links. A page
-    without the host's article element is read like those.
+    their tag or role. On other hosts it is all text but the template's and that of parts that are
+    mostly links. A page without the host's article element is read like those.
     """
     marked = has_article(wrapper) and has_article(page_wrapper(page))
     out: list[str] = []
@@ -185,14 +202,14 @@ def article_text(page: str, wrapper: Part) -> str:
     hidden = 0
     for kind, value in events(page):
         if kind == "text":
-            slot = (parts[-1][TEXT] == "*" or wrapper[COUNT] < TEMPLATE_PAGES) and 2 * parts[-1][LINKED] < parts[-1][SIZE]
+            slot = (parts[-1][TEXT] == "*" or len(parts[-1][PAGES]) < TEMPLATE_PAGES) and 2 * parts[-1][LINKED] < parts[-1][SIZE]
             if not hidden and kept[-1][0] and (marked or slot):
                 out.append(value)
             continue
         if kind != "link":
             out.append(" ")
         if kind == "open":
-            parts.append(parts[-1][PARTS].get(value) or _new_part())
+            parts.append(parts[-1][PARTS].get(value) or _new_part([]))
             inside = kept[-1][1] or value in ARTICLE
             hidden += bool(hidden) or _apart(value, inside)
             kept.append((kept[-1][0] or value in ARTICLE, inside))

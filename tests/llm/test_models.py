@@ -10,7 +10,7 @@ from aurum.llm.nearest import highest_products
 from aurum.llm.personal_data import find_personal_data, passes_luhn, pattern_spans
 from aurum.llm.quality import drop_poor, fit, held_out, quality_scores
 from aurum.llm.span_model import made_up_examples, trained_model
-from aurum.llm.wrappers import expression, merge, page_wrapper
+from aurum.llm.wrappers import article_text, dump, expression, load, merge, page_wrapper
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -94,6 +94,21 @@ def test_article_text(spark):
     assert extract_text(frame.limit(0)).count() == 0
 
 
+def host_texts(pages):
+    wrapper = load(dump(reduce(merge, map(page_wrapper, pages))))
+    return [article_text(html, wrapper) for html in pages]
+
+
+def test_only_text_seen_on_several_pages_is_template():
+    plain = [page(f"<div><p>Body {i}</p></div><div><h4>All rights reserved</h4></div>") for i in range(4)]
+    once = page("<div><p>Body</p><blockquote>Said once</blockquote><pre>x = 1</pre><pre>x = 1</pre><pre>x = 1</pre></div><div><h4>All rights reserved</h4></div>")
+    assert host_texts([*plain, once]) == [*(f"Body {i}" for i in range(4)), "Body Said once x = 1 x = 1 x = 1"]
+    marked = [page(f"<article><p>Text {i}</p></article>") for i in range(4)]
+    assert host_texts([*marked, page("<section><h2>Title</h2><p>No article element</p></section>")])[-1] == "Title No article element"
+    copies = [f'<div class="menu">{i}</div><p><a>to {i}</a></p><div><h1>One</h1>article</div>' for i in range(5)]
+    assert host_texts(copies) == ["One article"] * 5
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     pages = ["<ul><li>a<li>b</ul><p>x</p>", "<ul><li>c</ul>", "<h1>t</h1><ul><li>d<li>e</ul>"]
     assert expression(reduce(merge, map(page_wrapper, pages))) == "ul(li(#text)+) p()? h1(#text)?".replace("h1(#text)", "h1()")
