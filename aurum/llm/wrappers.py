@@ -13,6 +13,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import Any
 
 TOKEN = re.compile(
@@ -21,7 +22,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-zA-Z][^>]*+>?"
     r"|[^<]++|<", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -37,6 +38,14 @@ APART_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# A name of several words sets an element apart only if the others say no more than where or what kind of box it is.
+BOX_WORDS = set(
+    "area articles author bar block body bottom box button buttons container div even form global google header icons inner item items "
+    "left link links list main mobile odd page post posts primary reader readers right secondary section site slot thread top user users wrap wrapper".split())
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
+WHOLE = {"html", "body", "main"}  # never apart
+BOXES = {"div", "ul", "ol"}  # other elements often have ids made from the titles of their sections
+TITLES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAX_DEPTH = 100
 
 # A part that has the same text on so many different pages belongs to the template.
@@ -53,12 +62,29 @@ def host_pattern() -> str:
     return r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
+@lru_cache(maxsize=10_000)
+def _apart_word(name: str) -> str:
+    """The word by which a whole class name, id or role sets an element apart, or an empty text."""
+    words = [word.lower() for word in WORD.findall(name)]
+    return next((word for word in words if word in APART_WORDS), "") if (APART_WORDS | BOX_WORDS).issuperset(words) else ""
+
+
 def _symbol(tag: str, attributes: str) -> str:
-    """The tag, with the word of its class, id or role that sets it apart from an article, if any."""
-    for name in NAMES.finditer(attributes):
-        for word in WORD.findall(next(filter(None, name.groups()), "")):
-            if word.lower() in APART_WORDS:
-                return f"{tag}:{word.lower()}"
+    """The tag, with the word of its class, id or role that sets it apart from an article, if any.
+
+    An article element is apart only as a single comment. Ids count on plain boxes, and on other
+    elements but titles if they name comments.
+    """
+    if not attributes or tag in WHOLE:
+        return tag
+    for attribute, *values in NAMES.findall(attributes):
+        for word in filter(None, map(_apart_word, "".join(values).split())):
+            if tag == "article":
+                counts = word == "comment"
+            else:
+                counts = attribute.lower() != "id" or tag in BOXES or word in COMMENT_WORDS and tag not in TITLES
+            if counts:
+                return f"{tag}:{word}"
     return tag
 
 

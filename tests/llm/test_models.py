@@ -109,6 +109,15 @@ def test_only_text_seen_on_several_pages_is_template():
     assert host_texts(copies) == ["One article"] * 5
 
 
+def test_only_whole_names_set_elements_apart():
+    inside = ('<section id="social-history"><h2 id="related">Related</h2><p>Past</p></section><section id="sharing" class="has-sidebar">Work</section>'
+              '<div class="widget-area">w</div><div class="post share-buttons">s</div><section id="comments">c</section>')
+    for start in ('<body class="has-sidebar"><article class="post comments-open">', '<body class="sidebar"><main id="menu">', '<body><article id="comments">'):
+        assert host_texts([f"<html class=social>{start}{inside}"]) == ["Related Past Work"]
+    comments = '<article class="comment even" id="comment-7">first</article><article id="div-comment-8" class="comment-body">second</article>'
+    assert host_texts([f"<main><article>Text</article>{comments}</main>"]) == ["Text"]
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     pages = ["<ul><li>a<li>b</ul><p>x</p>", "<ul><li>c</ul>", "<h1>t</h1><ul><li>d<li>e</ul>"]
     assert expression(reduce(merge, map(page_wrapper, pages))) == "ul(li(#text)+) p()? h1(#text)?".replace("h1(#text)", "h1()")
