@@ -12,6 +12,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import Any
@@ -95,6 +96,12 @@ def events(page: str) -> Iterator[tuple[str, str]]:
     and elements deeper than MAX_DEPTH count as part of the one around them.
     """
     stack: list[str] = []
+    held: Counter[str] = Counter()  # how often each tag is on the stack
+
+    def pop() -> tuple[str, str]:
+        held[stack.pop()] -= 1
+        return ("close" if len(stack) < MAX_DEPTH else "break"), ""
+
     for token in TOKEN.finditer(page):
         closing, tag, attributes = token[2], (token[3] or "").lower(), token[4]
         if not tag:
@@ -102,26 +109,25 @@ def events(page: str) -> Iterator[tuple[str, str]]:
                 yield "text", html.unescape(token[0])
         elif tag == "a":
             yield "link", "" if closing else "1"
-        elif tag in INLINE and not (":" in _symbol(tag, attributes) or f":{tag}" in stack):
+        elif tag in INLINE and not (held[tag] or ":" in _symbol(tag, attributes)):
             continue
         elif tag in EMPTY:
             yield "break", ""
         elif closing:
-            if tag in stack or f":{tag}" in stack:
-                while stack.pop().lstrip(":") != tag:
-                    yield "close", ""
-                yield "close", ""
+            if held[tag]:
+                while stack[-1] != tag:
+                    yield pop()
+                yield pop()
             else:
                 yield "break", ""
         else:
             while stack and (stack[-1] in ENDS_LIKE.get(tag, ()) or stack[-1] == "p" and tag in NOT_IN_P):
-                stack.pop()
-                yield "close", ""
-            if len(stack) < MAX_DEPTH:
-                stack.append(f":{tag}" if tag in INLINE else tag)
-                yield "open", _symbol(tag, attributes)
-    for _ in stack:
-        yield "close", ""
+                yield pop()
+            yield ("open", _symbol(tag, attributes)) if len(stack) < MAX_DEPTH else ("break", "")
+            stack.append(tag)
+            held[tag] += 1
+    while stack:
+        yield pop()
 
 
 def _new_part(pages: list[str]) -> Part:

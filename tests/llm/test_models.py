@@ -118,6 +118,11 @@ def test_only_whole_names_set_elements_apart():
     assert host_texts([f"<main><article>Text</article>{comments}</main>"]) == ["Text"]
 
 
+def test_text_after_deep_nests_stays_in_its_article():
+    nest = "<div>" * 150 + "deep<section><div>unclosed</section>" + "</div>" * 150
+    assert host_texts([f"<div><article>before{nest}after</article></div><p>outside</p>"]) == ["before deep unclosed after"]
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     pages = ["<ul><li>a<li>b</ul><p>x</p>", "<ul><li>c</ul>", "<h1>t</h1><ul><li>d<li>e</ul>"]
     assert expression(reduce(merge, map(page_wrapper, pages))) == "ul(li(#text)+) p()? h1(#text)?".replace("h1(#text)", "h1()")
