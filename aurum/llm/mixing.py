@@ -16,9 +16,12 @@ LEVELS = ["domain", "lang", "source"]
 # Documents of a leaf are put in order by a 64-bit hash; its highest bits deal them into so many slots.
 SLOT_BITS = 10
 
+# The weight that all unlisted names of a level share, by their tokens.
+OTHERS = "*"
+
 # Which sources are crawled and what share of the tokens each domain and language should have.
 CRAWLED = ["src0"]
-WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.14, "": 0.01}}
+WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.14, "": 0.01, OTHERS: 0.01}}
 SEED = 17
 
 
@@ -27,11 +30,34 @@ def domain_of_source() -> Column:
 
 
 def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
-    """A node's weight among its siblings; 1 for all where the level has no weights, 0 for unlisted names."""
+    """A node's weight among its siblings, for unlisted names the one they share; 1 where the level has no weights."""
     own = weights.get(level)
     if own is None:
         return F.lit(1.0)
-    return F.coalesce(F.create_map(*[F.lit(x) for pair in own.items() for x in pair])[F.col(level)], F.lit(0.0))
+    listed = F.create_map(*[F.lit(x) for pair in own.items() if pair[0] != OTHERS for x in pair])
+    return F.coalesce(listed[F.col(level)], F.lit(float(own.get(OTHERS, 0))))
+
+
+def _nodes(weighted: DataFrame, depth: int, weights: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """The tokens and weight of every node of a level, below one root."""
+    level, parents = LEVELS[depth - 1], ["root", *LEVELS[: depth - 1]]
+    unlisted = ~F.col(level).isin([name for name in weights.get(level, ()) if name != OTHERS]) if level in weights else F.lit(False)
+    siblings = Window.partitionBy(*parents, "unlisted")
+    return (weighted.withColumn("root", F.lit(0)).groupBy(*parents, level).agg(F.sum("n_tokens").alias("n_tokens"))
+            .withColumn("unlisted", unlisted)
+            .withColumn("weight", _weight(level, weights) * F.when(F.col("unlisted"), F.col("n_tokens") / F.sum("n_tokens").over(siblings)).otherwise(1.0))
+            .drop("unlisted"))
+
+
+def _exact_total(weighted: DataFrame, weights: Mapping[str, Mapping[str, float]], max_epochs: int) -> DataFrame:
+    """(exact): the most tokens of which every node with a target weight can give just its part."""
+    targets, parents = weighted.sparkSession.range(1).select(F.lit(0).alias("root"), F.lit(1.0).alias("target")), ["root"]
+    for depth in range(1, 1 + max((i for i, level in enumerate(LEVELS, 1) if level in weights), default=0)):
+        part = F.col("weight") / F.sum("weight").over(Window.partitionBy(*parents))
+        nodes = _nodes(weighted, depth, weights).withColumn("part", part).join(targets.drop("n_tokens"), parents)
+        parents = ["root", *LEVELS[:depth]]
+        targets = nodes.select(*parents, "n_tokens", (F.col("target") * F.col("part")).alias("target"))
+    return targets.agg(F.min(F.col("n_tokens") * max_epochs / F.col("target")).alias("exact"))
 
 
 def _share(nodes: DataFrame, parents: list[str], level: str) -> DataFrame:
@@ -51,10 +77,12 @@ def _share(nodes: DataFrame, parents: list[str], level: str) -> DataFrame:
             .withColumn("budget", F.least("capacity", F.coalesce(F.col("rate") * F.col("weight"), "capacity"))))
 
 
-def leaf_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], share: float, max_epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], share: float, max_epochs: int,
+                 extend: bool = False) -> DataFrame:
     """(domain, lang, source, n_tokens, budget): the tokens to draw from every leaf with weight.
 
-    leaves has the tokens of each leaf, share is the part of all tokens to draw. A leaf gives at
+    leaves has the tokens of each leaf, share is the part of all tokens to draw. With extend, more
+    are drawn if there are enough to meet the weights exactly. A leaf gives at
     most max_epochs times its tokens. A shortage is made up by siblings first; what they lack too,
     their parent's siblings make up, and so on up to the root.
     """
@@ -62,11 +90,12 @@ def leaf_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]],
     for level in LEVELS:
         weighted = weighted.where(_weight(level, weights) > 0)
     budgets, parents = leaves.agg((F.sum("n_tokens") * share).alias("budget")).withColumn("root", F.lit(0)), ["root"]
+    if extend:
+        exact = _exact_total(weighted, weights, max_epochs)
+        budgets = budgets.crossJoin(exact).select("root", F.greatest("budget", "exact").alias("budget"))
     for depth, level in enumerate(LEVELS, 1):
         path = ["root", *LEVELS[:depth]]
-        nodes = (weighted.withColumn("root", F.lit(0)).groupBy(*path)
-                 .agg((F.sum("n_tokens") * max_epochs).cast("double").alias("capacity"), F.sum("n_tokens").alias("n_tokens"))
-                 .withColumn("weight", _weight(level, weights)))
+        nodes = _nodes(weighted, depth, weights).withColumn("capacity", (F.col("n_tokens") * max_epochs).cast("double"))
         above = budgets.select(*parents, F.col("budget").alias("above"))
         budgets = _share(nodes.join(above, parents), parents, level).select(*path, "n_tokens", "budget")
         parents = path
@@ -99,7 +128,8 @@ def _cuts(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, tokenizer: str, domain: Column, weights: Mapping[str, Mapping[str, float]],
-        share: float, max_epochs: int, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        share: float, max_epochs: int, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text",
+        extend: bool = False) -> DataFrame:
     """docs with `copies`, how often each row is drawn, and its domain as _domain.
 
     Every leaf has its own seeded order of rows in each epoch. It gives whole epochs, then the
@@ -113,7 +143,7 @@ def mix(docs: DataFrame, tokenizer: str, domain: Column, weights: Mapping[str, M
     keys = ["_id", "_text_hash", *LEVELS]
     measured = stored(count_tokens(keyed.select(*keys, "_body"), tokenizer, "_body"), "mixing")
     leaves = measured.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("n_tokens"))
-    cuts = stored(_cuts(measured, leaf_budgets(leaves, weights, share, max_epochs), seed), "mixing")
+    cuts = stored(_cuts(measured, leaf_budgets(leaves, weights, share, max_epochs, extend), seed), "mixing")
     drawn = F.col("slot") < F.col("last_slot")
     drawn = drawn | ((F.col("slot") == F.col("last_slot")) & (F.col("place") <= F.coalesce("last_place", F.lit(-(2**63)))))
     placed = _ordered(keyed.join(sized_broadcast(cuts), LEVELS, "left"), seed)

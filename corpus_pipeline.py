@@ -25,8 +25,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw four fifths of the remaining tokens, by the target weights of domains and languages, none twice."""
-    return mixing.draw(docs, tokenizer_path("piece_bpe_32k.model"), mixing.domain_of_source(), mixing.WEIGHTS, share=0.8, max_epochs=1)
+    """Draw all remaining tokens that the target weights of domains and languages allow, at least four fifths, none twice."""
+    return mixing.draw(docs, tokenizer_path("piece_bpe_32k.model"), mixing.domain_of_source(), mixing.WEIGHTS, share=0.8, max_epochs=1, extend=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as messages
 from tokenizers import Tokenizer
 
-from aurum.llm.mixing import LEVELS, draw, leaf_budgets
+from aurum.llm.mixing import LEVELS, OTHERS, WEIGHTS, draw, leaf_budgets
 from aurum.llm.packed_ids import pack, unpack
 from aurum.llm.piece_encoding import PieceCodec, decode_pieces, encode_pieces
 from aurum.llm.token_counts import count_tokens, unigram_scores
@@ -109,6 +109,24 @@ def test_budgets_pass_shortages_to_siblings_first(spark):
     assert got == {("a", "x", "1"): 10, ("a", "x", "2"): 165, ("a", "y", "1"): 175, ("b", "x", "1"): 50}
 
 
+def budgets_of_languages(spark, tokens, weights, share, **options):
+    leaves = spark.createDataFrame([("curated", lang, "1", n) for lang, n in tokens.items()], "domain string, lang string, source string, n_tokens long")
+    return {r.lang: round(r.budget) for r in leaf_budgets(leaves, weights, share, 1, **options).collect()}
+
+
+def test_unlisted_languages_share_a_weight(spark):
+    tokens = {"en": 1000, "it": 300, "nl": 100}
+    assert budgets_of_languages(spark, tokens, {"lang": {"en": 0.8, OTHERS: 0.2}}, 0.5) == {"en": 560, "it": 105, "nl": 35}
+    assert min(budgets_of_languages(spark, tokens, WEIGHTS, 0.5).values()) > 0
+
+
+def test_all_is_drawn_where_tokens_meet_the_weights(spark):
+    weights = {"lang": {"en": 0.75, "de": 0.25}}
+    assert budgets_of_languages(spark, {"en": 750, "de": 250}, weights, 0.8, extend=True) == {"en": 750, "de": 250}
+    assert budgets_of_languages(spark, {"en": 750, "de": 225}, weights, 0.8, extend=True) == {"en": 675, "de": 225}
+    assert budgets_of_languages(spark, {"en": 900, "de": 100}, weights, 0.8, extend=True) == {"en": 700, "de": 100}
+
+
 def test_draws_follow_the_weights(spark, tokenizers):
     docs = spark.range(3000).selectExpr("id doc_id", "repeat('the ', 1 + cast(id % 7 as int)) text", "'en' lang", "if(id % 3 = 0, 'b', 'a') source")
     options = dict(tokenizer=os.path.join(tokenizers, "piece_bpe_32k.model"), domain=F.col("source"), weights={"domain": {"a": 0.3, "b": 0.7}}, share=0.6, max_epochs=2)
