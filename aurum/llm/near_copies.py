@@ -30,9 +30,9 @@ REGISTERS = 128
 BAND = 4
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
-# Pairs are compared in full when their estimate is at most this much below the threshold: over
-# four standard deviations of an estimate from 128 registers.
-MARGIN = 0.15
+# Pairs are compared in full when their estimate is at most this much below the threshold: so
+# much that the estimate misses fewer pairs at the threshold than the bands do.
+MARGIN = 0.25
 TILE_ROWS = 1024
 TILE_SHINGLES = 1_000_000
 
@@ -209,7 +209,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     Documents are linked when their sets of five-word shingles have a Jaccard similarity of
     percent / 100 or more; component_id is the smallest id that links reach. A similar pair is
-    missed only if none of its 32 bands agrees, less than once in 10^10 at 85 percent. Texts
+    missed only if none of its 32 bands agrees or its estimate is far too low: together less than
+    once in 10^10 at 85 percent and once in 10^7 at 80 percent, for a pair at the threshold. Texts
     without words (null ones too) are linked with nothing. Rows that repeat an id count as one
     document with several texts; rows without an id are compared with none and stay.
     """

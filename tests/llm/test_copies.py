@@ -1,10 +1,11 @@
 import hashlib
+import math
 import random
 from collections import defaultdict
 
 from aurum.llm.components import components
 from aurum.llm.exact_copies import drop_exact_copies, mark_exact_copies
-from aurum.llm.near_copies import drop_near_copies, near_copy_groups
+from aurum.llm.near_copies import BAND, MARGIN, REGISTERS, drop_near_copies, near_copy_groups
 from samples import BASE
 
 
@@ -45,6 +46,13 @@ def brute_force(texts, percent):
     return {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
 
 
+def test_estimates_miss_fewer_pairs_than_bands():
+    for similarity in (0.8, 0.85):
+        least = math.ceil(REGISTERS * (similarity - MARGIN))
+        too_low = sum(math.comb(REGISTERS, k) * similarity**k * (1 - similarity) ** (REGISTERS - k) for k in range(least))
+        assert too_low < (1 - similarity**BAND) ** (REGISTERS // BAND)
+
+
 def test_near_copies_match_brute_force(spark, docs):
     rng = random.Random(5)
     texts = {r.doc_id: r.text for r in docs.collect()}
