@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.llm.components import components
@@ -108,17 +108,16 @@ def forest(linked: np.ndarray) -> np.ndarray:
 def _tiled(rows: DataFrame, group: list[str], weight: Column, capacity: int) -> DataFrame:
     """Rows of groups with two members or more, and the tiles where each meets the others.
 
-    A group is cut into parts of about `capacity`; every two parts meet in one tile.
+    A group is cut by a hash of the ids into parts of about `capacity`; every two parts meet in one
+    tile. Only sums of a group are needed for this, so its rows can be spread over many tasks.
     """
-    whole = Window.partitionBy(*group)
-    before = F.sum(weight).over(whole.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)) - weight
-    parts = (F.sum(weight).over(whole) / capacity).cast("int")
-    return (rows.withColumns({"part": (before / capacity).cast("int"), "parts": parts,
-                              "members": F.count(F.lit(1)).over(whole)})
-            .where("members > 1")
+    groups = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("members"), (F.sum(weight) / capacity).cast("int").alias("parts"))
+              .where("members > 1").drop("members"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts") + 1).cast("int")
+    return (rows.join(groups, group).withColumn("part", part)
             .withColumn("tiles", F.transform(F.sequence(F.lit(0), "parts"), lambda other: F.xxhash64(
                 *group, F.least("part", other), F.greatest("part", other))))
-            .drop("part", "parts", "members"))
+            .drop("part", "parts"))
 
 
 def _forests(rows: DataFrame, linked: Callable[[pa.Table], np.ndarray]) -> DataFrame:

@@ -1,11 +1,13 @@
 import hashlib
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
 
 from aurum.llm.components import components
 from aurum.llm.exact_copies import drop_exact_copies, mark_exact_copies
-from aurum.llm.near_copies import BAND, MARGIN, REGISTERS, drop_near_copies, near_copy_groups
+from aurum.llm.near_copies import BAND, MARGIN, REGISTERS, _tiled, drop_near_copies, near_copy_groups
 from samples import BASE
 
 
@@ -53,6 +55,16 @@ def test_estimates_miss_fewer_pairs_than_bands():
         assert too_low < (1 - similarity**BAND) ** (REGISTERS // BAND)
 
 
+def test_tiles_need_no_task_with_a_whole_group(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 990, 0, id) key")
+    tiled = _tiled(rows, ["key"], F.lit(1), 100)
+    assert "Window" not in tiled._jdf.queryExecution().optimizedPlan().toString()
+    tiles = {r.id: set(r.tiles) for r in tiled.collect()}
+    assert set(tiles) == set(range(990)) and all(tiles[0] & other for other in tiles.values())
+    sizes = Counter(tile for own in tiles.values() for tile in own)
+    assert max(sizes.values()) < 300
+
+
 def test_near_copies_match_brute_force(spark, docs):
     rng = random.Random(5)
     texts = {r.doc_id: r.text for r in docs.collect()}
