@@ -36,6 +36,10 @@ _MICRO_PER_CENT = 10_000
 _MICRO_LIMIT = 1e5
 # Below 2**52 micro-units, rint(sum / (n * 10000)) rounds the exact quotient half to even.
 _EXACT_SUM_LIMIT = float(2 ** 52)
+# From here on values are too large for the exact sums.
+_HUGE = 1e16
+# The sums behind an exact mean: micro-units, finer or larger values, values from 10**16 on, and their number.
+MEAN_PARTS = ("micro", "finer", "huge", "n")
 
 
 def _col(c: Column | str) -> Column:
@@ -76,19 +80,34 @@ def finer_units(c: Column | str) -> Column:
     return F.when(micro_units(c).isNull(), c.try_cast("decimal(28,12)"))
 
 
-def mean_cents_from(total_micro: Column, total_finer: Column, n: Column) -> Column:
-    """Mean of n values rounded to cents half to even, from their two exact sums.
+def mean_parts(c: Column | str, weight: Column | None = None) -> dict[str, Column]:
+    """What a row adds to each of the sums (``MEAN_PARTS``) from which the exact mean of ``c`` follows.
+
+    ``weight`` counts a value that many times; it is a whole number below 100,000.
+    """
+    c = _col(c)
+    parts = {"micro": micro_units(c), "finer": finer_units(c), "huge": F.when(F.abs(c) >= F.lit(_HUGE), c),
+             "n": F.when(c.isNotNull(), F.lit(1).cast("long"))}
+    if weight is None:
+        return parts
+    return {name: value * (weight.cast("decimal(5,0)") if name == "finer" else weight) for name, value in parts.items()}
+
+
+def mean_cents_from(micro: Column, finer: Column, huge: Column, n: Column) -> Column:
+    """Mean of n values rounded to cents half to even, from the sums of their parts.
 
     With |sum| below 2**52 the double quotient sum / (n * 10000) is within
     half an ulp of the exact rational mean, which is too little to move it
-    onto or across a half-cent. Larger sums and finer values are divided as decimals.
+    onto or across a half-cent. Larger sums and finer values are divided as
+    decimals. Values from 10**16 on have no cents, so a group that holds one is
+    averaged in floating point.
     """
-    simple = total_finer.isNull() & (F.abs(total_micro) < F.lit(_EXACT_SUM_LIMIT))
-    micro = F.coalesce(total_micro, F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
-    total = (micro + F.coalesce(total_finer, F.lit(0).cast("decimal(38,12)"))).cast("decimal(38,12)")
+    simple = finer.isNull() & huge.isNull() & (F.abs(micro) < F.lit(_EXACT_SUM_LIMIT))
+    whole = F.coalesce(micro, F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
+    total = (whole + F.coalesce(finer, F.lit(0).cast("decimal(38,12)"))).cast("decimal(38,12)")
     return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(simple, F.rint(total_micro / (n * F.lit(float(_MICRO_PER_CENT)))) / F.lit(100.0))
+        F.when(simple, F.rint(micro / (n * F.lit(float(_MICRO_PER_CENT)))) / F.lit(100.0))
+        .when(huge.isNotNull(), (huge + total.cast("double")) / n)
         .otherwise(F.bround(total / n.cast("decimal(10,0)"), 2).cast("double"))
     )
 
@@ -98,10 +117,9 @@ def exact_mean_cents(c: Column | str) -> Column:
 
     NULL when there are no values. Exact for values up to 10**16 with up to twelve decimals.
     """
-    return mean_cents_from(F.sum(micro_units(c)), F.sum(finer_units(c)), F.count(_col(c)))
+    return mean_cents_from(*[F.sum(part) for part in mean_parts(c).values()])
 
 
 def exact_mean_cents_over(c: Column | str, window) -> Column:
     """The same exact mean as a window aggregate over ``window``."""
-    return mean_cents_from(F.sum(micro_units(c)).over(window), F.sum(finer_units(c)).over(window),
-                           F.count(_col(c)).over(window))
+    return mean_cents_from(*[F.sum(part).over(window) for part in mean_parts(c).values()])

@@ -4,32 +4,35 @@ Each function takes a SparkSession and the folder holding the input tables
 (``quotes.parquet``, ``price_history.parquet``, ...) and returns the job's
 result as a DataFrame. Jobs that publish tables write them under a fresh
 folder in the session's shared folder (``spark.checkpoint.dir``) and return
-the written result.
+the written result; those that take a ``place`` write there instead.
 
 The parameters below are the defaults of the daily job: history starts on
-2000-01-01 and the run date is 2026-01-31.
+2000-01-01 and the run date is 2026-01-31. ``refresh`` is the job to run every
+day: its run date is today.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions.parsing import is_usable_number
-from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL, gram_price
-from aurum.operators import approx, calendar, fx, history, measures, quality, quotes as q
+from aurum.functions.pricing import PRICES_DDL, gram_price
+from aurum.operators import approx, calendar, fx, history, measures, quality, quotes as q, spikes
 from aurum.operators.forecast import price_forecast as forecast_prices
 from aurum.operators.rollups import monthly_average as monthly, published_row_counts as row_counts
 from aurum.operators.rollups import yearly_average as yearly
-from aurum.plans import backfill, rebuild, refresh, replay
+from aurum.plans import backfill, backtest, publication, rebuild, refresh as refreshing, replay
 from aurum.sources.storage import new_run_dir, write_new_version
 from aurum.sources.tables import read_stored_history, read_table, table_path
 
 START = dt.date(2000, 1, 1)
 AS_OF = dt.date(2026, 1, 31)
+# Run dates of the example of two refreshes, and of the earlier of two compared publications.
+EARLIER_AS_OF = dt.date(2025, 12, 31)
+BACKTEST_CUTS = (dt.date(2018, 3, 31), dt.date(2022, 12, 31), dt.date(2024, 6, 30), dt.date(2025, 12, 31))
 JUMP_THRESHOLD = 0.10
 MAX_AGE_DAYS = 30
 # Symbols and range of the example window scan: the four benchmark futures in 2020.
@@ -37,8 +40,6 @@ SCAN_SYMBOLS = ("AUF1", "AGF1", "PTF1", "PDF1")
 SCAN_START = dt.date(2020, 1, 1)
 SCAN_END = dt.date(2021, 1, 1)
 
-_PRICES = list(PRICE_COLUMNS)
-log = logging.getLogger(__name__)
 
 
 def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,14 +128,33 @@ def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- backfill and rollups -----------------------------------------------------------------
 
-def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def full_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, start: dt.date = START,
+                  place: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Build and publish daily, monthly and yearly tables from every quote."""
-    published = backfill.publish_tables(spark, _daily(spark, tables_dir),
-                                        new_run_dir(spark, "full_backfill"))
-    log.info("published %d daily rows to %s", published.daily_rows, published.daily_path)
+    daily = backfill.build_daily(_quotes(spark, tables_dir), start, as_of)
+    published = publication.publish(spark, daily, place or new_run_dir(spark, "full_backfill"), fmt, (tables_dir,))
+    return backfill.read_published(spark, published.daily_path)
+
+
+def publish_validated_prices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, start: dt.date = START,
+                             place: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Backfill without non-positive closes and spikes; closes left out are published as ``rejected``."""
+    run = new_run_dir(spark, "publish_validated_prices")
+    backfill.write_parquet(spikes.checked_closes(q.in_day_range(_quotes(spark, tables_dir), start, as_of)), f"{run}/closes")
+    closes = spark.read.schema("symbol STRING, date DATE, close DOUBLE, reason STRING").parquet(f"{run}/closes")
+    daily = backfill.price_rows(calendar.fill_forward(closes.where("reason IS NULL"), as_of))
+    published = publication.publish(spark, daily, place or f"{run}/tables", fmt, (tables_dir,), {"rejected": closes.where("reason IS NOT NULL")})
     return backfill.read_published(spark, published.daily_path)
 
 
+def published_tables_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between the tables published at the end of 2025, from the quotes known then, and today's."""
+    quotes, new_year = _quotes(spark, tables_dir), dt.datetime.combine(EARLIER_AS_OF, dt.time()) + dt.timedelta(days=1)
+    old, new = (backfill.read_all_tables(spark, publication.publish(spark, backfill.build_daily(seen, START, as_of), new_run_dir(spark, "published_tables_diff")))
+                for seen, as_of in ((q.known_before(quotes, new_year), EARLIER_AS_OF), (quotes, AS_OF)))
+    return publication.published_diff(old, new)
+
+
 def karat_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Karat prices of each quoted daily close, without filling days."""
     closes = q.daily_last_close(q.in_day_range(_quotes(spark, tables_dir), START, AS_OF))
@@ -226,12 +246,12 @@ def history_yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: where the next refresh starts and whether it has work."""
     raw = _history(spark, tables_dir)
-    return refresh.refresh_plan(_quotes(spark, tables_dir), raw.select("symbol"),
+    return refreshing.refresh_plan(_quotes(spark, tables_dir), raw.select("symbol"),
                                 history.load_history(raw, AS_OF), AS_OF, START)
 
 
 def _incremental(spark: SparkSession, tables_dir: str, carry_in: bool, job: str) -> DataFrame:
-    return refresh.run_incremental_refresh(
+    return refreshing.run_incremental_refresh(
         spark, _stored(spark, tables_dir), _quotes(spark, tables_dir), AS_OF,
         new_run_dir(spark, job), START, carry_in, reads=(tables_dir,))
 
@@ -246,19 +266,43 @@ def incremental_refresh_carry_in(spark: SparkSession, tables_dir: str) -> DataFr
     return _incremental(spark, tables_dir, True, "incremental_refresh_carry_in")
 
 
-def _replay(spark: SparkSession, tables_dir: str, carry_in: bool, job: str) -> DataFrame:
+def refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, start: dt.date = START,
+            place: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The daily job: extend the tables last published at ``place`` through today or ``as_of``.
+
+    The first run continues from the stored history. Returns the rows of all
+    three tables as published last, with their ``table_name``.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
+    place = place or new_run_dir(spark, "refresh")
+    publication.refresh(spark, _quotes(spark, tables_dir), as_of, place, history.load_history(_history(spark, tables_dir), as_of),
+                        start, fmt=fmt, reads=(tables_dir,))
+    return publication.read_last_published(spark, place)
+
+
+def refresh_from_published(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, start: dt.date = START,
+                           place: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Two runs of the daily job, the second from the tables that the first, a month earlier, published."""
+    place = place or new_run_dir(spark, "refresh_from_published")
+    loaded = history.load_history(_history(spark, tables_dir), EARLIER_AS_OF)
+    for day in (EARLIER_AS_OF, as_of):
+        publication.refresh(spark, _quotes(spark, tables_dir), day, place, loaded, start, fmt=fmt, reads=(tables_dir,))
+    return publication.read_last_published(spark, place)
+
+
+def _replay(spark: SparkSession, tables_dir: str, carry_in: bool, place: str) -> DataFrame:
     return replay.replay(spark, _quotes(spark, tables_dir), read_table(spark, tables_dir, "load_batches"),
-                         new_run_dir(spark, job), START, carry_in)
+                         place, START, carry_in)
 
 
-def scheduled_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily table after one refresh per delivered batch."""
-    return _replay(spark, tables_dir, False, "scheduled_refresh_replay")
+def scheduled_refresh_replay(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """The daily table after one refresh per delivered batch; a stopped replay goes on at its ``place``."""
+    return _replay(spark, tables_dir, False, place or new_run_dir(spark, "scheduled_refresh_replay"))
 
 
-def scheduled_refresh_replay_carry_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily table after one carry-in refresh per delivered batch."""
-    return _replay(spark, tables_dir, True, "scheduled_refresh_replay_carry_in")
+def scheduled_refresh_replay_carry_in(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """The daily table after one carry-in refresh per delivered batch; a stopped replay goes on at its ``place``."""
+    return _replay(spark, tables_dir, True, place or new_run_dir(spark, "scheduled_refresh_replay_carry_in"))
 
 
 def ignored_quote_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,6 +367,11 @@ def missing_history_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_days(_stored(spark, tables_dir))
 
 
+def history_gap_fill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored holes that quotes could fill, with the quoted day each would carry."""
+    return quality.gap_fill_plan(missing_history_days(spark, tables_dir), _quotes(spark, tables_dir), START)
+
+
 def duplicate_quote_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: repeated rows and quotes another batch also delivered."""
     return quality.duplicate_quote_report(_quotes(spark, tables_dir))
@@ -455,7 +504,10 @@ def approx_heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFra
 
 def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-day karat price forecasts from the refreshed daily history (stored rows plus quotes)."""
-    stored = _stored(spark, tables_dir)
-    added = refresh.incremental_new_rows(stored, _quotes(spark, tables_dir), AS_OF, START, carry_in=True)
-    daily = stored.select("symbol", "date", *_PRICES).unionByName(added)
-    return forecast_prices(daily, AS_OF)
+    closes = refreshing.closes_up_to(_quotes(spark, tables_dir), AS_OF)
+    return forecast_prices(backtest.refreshed_history(closes, _stored(spark, tables_dir), AS_OF, START), AS_OF)
+
+
+def price_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far 30-day forecasts missed at past dates, beside repeating the last price."""
+    return backtest.price_forecast_backtest(spark, _quotes(spark, tables_dir), _history(spark, tables_dir), BACKTEST_CUTS, START)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurum.functions.pricing import KARATS, round_cents
@@ -29,12 +29,12 @@ def fit_trend(daily: DataFrame, as_of: dt.date, col: str = "sar_24k") -> DataFra
     """Per symbol: last credible price (``level``) and daily drift of ln(price) up to ``as_of``."""
     prices = daily.where((F.col("date") <= F.lit(as_of)) & (F.col(col) > 0)).select(
         "symbol", "date", F.col(col).alias("price"))
-    last = prices.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    aged = prices.join(last, "symbol").withColumn("age", F.datediff("last_date", "date").cast("double"))
-    usual = aged.where(F.col("age") < RECENT_DAYS).groupBy("symbol").agg(
-        F.median("price").alias("usual"), (F.min("price") < F.max("price")).alias("moves"))
+    # A symbol's prices are bounded by the calendar, so all it needs is gathered in one shuffle.
+    series = Window.partitionBy("symbol")
+    aged = prices.withColumn("age", F.datediff(F.max("date").over(series), "date").cast("double"))
+    recent = F.when(F.col("age") < RECENT_DAYS, F.col("price"))
     ratio = F.col("price") / F.col("usual")
-    known = aged.join(usual, "symbol").withColumns({
+    known = aged.withColumns({"usual": F.median(recent).over(series), "moves": F.min(recent).over(series) < F.max(recent).over(series)}).withColumns({
         "w": F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_DAYS),
         "t": -F.col("age"),
         # Older prices may differ more: by a factor that doubles every ten years.

@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a dimension side is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
+# Size in bytes, written as text, up to which a dimension side is sent to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# More rows than this are not even measured.
+_MEASURED_ROWS = 1_000_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_in(df: DataFrame, max_bytes: int) -> bool:
+    """True when all rows of ``df`` together, written as text, take at most ``max_bytes``.
+
+    Reads at most a million rows; a table with more does not fit.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, total = df.limit(_MEASURED_ROWS + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= _MEASURED_ROWS and (total or 0) <= max_bytes
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is checked to be small.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it is measured to be small.
 
     Beyond the limit the join stays a shuffle join, where adaptive execution
     splits skewed partitions.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if fits_in(df, max_bytes) else df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import by_symbol
+from aurum.operators.quotes import ts_literal
 
 _PRICES = list(PRICE_COLUMNS)
 
@@ -63,6 +64,23 @@ def missing_days(daily: DataFrame) -> DataFrame:
     return holes.select("symbol", "date", (F.weekday("date") + 1).alias("weekday"))
 
 
+def gap_fill_plan(holes: DataFrame, quotes: DataFrame, start: dt.date) -> DataFrame:
+    """``symbol, date, source_date``: the holes that quotes from ``start`` on can fill, and from which day.
+
+    ``source_date`` is the latest quoted day on or before the hole. Holes and
+    quoted days are merged in date order and every hole takes the last quoted
+    day before it, so no pairs of days are formed and each symbol has at most
+    two rows for a calendar day.
+    """
+    quoted = quotes.where(is_usable_number("close") & (F.col("ts") >= ts_literal(start))).select(
+        "symbol", F.to_date("ts").alias("date")).distinct()
+    merged = quoted.withColumn("quoted", F.col("date")).unionByName(holes.select("symbol", "date"), allowMissingColumns=True)
+    so_far = Window.partitionBy("symbol").orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
+    source = F.max("quoted").over(so_far)
+    return (merged.select("symbol", "date", "quoted", source.alias("source_date"))
+            .where("quoted IS NULL AND source_date IS NOT NULL").select("symbol", "date", "source_date"))
+
+
 def duplicate_quote_report(quotes: DataFrame) -> DataFrame:
     """Per batch: rows, distinct seq, repeated rows, and seq also delivered by another batch."""
     per_pair = quotes.groupBy("batch_id", "seq").agg(F.count(F.lit(1)).alias("copies"))

@@ -39,6 +39,11 @@ def in_day_range(quotes: DataFrame, start: dt.date, end: dt.date, ts: str = "ts"
     return quotes.where((F.col(ts) >= ts_literal(start)) & (F.col(ts) < ts_literal(end_exclusive)))
 
 
+def known_before(quotes: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The quotes as a run before ``moment`` saw them: those received earlier."""
+    return quotes.where(F.col("received_at") < F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
 def scan_quotes(quotes: DataFrame, symbols: Sequence[str], start: dt.date,
                 end_exclusive: dt.date) -> DataFrame:
     """Raw quotes of the given symbols over the half-open range [start, end_exclusive).

@@ -15,14 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurum.functions.pricing import PRICE_COLUMNS, finer_units, mean_cents_from, micro_units
+from aurum.functions.pricing import MEAN_PARTS, PRICE_COLUMNS, mean_cents_from, mean_parts
 
 _UNITS = {"month": "1 MONTH", "year": "1 YEAR"}
-# Per price column: exact micro-unit sum, its count, all values, and their plain sum.
-_PARTS = ("s", "n", "all", "sum")
 
 
 def period_label(period_start, period: str):
@@ -37,20 +35,19 @@ def partial_column(c: str, part: str) -> str:
     return f"_{part}_{c}"
 
 
+def partial_sums(cols: Sequence[str] = PRICE_COLUMNS, weight: Column | None = None) -> list[Column]:
+    """Aggregates: the partial sums of every column, each value counted ``weight`` times."""
+    return [F.sum(value).alias(partial_column(c, part)) for c in cols for part, value in mean_parts(c, weight).items()]
+
+
 def period_partials(daily: DataFrame, period: str, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """Per symbol and period start ``p``: the partial sums each exact mean needs."""
-    aggs = []
-    for c in cols:
-        aggs += [F.sum(micro_units(c)).alias(partial_column(c, "micro")),
-                 F.sum(finer_units(c)).alias(partial_column(c, "finer")), F.count(c).alias(partial_column(c, "n"))]
-    return daily.groupBy("symbol", F.trunc("date", period).alias("p")).agg(*aggs)
+    return daily.groupBy("symbol", F.trunc("date", period).alias("p")).agg(*partial_sums(cols))
 
 
 def coarser_partials(partials: DataFrame, period: str, cols: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """Re-aggregate partials to a coarser ``period`` (months to years); exact for the sums."""
-    aggs = []
-    for c in cols:
-        aggs += [F.sum(partial_column(c, part)).alias(partial_column(c, part)) for part in ("micro", "finer", "n")]
+    aggs = [F.sum(partial_column(c, part)).alias(partial_column(c, part)) for c in cols for part in MEAN_PARTS]
     return partials.groupBy("symbol", F.trunc("p", period).alias("p")).agg(*aggs)
 
 
@@ -60,7 +57,7 @@ def averages_from_partials(partials: DataFrame, period: str,
     cols = list(cols)
     unit = _UNITS[period]
     means = partials.select("symbol", "p", *[
-        mean_cents_from(*[F.col(partial_column(c, part)) for part in ("micro", "finer", "n")]).alias(c)
+        mean_cents_from(*[F.col(partial_column(c, part)) for part in MEAN_PARTS]).alias(c)
         for c in cols])
     nxt = F.lead("p").over(Window.partitionBy("symbol").orderBy("p"))
     spans = means.select("symbol", "p", *cols,

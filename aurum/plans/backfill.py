@@ -14,15 +14,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions.pricing import (GRAMS_PER_TROY_OUNCE, KARATS, PRICE_COLUMNS, SAR_PER_USD,
-                                     PRICES_DDL, finer_units, gram_price, karat_columns, micro_units)
+                                     PRICES_DDL, gram_price, karat_columns)
 from aurum.operators.calendar import by_symbol, fill_forward, interpolate_closes, quoted_closes
-from aurum.operators.rollups import (averages_from_partials, coarser_partials, partial_column,
-                                     period_partials)
+from aurum.operators.rollups import averages_from_partials, coarser_partials, partial_sums, period_partials
 from aurum.sources.storage import write_counted, write_parquet
 
 # First day requested when a symbol has no stored history.
@@ -76,12 +76,7 @@ def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, Dat
                              F.expr("INTERVAL 1 MONTH"))).alias("p"))
     days = (F.datediff(F.least(F.col("_until"), F.last_day("p")), F.greatest(F.col("date"), F.col("p")))
             + F.lit(1)).cast("long")
-    aggs = []
-    for c in PRICE_COLUMNS:
-        aggs += [F.sum(micro_units(c) * days).alias(partial_column(c, "micro")),
-                 F.sum(finer_units(c) * days.cast("decimal(5,0)")).alias(partial_column(c, "finer")),
-                 F.sum(F.when(F.col(c).isNotNull(), days)).alias(partial_column(c, "n"))]
-    partials = months.groupBy("symbol", "p").agg(*aggs)
+    partials = months.groupBy("symbol", "p").agg(*partial_sums(weight=days))
     return (averages_from_partials(partials, "month"),
             averages_from_partials(coarser_partials(partials, "year"), "year"))
 
@@ -93,7 +88,16 @@ class Published:
     daily_path: str
     monthly_path: str
     yearly_path: str
-    daily_rows: int
+    daily_rows: int | None = None
+
+    @classmethod
+    def under(cls, folder: str, daily_rows: int | None = None) -> Published:
+        return cls(*[f"{folder.rstrip('/')}/{name}" for name in ("daily", "monthly", "yearly")], daily_rows)
+
+    @property
+    def paths(self) -> dict[str, str]:
+        """The folder of each table by its name; with CSV, a table's is the same with ``_csv`` at its end."""
+        return {"daily": self.daily_path, "monthly": self.monthly_path, "yearly": self.yearly_path}
 
 
 def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
@@ -111,8 +115,9 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
     for path in forbidden:
         if path and (out_dir == path.rstrip("/") or out_dir.startswith(path.rstrip("/") + "/")):
             raise ValueError(f"refusing to publish over {path}, which this job reads")
-    daily_path, monthly_path, yearly_path = (f"{out_dir}/daily", f"{out_dir}/monthly",
-                                             f"{out_dir}/yearly")
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt}")
+    daily_path, monthly_path, yearly_path = Published.under(out_dir).paths.values()
     n = write_counted(daily.select("symbol", "date", *PRICE_COLUMNS), daily_path, "daily_rows")
     written = read_published(spark, daily_path)
     months = period_partials(written, "month").persist()
@@ -122,11 +127,15 @@ def publish_tables(spark: SparkSession, daily: DataFrame, out_dir: str,
     if fmt == "csv":
         for path in (daily_path, monthly_path, yearly_path):
             read_published(spark, path).write.mode("overwrite").option("header", "true").csv(f"{path}_csv")
-    elif fmt != "parquet":
-        raise ValueError(f"unsupported format {fmt}")
-    return Published(daily_path, monthly_path, yearly_path, n)
+    return Published.under(out_dir, n)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """A published daily, monthly or yearly table, read with its fixed schema."""
     return spark.read.schema(PRICES_DDL).parquet(path)
+
+
+def read_all_tables(spark: SparkSession, published: Published) -> DataFrame:
+    """The rows of all three published tables, with the ``table_name`` of each in front."""
+    tables = [read_published(spark, path).select(F.lit(name).alias("table_name"), "*") for name, path in published.paths.items()]
+    return reduce(DataFrame.unionByName, tables)

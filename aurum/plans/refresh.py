@@ -83,11 +83,10 @@ def new_rows(closes: DataFrame, marks: DataFrame, as_of: dt.date, fallback: dt.d
     if carry_in:
         seeds = marks.where(F.col("mark") < F.lit(as_of)).select(
             "symbol", F.col("mark").alias("date"), *[F.col(f"last.{c}").alias(c) for c in _PRICES])
-        priced = priced.unionByName(seeds)
-        filled = fill_forward(priced, as_of, carry=_PRICES).join(
-            marks.select("symbol", "mark"), "symbol", "left")
-        return filled.where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).select(
-            "symbol", "date", *_PRICES)
+        both = priced.withColumn("stored", F.lit(False)).unionByName(seeds.withColumn("stored", F.lit(True)))
+        filled = fill_forward(both, as_of, carry=[*_PRICES, "stored"])
+        # All days after a seed are new, only its own is not.
+        return filled.where(~F.col("stored") | (F.col("date") > F.col("source_date"))).select("symbol", "date", *_PRICES)
     return fill_forward(priced, as_of, carry=_PRICES).select("symbol", "date", *_PRICES)
 
 

@@ -81,15 +81,29 @@ def write_counted(df: DataFrame, path: str, name: str = "rows",
     return int(obs.get["n"])
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+def committed_versions(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[int]:
+    """Numbers of the versions in which ``marker`` exists, lowest first."""
     versions = []
     for name in list_children(spark, table_dir):
         if name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit():
-            if is_committed(spark, f"{table_dir}/{name}"):
+            if path_exists(spark, f"{table_dir.rstrip('/')}/{name}/{marker}"):
                 versions.append(int(name[len(_VERSION_PREFIX):]))
     return sorted(versions)
 
 
+def next_version_path(spark: SparkSession, table_dir: str) -> str:
+    """Path of a new version, after all that exist: one left half-written by a stopped run stays as it is."""
+    numbers = [int(name[len(_VERSION_PREFIX):]) for name in list_children(spark, table_dir)
+               if name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit()]
+    return version_path(table_dir, max(numbers, default=0) + 1)
+
+
 def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{_VERSION_PREFIX}{version:06d}"
 
@@ -105,10 +119,9 @@ def write_new_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str
 
     The new version becomes current only when its ``_SUCCESS`` marker appears,
     which makes the replacement atomic for readers. A version left half-written
-    by a stopped run has no marker and is written over by the next attempt.
+    by a stopped run has no marker and never becomes current.
     """
-    versions = committed_versions(spark, table_dir)
-    target = version_path(table_dir, (versions[-1] + 1) if versions else 1)
+    target = next_version_path(spark, table_dir)
     write_parquet(df, target)
     return target
 

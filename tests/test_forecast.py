@@ -52,3 +52,33 @@ def test_no_worse_than_repeating_the_last_price(spark, data_dir, cut):
     both = price_forecast(daily, cut).join(later, ["symbol", "date"]).join(last, "symbol")
     ours, repeated = both.agg(*[F.median(F.abs(F.col(c) / F.col("real") - 1)) for c in ("sar_24k", "last")]).first()
     assert ours <= repeated + 0.0002  # a cent or two of rounding
+
+
+def test_backtest_sees_nothing_later_than_its_cut(spark):
+    from aurum.plans.backtest import price_forecast_backtest
+    from aurum.sources.schemas import PRICE_HISTORY
+    from helpers import quotes_df
+
+    def made_up(later):
+        quotes = [("A", f"2024-01-{d:02}T00:00:00", d, 2000.0 + d) for d in range(1, 21)]
+        quotes += [("A", "2024-01-25T00:00:00", 30, later), ("zero", "2024-01-02T00:00:00", 40, 0.0), ("zero", "2024-01-22T00:00:00", 41, 50.0),
+                   ("new", "2024-01-22T00:00:00", 42, 50.0), ("gone", "2024-01-02T00:00:00", 43, 50.0), ("A", "2024-03-25T00:00:00", 44, 1.0)]
+        stored = spark.createDataFrame([(1, "A", "2024-01-23", "1", "1", "1", "1", None)], PRICE_HISTORY)
+        found = price_forecast_backtest(spark, quotes_df(spark, quotes), stored, [D(2024, 1, 20), D(2024, 1, 21)], D(2000, 1, 1))
+        return {(r.cut.day, r.symbol): r for r in found.collect()}
+
+    one, other = made_up(2000.0), made_up(4000.0)
+    assert set(one) == {(20, "A"), (20, "zero"), (21, "A"), (21, "zero")}
+    assert one[20, "A"].n_days == 1 and one[20, "zero"].forecast_error == one[20, "zero"].last_price_error == 1.0
+    assert abs(one[20, "A"].last_price_error - 20 / 2000) < 1e-3
+    # The forecasts are the same; only the price that they are held against differs.
+    forecasts = [(1 + sign * r[20, "A"].forecast_error) * price for r, price, sign in ((one, 2000.0, 1), (other, 4000.0, -1))]
+    assert abs(forecasts[0] - forecasts[1]) < 0.5
+
+
+def test_backtest_is_about_as_good_as_the_last_price(spark, data_dir):
+    from aurum import jobs
+
+    found = jobs.price_forecast_backtest(spark, os.path.join(data_dir, "sf0.01"))
+    n, nulls, ours, repeated = found.agg(F.count("cut"), F.count_if(F.col("forecast_error").isNull()), F.median("forecast_error"), F.median("last_price_error")).first()
+    assert n > 50 and nulls == 0 and ours <= 1.05 * repeated

@@ -1,7 +1,7 @@
 import contextlib
 import io
 
-from aurum.operators.joins import has_at_most, sized_broadcast
+from aurum.operators.joins import fits_in, sized_broadcast
 
 
 def plan_text(df):
@@ -14,7 +14,7 @@ def plan_text(df):
 def test_broadcast_only_below_the_checked_size(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     big = spark.range(1000).withColumnRenamed("id", "k")
-    assert has_at_most(small, 10) and not has_at_most(small, 9)
+    assert fits_in(small, 100) and not fits_in(small, 60)  # rows such as {"k":1}
     left = spark.range(5).withColumnRenamed("id", "k")
-    assert "strategy=broadcast" in plan_text(left.join(sized_broadcast(small, 10), "k"))
-    assert "strategy=broadcast" not in plan_text(left.join(sized_broadcast(big, 10), "k"))
+    assert "strategy=broadcast" in plan_text(left.join(sized_broadcast(small, 100), "k"))
+    assert "strategy=broadcast" not in plan_text(left.join(sized_broadcast(big, 100), "k"))

@@ -28,9 +28,9 @@ def test_a_fifth_ticker_is_unpivoted(spark, scratch):
 
 def test_means_are_exact_for_fine_and_large_values(spark):
     data = [("fine", 1.01499996), ("tie", 0.125), ("large", 2e9), ("large", 2e9 + 1), ("none", None)]
-    data += [("many", 99_999.99)] * 50_000 + [("mixed", 5e6), ("mixed", 0.01)]
+    data += [("many", 99_999.99)] * 50_000 + [("mixed", 5e6), ("mixed", 0.01), ("huge", 2e16), ("huge", 1.0), ("huge", None)]
     got = dict(rows(spark.createDataFrame(data, "g string, v double").groupBy("g").agg(exact_mean_cents("v").alias("m"))))
-    assert got == {"fine": 1.01, "tie": 0.12, "large": 2e9 + 0.5, "none": None, "many": 99_999.99, "mixed": 2_500_000.0}
+    assert got == {"fine": 1.01, "tie": 0.12, "large": 2e9 + 0.5, "none": None, "many": 99_999.99, "mixed": 2_500_000.0, "huge": 1e16}
 
 
 def test_text_with_a_trailing_newline_is_no_date_or_price(spark):

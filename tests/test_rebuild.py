@@ -59,9 +59,9 @@ def test_versioned_table_switches_only_on_commit(spark, scratch):
     df1 = spark.createDataFrame([("A", D(2024, 1, 1), 1.0, 1.0, 1.0, 1.0)], PRICES_DDL)
     df2 = df1.withColumn("sar_24k", F.lit(2.0))
     write_new_version(spark, df1, table)
-    # A half-written version (no commit marker) is never current.
+    # A half-written version (no commit marker) is never current and never written over.
     os.makedirs(os.path.join(table, "v=000002"))
     assert current_version(spark, table).endswith("v=000001")
     path = write_new_version(spark, df2, table)
-    assert path.endswith("v=000002")
+    assert path.endswith("v=000003") and not os.listdir(os.path.join(table, "v=000002"))
     assert rows(read_current(spark, table, PRICES_DDL), "sar_24k") == [(2.0,)]
