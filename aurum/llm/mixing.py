@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aurum.llm.tables import read_corpus, stored
+from aurum.llm.tables import read_corpus, restored, set_aside, stored
 from aurum.llm.token_counts import count_tokens
 from aurum.llm.vocabulary import tokenizer_path
 from aurum.operators.joins import sized_broadcast
@@ -21,7 +21,7 @@ OTHERS = "*"
 
 # Which sources are crawled and what share of the tokens each domain and language should have.
 CRAWLED = ["src0"]
-WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.14, "": 0.01, OTHERS: 0.01}}
+WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.13, "": 0.01, OTHERS: 0.01}}
 SEED = 17
 
 
@@ -127,17 +127,12 @@ def _cuts(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
         F.max(F.when(F.col("so_far") - F.col("n_tokens") / 2 <= F.col("room"), F.col("place"))).alias("last_place"))
 
 
-def mix(docs: DataFrame, tokenizer: str, domain: Column, weights: Mapping[str, Mapping[str, float]],
-        share: float, max_epochs: int, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text",
-        extend: bool = False) -> DataFrame:
-    """docs with `copies`, how often each row is drawn, and its domain as _domain.
-
-    Every leaf has its own seeded order of rows in each epoch. It gives whole epochs, then the
-    prefix of the next that comes closest to its budget. Null languages and sources count as
-    empty names. Equal rows are drawn alike; rows without tokens come along with their neighbours.
-    """
+def _mixed(docs: DataFrame, tokenizer: str, domain: Column, weights: Mapping[str, Mapping[str, float]],
+           share: float, max_epochs: int, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text",
+           extend: bool = False) -> DataFrame:
+    """The columns of docs set aside, with `copies` and `domain`."""
     keyed = docs.select(
-        *[F.col(f"`{c}`").alias(f"_doc_{c}") for c in docs.columns], F.col(id_col).alias("_id"), F.col(text_col).alias("_body"),
+        *set_aside(docs), F.col(id_col).alias("_id"), F.col(text_col).alias("_body"),
         F.xxhash64(text_col).alias("_text_hash"), domain.alias("domain"),
         F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
     keys = ["_id", "_text_hash", *LEVELS]
@@ -147,18 +142,30 @@ def mix(docs: DataFrame, tokenizer: str, domain: Column, weights: Mapping[str, M
     drawn = F.col("slot") < F.col("last_slot")
     drawn = drawn | ((F.col("slot") == F.col("last_slot")) & (F.col("place") <= F.coalesce("last_place", F.lit(-(2**63)))))
     placed = _ordered(keyed.join(sized_broadcast(cuts), LEVELS, "left"), seed)
-    return placed.select(*[F.col(f"`_doc_{c}`").alias(c) for c in docs.columns], F.col("domain").alias("_domain"),
+    return placed.select(*[f"`_own_{c}`" for c in docs.columns], "domain",
                          F.coalesce(F.col("epochs") + drawn.cast("int"), F.lit(0)).cast("int").alias("copies"))
 
 
+def mix(docs: DataFrame, *args, **options) -> DataFrame:
+    """docs with `copies`, how often each row is drawn, and `domain`; columns of docs with these names give way.
+
+    Every leaf has its own seeded order of rows in each epoch. It gives whole epochs, then the
+    prefix of the next that comes closest to its budget. Null languages and sources count as
+    empty names. Equal rows are drawn alike; rows without tokens come along with their neighbours.
+    Takes the tokenizer's path, the domain of a row, the target weights, the share of all tokens to
+    draw, and the most epochs, as draw() does.
+    """
+    return _mixed(docs, *args, **options).select(*restored(docs, ["domain", "copies"]), "domain", "copies")
+
+
 def draw(docs: DataFrame, *args, **options) -> DataFrame:
     """The rows of docs that mix() draws, each as often as it says."""
-    mixed = mix(docs, *args, **options)
-    return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    drawn = _mixed(docs, *args, **options).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return drawn.select(*restored(docs))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often every document is drawn for a mix of half the corpus's tokens, in at most two epochs."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
     mixed = mix(docs, tokenizer_path("piece_bpe_32k.model"), domain_of_source(), WEIGHTS, share=0.5, max_epochs=2)
-    return mixed.select("doc_id", F.col("_domain").alias("domain"), "lang", "source", "copies")
+    return mixed.select("doc_id", "domain", "lang", "source", "copies")

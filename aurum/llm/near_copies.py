@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.llm.components import components
-from aurum.llm.tables import read_corpus, stored
+from aurum.llm.tables import read_corpus, stored, unused_name
 from aurum.llm.words import bounded, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -209,7 +209,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     Documents are linked when their sets of five-word shingles have a Jaccard similarity of
     percent / 100 or more; component_id is the smallest id that links reach. A similar pair is
     missed only if none of its 32 bands agrees or its estimate is far too low: together less than
-    once in 10^10 at 85 percent and once in 10^7 at 80 percent, for a pair at the threshold. Texts
+    once in 10^10 at 85 percent and once in 10^7 at 80 percent, for a pair at the threshold (once in
+    10^6 for texts of eight or nine words, whose few shingles can share a band). Texts
     without words (null ones too) are linked with nothing. Rows that repeat an id count as one
     document with several texts; rows without an id are compared with none and stay.
     """
@@ -231,8 +232,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
 def drop_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of docs without those that a document with a smaller id stands for."""
-    dropped = near_copy_groups(docs, percent, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    name = unused_name(docs, "dropped")
+    dropped = near_copy_groups(docs, percent, id_col, text_col).where("not kept").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(dropped, F.col(id_col) == F.col(name), "left_anti")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,12 +31,14 @@ TOP = 10
 def whole_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) with components floor(SCALE * x).
 
-    Rows without an id, without components or with a null or non-finite one are left out.
+    Rows without an id, without components or with a null or non-finite one are left out. Of rows
+    that repeat an id, the one with the smallest vector counts.
     """
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (rows.where(F.col(id_col).isNotNull() & usable & (F.size(vector_col) > 0))
             .select(F.col(id_col).cast("long").alias("id"),
-                    F.transform(vector_col, lambda x: F.floor(x.cast("double") * SCALE)).alias("vector")))
+                    F.transform(vector_col, lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
+            .groupBy("id").agg(F.min("vector").alias("vector")))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.sources.storage import new_run_dir, write_parquet
@@ -23,5 +25,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores before it until no column of df has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def set_aside(df: DataFrame) -> list[Column]:
+    """All columns of df under names that no operator uses; restored() gives them their own again."""
+    return [F.col(f"`{c}`").alias(f"_own_{c}") for c in df.columns]
+
+
+def restored(df: DataFrame, without: Iterable[str] = ()) -> list[Column]:
+    """The columns of df that set_aside() renamed, but those whose names an operator's results take."""
+    taken = {name.lower() for name in without}
+    return [F.col(f"`_own_{c}`").alias(c) for c in df.columns if c.lower() not in taken]
+
+
 def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))

@@ -12,18 +12,23 @@ import hashlib
 import html
 import json
 import re
+from bisect import bisect
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|select|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(script|style|noscript|template|iframe|svg|select|textarea|title)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-zA-Z][^>]*+>?"
     r"|[^<]++|<", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+# Where articles and their titles begin and forms end.
+ARTICLE_STARTS = re.compile(r"<(?:article|main|h1)(?=[\s/>])", re.IGNORECASE)
+FORM_ENDS = re.compile(r"</form(?=[\s/>])", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -89,18 +94,36 @@ def _symbol(tag: str, attributes: str) -> str:
     return tag
 
 
+def _forms_around_articles(page: str) -> Callable[[int], bool]:
+    """Whether the form that begins at a place holds an article or its title, as where one form is the whole page."""
+    places = lru_cache(maxsize=None)(lambda pattern: [found.start() for found in pattern.finditer(page)])
+
+    def holds(begin: int) -> bool:
+        article, end = (bisect(places(pattern), begin) for pattern in (ARTICLE_STARTS, FORM_ENDS))
+        starts, ends = places(ARTICLE_STARTS)[article:][:1], places(FORM_ENDS)[end:][:1]
+        return bool(starts) and (not ends or starts < ends)
+
+    return holds
+
+
 def events(page: str) -> Iterator[tuple[str, str]]:
     """("open", symbol), ("close", ""), ("text", text), ("break", ""), ("link", "1" or "") in page order.
 
-    Scripts, styles, titles and comments are left out, unclosed elements are closed as browsers do,
-    and elements deeper than MAX_DEPTH count as part of the one around them.
+    Scripts, styles, titles and comments are left out and unclosed elements are closed as browsers
+    do. Elements deeper than MAX_DEPTH count as part of the one around them; those that are apart
+    from an article begin with ("hide", "") and end with ("show", "") there. A form around an
+    article is a plain box.
     """
     stack: list[str] = []
     held: Counter[str] = Counter()  # how often each tag is on the stack
+    concealed: list[bool] = []  # for each element deeper than MAX_DEPTH
+    around_article = _forms_around_articles(page)
 
     def pop() -> tuple[str, str]:
         held[stack.pop()] -= 1
-        return ("close" if len(stack) < MAX_DEPTH else "break"), ""
+        if len(stack) < MAX_DEPTH:
+            return "close", ""
+        return ("show" if concealed.pop() else "break"), ""
 
     for token in TOKEN.finditer(page):
         closing, tag, attributes = token[2], (token[3] or "").lower(), token[4]
@@ -123,7 +146,12 @@ def events(page: str) -> Iterator[tuple[str, str]]:
         else:
             while stack and (stack[-1] in ENDS_LIKE.get(tag, ()) or stack[-1] == "p" and tag in NOT_IN_P):
                 yield pop()
-            yield ("open", _symbol(tag, attributes)) if len(stack) < MAX_DEPTH else ("break", "")
+            symbol = "div" if tag == "form" and around_article(token.start()) else _symbol(tag, attributes)
+            if len(stack) < MAX_DEPTH:
+                yield "open", symbol
+            else:
+                concealed.append(_apart(symbol, True))
+                yield ("hide" if concealed[-1] else "break"), ""
             stack.append(tag)
             held[tag] += 1
     while stack:
@@ -173,6 +201,8 @@ def page_wrapper(page: str) -> Part:
                 above[symbol] = repeated
             else:
                 above[symbol] = part
+        elif kind in ("hide", "show"):
+            hidden += 1 if kind == "hide" else -1
         elif kind == "link":
             linked = bool(value)
         elif kind == "text":
@@ -216,26 +246,28 @@ def _apart(symbol: str, in_article: bool) -> bool:
     return ":" in symbol or symbol in APART_TAGS or symbol in HEADINGS and not in_article
 
 
-def has_article(part: Part) -> bool:
-    return any(not _apart(symbol, False) and (symbol in ARTICLE or has_article(own)) for symbol, own in part[PARTS].items())
+def article_tag(part: Part) -> str:
+    """What marks the article below a part: an article element, else the main one, else nothing."""
+    found = {tag for symbol, own in part[PARTS].items() if not _apart(symbol, False) for tag in (symbol, article_tag(own))}
+    return next((tag for tag in ("article", "main") if tag in found), "")
 
 
 def article_text(page: str, wrapper: Part) -> str:
     """The text of a page's article, its blocks joined by one space.
 
-    On a host whose template has an article element, that is all text in it but parts set apart by
-    their tag or role. On other hosts it is all text but the template's and that of parts that are
-    mostly links. A page without the host's article element is read like those.
+    Text that the host's template repeats never counts, nor do parts set apart by their tag or role.
+    Where template and page mark the article by an element, all other text in it counts. On other
+    pages parts that are mostly links are left out too.
     """
-    marked = has_article(wrapper) and has_article(page_wrapper(page))
+    marked = article_tag(wrapper) and article_tag(page_wrapper(page))
     out: list[str] = []
     parts: list[Part] = [wrapper]
     kept = [(not marked, False)]  # whether text counts here, whether an article is around
     hidden = 0
     for kind, value in events(page):
         if kind == "text":
-            slot = (parts[-1][TEXT] == "*" or len(parts[-1][PAGES]) < TEMPLATE_PAGES) and 2 * parts[-1][LINKED] < parts[-1][SIZE]
-            if not hidden and kept[-1][0] and (marked or slot):
+            slot = parts[-1][TEXT] == "*" or len(parts[-1][PAGES]) < TEMPLATE_PAGES
+            if not hidden and kept[-1][0] and slot and (marked or 2 * parts[-1][LINKED] < parts[-1][SIZE]):
                 out.append(value)
             continue
         if kind != "link":
@@ -244,7 +276,9 @@ def article_text(page: str, wrapper: Part) -> str:
             parts.append(parts[-1][PARTS].get(value) or _new_part([]))
             inside = kept[-1][1] or value in ARTICLE
             hidden += bool(hidden) or _apart(value, inside)
-            kept.append((kept[-1][0] or value in ARTICLE, inside))
+            kept.append((kept[-1][0] or value == marked, inside))
+        elif kind in ("hide", "show"):
+            hidden += 1 if kind == "hide" else -1
         elif kind == "close":
             parts.pop()
             kept.pop()

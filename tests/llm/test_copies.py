@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from aurum.llm.components import components
-from aurum.llm.exact_copies import drop_exact_copies, mark_exact_copies
+from aurum.llm.exact_copies import drop_exact_copies, mark_exact_copies, split_copies
 from aurum.llm.near_copies import BAND, MARGIN, REGISTERS, _tiled, drop_near_copies, near_copy_groups
 from samples import BASE
 
@@ -16,9 +16,8 @@ def test_exact_copies_match_a_plain_grouping(spark, docs):
     groups = defaultdict(list)
     for row in more.collect():
         groups[row.text or ""].append(row.doc_id)
-    settled, early = mark_exact_copies(more)
-    got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in settled.union(early).collect()}
-    assert early.count() > 290
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in mark_exact_copies(more).collect()}
+    assert split_copies(more, "doc_id", "text")[1].count() > 290  # dropped before the shuffle
     assert got == {i: (max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest())
                    for text, ids in groups.items() for i in ids}
     kept = drop_exact_copies(more)

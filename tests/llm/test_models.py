@@ -123,6 +123,21 @@ def test_text_after_deep_nests_stays_in_its_article():
     assert host_texts([f"<div><article>before{nest}after</article></div><p>outside</p>"]) == ["before deep unclosed after"]
 
 
+def test_articles_survive_unusual_markup():
+    article = "<article><h1>Title {0}</h1><p>Text {0}</p></article>"
+    for before, after in (("<svg viewBox='0 0 1 1'/>", ""), ("<select-menu></select-menu><style-guide>", ""), ("<form action=x><input>", "</form><form>Log in</form>"),
+                          ("<main><div><h2>Teaser {0}</h2></div>", "</main>"), ("", "<div>" * 120 + "<nav>Menu {0}</nav></div>")):
+        pages = [page((before + article + after).format(i)) for i in range(4)]
+        assert host_texts(pages) == [f"Title {i} Text {i}" for i in range(4)], before
+
+
+def test_the_template_decides_inside_articles_too():
+    pages = [page(f"<article><p>Text {i}</p><section><b>Read this article in our app</b></section></article>") for i in range(4)]
+    assert host_texts(pages) == [f"Text {i}" for i in range(4)]
+    deep = "<article>" + "<div>" * 150 + "<p>Far down {0}</p><nav>Menu {0}</nav><p>End {0}</p></article>"
+    assert host_texts([page(deep.format(i)) for i in range(4)]) == [f"Far down {i} End {i}" for i in range(4)]
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     pages = ["<ul><li>a<li>b</ul><p>x</p>", "<ul><li>c</ul>", "<h1>t</h1><ul><li>d<li>e</ul>"]
     assert expression(reduce(merge, map(page_wrapper, pages))) == "ul(li(#text)+) p()? h1(#text)?".replace("h1(#text)", "h1()")
