@@ -11,79 +11,86 @@ from os.path import commonprefix
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from aurum.llm.tables import read_corpus
+from aurum.llm.tables import read_corpus, unused_name
 from aurum.llm.vocabulary import SPACE, load_pieces, tokenizer_path
 from aurum.llm.words import bounded
 
 MAX_WORDS = 400_000
-# Letters with their marks, digits and other signs are segmented apart.
+# Letters, digits and other signs are segmented apart; marks that are characters of their own count as signs.
 PRE_TOKEN = re.compile(r"▁?(?:[^\W\d_]+|\d+|[^\w▁]+|_+|▁)|▁")
 
 
+class RecentCounts(dict):
+    """Counts by key. Of more than `most` keys, those that were not asked for recently are forgotten."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.older: dict = {}
+
+    def unknown(self, keys: set) -> set:
+        """The keys without a count; the others can be looked up until the next call."""
+        if len(self) > self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        new = keys - self.keys()
+        known = new & self.older.keys()
+        self.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        return new - known
+
+
 class TokenTrie:
     """Tokens of words (UTF-8) in their most probable segmentation.
 
     The pre-tokens of new words are visited in the order of their trie, depth first. Each node has
-    the best forward score of its prefix, the tokens that takes and the pieces under way there, so
-    pre-tokens that share a prefix share its dynamic programming. Only the nodes of the current
-    path are held; where a pre-token ends, its count is stored. A character that no piece holds
-    costs a token for each of its bytes. Stored counts are dropped when there are too many, which
-    changes no result.
+    the best forward score of its prefix and the tokens that takes, so pre-tokens that share a prefix
+    share its dynamic programming. Only the nodes of the current path are held; where a pre-token
+    ends, its count is stored. A character that no piece holds costs a token for each of its bytes.
+    Stored counts are forgotten when there are too many, which changes no result.
     """
 
     def __init__(self, scores: dict[str, float], max_words: int = MAX_WORDS):
         self.unknown = min(scores.values()) - 10
-        self.max_words = max_words
-        self.pieces: dict = {}
+        self.letters = {piece for piece in scores if len(piece) == 1}
+        # Pieces from their last letter to their first: (nodes by letter, score of the piece that starts here).
+        self.pieces: list = [{}, None]
         for piece, score in scores.items():
             node = self.pieces
-            for letter in piece:
-                node = node.setdefault(letter, {})
-            node["score"] = score
-        self.letters = {piece for piece in scores if len(piece) == 1}
-        self.root = (0.0, 0, [(self.pieces, 0.0, 0)])
-        self.terminals: dict[str, int] = {}
-        self.counts: dict[bytes, int] = {}
+            for letter in reversed(piece):
+                node = node[0].setdefault(letter, [{}, None])
+            node[1] = score
+        self.terminals, self.counts = RecentCounts(max_words), RecentCounts(max_words)
 
     def count(self, texts: list[list[bytes]]) -> list[int]:
         """The tokens of each text, given as words."""
-        if len(self.counts) > self.max_words:
-            self.counts.clear()
-            self.terminals.clear()
-        parts = {word: PRE_TOKEN.findall(SPACE + word.decode()) for word in set().union(*texts) - self.counts.keys()}
-        self.insert(set().union(*parts.values()) - self.terminals.keys())
-        self.counts.update((word, sum(map(self.terminals.__getitem__, own))) for word, own in parts.items())
+        words = [(word, word.decode()) for word in self.counts.unknown(set().union(*texts))]
+        parts = {word: [SPACE + text] if text.isalpha() else PRE_TOKEN.findall(SPACE + text) for word, text in words}
+        self.insert(self.terminals.unknown(set().union(*parts.values())))
+        of_part = self.terminals.__getitem__
+        self.counts.update((word, of_part(own[0]) if len(own) == 1 else sum(map(of_part, own))) for word, own in parts.items())
         return [sum(map(self.counts.__getitem__, words)) for words in texts]
 
     def insert(self, pre_tokens: set[str]) -> None:
-        path, previous = [self.root], ""
+        """Store the tokens of new pre-tokens; of equally probable segmentations the one with the longest last piece counts."""
+        scores, tokens, previous = [0.0], [0], ""
         for text in sorted(pre_tokens):
             shared = len(commonprefix((previous, text)))
-            del path[shared + 1 :]
-            for letter in text[shared:]:
-                path.append(self.extend(path[-1], letter))
-            self.terminals[text] = path[-1][1]
+            del scores[shared + 1 :], tokens[shared + 1 :]
+            for end in range(shared, len(text)):
+                best, count, node = -math.inf, 0, self.pieces
+                for start in range(end, -1, -1):
+                    node = node[0].get(text[start])
+                    if node is None:
+                        break
+                    if node[1] is not None and scores[start] + node[1] >= best:
+                        best, count = scores[start] + node[1], tokens[start] + 1
+                letter = text[end]
+                if letter not in self.letters and scores[end] + self.unknown > best:
+                    best, count = scores[end] + self.unknown, tokens[end] + len(letter.encode())
+                scores.append(best)
+                tokens.append(count)
+            self.terminals[text] = tokens[-1]
             previous = text
 
-    def extend(self, node: tuple, letter: str) -> tuple:
-        """(score, tokens, under way) for one letter more; the earlier start wins ties.
-
-        Under way are, for each start whose text so far begins a piece, that piece's place among
-        all pieces and the score and tokens before the start.
-        """
-        best, tokens, under_way = -math.inf, 0, []
-        for pieces, score, before in node[2]:
-            pieces = pieces.get(letter)
-            if pieces is not None:
-                under_way.append((pieces, score, before))
-                of_piece = pieces.get("score")
-                if of_piece is not None and score + of_piece > best:
-                    best, tokens = score + of_piece, before + 1
-        if letter not in self.letters and node[0] + self.unknown > best:
-            best, tokens = node[0] + self.unknown, node[1] + len(letter.encode())
-        under_way.append((self.pieces, best, tokens))
-        return best, tokens, under_way
-
 
 def unigram_scores(path: str) -> dict[str, float]:
     """Log-probabilities of a vocabulary's pieces by Zipf's law, from their frequency ranks.
@@ -103,22 +110,23 @@ def token_trie(path: str) -> TokenTrie:
 
 
 def count_tokens(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
-    """docs with n_words and n_tokens instead of the text.
+    """docs with n_words and n_tokens instead of the text; columns of docs with these names give way.
 
     Words are what ASCII white space separates; each counts with a leading space. Null, empty and
     blank texts have none.
     """
     columns = [c for c in docs.columns if c not in (text_col, "n_words", "n_tokens")]
-    kept = docs.select(*[docs[f"`{c}`"] for c in columns], docs[f"`{text_col}`"].alias("_text"))
+    text = unused_name(docs, "text")
+    kept = docs.select(*[docs[f"`{c}`"] for c in columns], docs[f"`{text_col}`"].alias(text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = token_trie(path)
-        for batch in bounded(batches, "_text"):
-            texts = [(text.as_py() or "").encode().split() for text in batch["_text"]]
+        for batch in bounded(batches, text):
+            texts = [(body.as_py() or "").encode().split() for body in batch[text]]
             counts = [pa.array(map(len, texts), pa.int64()), pa.array(trie.count(texts), pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *counts], [*columns, "n_words", "n_tokens"])
 
-    schema = kept.drop("_text").schema.add("n_words", "long").add("n_tokens", "long")
+    schema = kept.drop(text).schema.add("n_words", "long").add("n_tokens", "long")
     return kept.mapInArrow(count, schema)
 
 

@@ -1,4 +1,6 @@
+import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from aurum.llm.mixing import LEVELS, OTHERS, WEIGHTS, draw, leaf_budgets
 from aurum.llm.packed_ids import pack, unpack
 from aurum.llm.piece_encoding import PieceCodec, decode_pieces, encode_pieces
-from aurum.llm.token_counts import count_tokens, unigram_scores
+from aurum.llm.token_counts import PRE_TOKEN, TokenTrie, count_tokens, unigram_scores
 from aurum.llm.token_files import read_token_files, write_token_files
 from aurum.llm.vocabulary import SPACE
 from samples import TEXTS
@@ -100,6 +102,28 @@ def test_token_counts_match_a_unigram_library_model(spark, docs, tokenizers, scr
     assert got[0] == got[1] == got[2] == (0, 0) and SPACE in scores
 
 
+def test_counts_match_trying_every_segmentation():
+    rng, letters = random.Random(3), "abc1!_é▁"
+    scores = {letter: -4.0 for letter in "abc1!▁"} | {"".join(rng.choices(letters[:6], k=rng.randint(2, 4))): -rng.randint(8, 40) / 4 for _ in range(60)}
+    scores |= {SPACE + piece: score - 0.25 for piece, score in list(scores.items())[:30]}
+    trie = TokenTrie(scores, max_words=40)
+
+    def every(text):  # (score, tokens) of all segmentations
+        if not text:
+            return [(0.0, 0)]
+        first = [(text[:n], scores[text[:n]], 1) for n in range(1, len(text) + 1) if text[:n] in scores]
+        if text[0] not in scores:
+            first.append((text[0], trie.unknown, len(text[0].encode())))
+        return [(score + s, tokens + n) for piece, score, tokens in first for s, n in every(text[len(piece):])]
+
+    for _ in range(40):  # made-up words of letters, digits and signs
+        words = ["".join(rng.choices(letters[:7], k=rng.randint(1, 8))) for _ in range(20)]
+        for word, got in zip(words, trie.count([[word.encode()] for word in words]), strict=True):
+            options = [every(part) for part in PRE_TOKEN.findall(SPACE + word)]
+            best = [{n for s, n in own if s == max(own)[0]} for own in options]
+            assert got in {sum(choice) for choice in itertools.product(*best)}, word
+
+
 def test_budgets_pass_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 10), ("a", "x", "2", 1000), ("a", "y", "1", 1000), ("b", "x", "1", 50), ("c", "x", "1", 99)], "domain string, lang string, source string, n_tokens long")
