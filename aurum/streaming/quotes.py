@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL
-from aurum.operators.calendar import fill_forward
+from aurum.operators.calendar import by_symbol, fill_forward
 from aurum.operators.quality import detect_jumps
-from aurum.operators.quotes import quote_quarantine
+from aurum.operators.quotes import daily_close, quote_quarantine
 from aurum.operators.rollups import monthly_average
 from aurum.plans.backfill import price_rows
 from aurum.sources import schemas
-from aurum.streaming.changelog import column_names, compact, read_all, read_latest, write_epoch
+from aurum.streaming.changelog import column_names, compact, epoch_path, read_all, read_latest, write_epoch
 
 # Micro-batches between snapshots of a keyed changelog.
 COMPACT_EVERY = 20
@@ -32,6 +32,8 @@ JUMPS = "symbol STRING, date DATE, close DOUBLE, prev_close DOUBLE, change DOUBL
 QUOTES = schemas.QUOTES
 LATE_FLAGS = "seq BIGINT, symbol STRING, day DATE, is_late BOOLEAN, lag_days INT"
 REASONED = "seq BIGINT, batch_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ, reason STRING"
+_LANDED = "symbol STRING, ts TIMESTAMP_NTZ, seq BIGINT, close DOUBLE, month STRING, epoch BIGINT"
+_KEYS = ["symbol", "date"]
 _LATEST_DAY = "symbol STRING, latest_day DATE"
 
 
@@ -48,47 +50,46 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _daily_close_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the running daily close of every symbol and day touched.
+def _upsert(spark: SparkSession, rows: DataFrame, table_dir: str, schema: str, epoch: int) -> None:
+    """Write a micro-batch's rows of a table keyed by symbol and date, and compact it now and then."""
+    write_epoch(rows, table_dir, epoch)
+    if epoch > 0 and epoch % COMPACT_EVERY == 0:
+        compact(spark, table_dir, schema, _KEYS, epoch)
 
-    A quote id counts once per symbol and day (streaming deduplication keeps
-    one small state row per id, spread over tasks by hash); the aggregation
-    then keeps, per symbol and day, only the last quote by (ts, seq, close)
-    and a count. Neither state grows with the quotes of one busy day beyond a
-    row per quote id. In update mode each micro-batch emits the days it
-    changed, however old they are.
+
+def _upsert_closes(spark: SparkSession, batch: DataFrame, out_dir: str, epoch: int, compared: list[str]) -> DataFrame:
+    """Land a micro-batch and bring the daily closes up to date; returns the days that changed.
+
+    Quotes are kept by month of their own time. The days that the micro-batch
+    touches are reduced again from all their quotes, with the operator of the
+    batch job, so late, repeated and corrected copies count exactly as there
+    and other months are not read. Days whose ``compared`` columns are as
+    before are not written. A replayed micro-batch replaces what it landed.
     """
-    usable = stream.where(is_usable_number("close")).withColumn("date", F.to_date("ts"))
-    once = usable.dropDuplicates(["symbol", "date", "seq"])
-    agg = once.groupBy("symbol", "date").agg(
-        F.max(F.struct("ts", "seq", "close")).alias("last"), F.count(F.lit(1)).alias("n_quotes"))
-    return agg.select("symbol", "date", F.col("last.close").alias("close"),
-                      F.col("last.ts").alias("last_ts"), "n_quotes")
+    landed_dir, closes_dir = f"{out_dir}/quotes", f"{out_dir}/daily_close"
+    month, spread = F.date_format("ts", "yyyy-MM"), F.pmod(F.hash("symbol", F.to_date("ts")), F.lit(16))
+    (batch.where(is_usable_number("close")).select("symbol", "ts", "seq", "close", month.alias("month"), F.lit(epoch).alias("epoch"))
+     .repartition("month", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month", "epoch").parquet(landed_dir))
+    landed = spark.read.schema(_LANDED).parquet(landed_dir).where(F.col("epoch") <= epoch)
+    arrived = landed.where(F.col("epoch") == epoch)
+    months = [row["month"] for row in arrived.select("month").distinct().collect()]  # bounded by the calendar
+    days = arrived.select("symbol", F.to_date("ts").alias("date")).distinct()
+    now = daily_close(landed.where(F.col("month").isin(months)).withColumn("date", F.to_date("ts")).join(days, _KEYS, "left_semi"))
+    before = read_latest(spark, closes_dir, CLOSES, _KEYS, up_to_epoch=epoch - 1, only=days).select(*_KEYS, F.struct(*compared).alias("before"))
+    changed = now.join(before, _KEYS, "left").where(~F.struct(*compared).eqNullSafe(F.col("before"))).select(*column_names(CLOSES))
+    _upsert(spark, changed, closes_dir, CLOSES, epoch)
+    return spark.read.schema(CLOSES).parquet(epoch_path(closes_dir, epoch))
 
 
 def streaming_daily_close(spark: SparkSession, stream: DataFrame, out_dir: str,
                           checkpoint: str) -> DataFrame:
     """Keep each symbol's daily close current as quotes arrive; returns the current table."""
-    closes_dir = f"{out_dir}/daily_close"
-
     def upsert(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, closes_dir, epoch)
-        if epoch > 0 and epoch % COMPACT_EVERY == 0:
-            compact(spark, closes_dir, CLOSES, ["symbol", "date"], epoch)
-
-    _run(_daily_close_updates(stream).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return read_latest(spark, closes_dir, CLOSES, ["symbol", "date"])
-
+        _upsert_closes(spark, batch, out_dir, epoch, ["close", "last_ts", "n_quotes"])
 
-def _affected_from(changed: DataFrame) -> DataFrame:
-    return changed.groupBy("symbol").agg(F.min("date").alias("from_date"))
-
-
-def _closes_of(spark: SparkSession, closes_dir: str, affected: DataFrame, epoch: int) -> DataFrame:
-    """Current daily closes of the touched symbols only, with each symbol's earliest changed day."""
-    current = read_latest(spark, closes_dir, CLOSES, ["symbol", "date"], up_to_epoch=epoch,
-                          only=affected.select("symbol"))
-    return current.join(affected, "symbol")
+    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    return read_latest(spark, f"{out_dir}/daily_close", CLOSES, _KEYS)
 
 
 def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
@@ -96,45 +97,35 @@ def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, chec
                       outputs: tuple[str, ...] = ("daily", "monthly", "jumps")) -> dict[str, DataFrame]:
     """Keep the filled daily prices, monthly averages and jump flags current.
 
-    Each micro-batch records the days whose close changed, then recomputes
-    the symbols it touched from their earliest changed day on: a late quote
-    re-prices its own day and every carried day after it, revises the months
-    those days fall in, and re-flags its day and the next quoted day. Only
-    those rows are upserted.
+    A changed close re-prices its own day and the days that carry it, revises
+    the months those days fall in, and re-flags its day and the next quoted
+    one. Only those rows are upserted, from the closes of the touched symbols.
     """
-    closes_dir, daily_dir = f"{out_dir}/daily_close", f"{out_dir}/daily"
-    monthly_dir, jumps_dir = f"{out_dir}/monthly", f"{out_dir}/jumps"
-
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        write_epoch(changed, closes_dir, epoch)
-        if epoch > 0 and epoch % COMPACT_EVERY == 0:
-            compact(spark, closes_dir, CLOSES, ["symbol", "date"], epoch)
-        affected = _affected_from(changed)
-        closes = _closes_of(spark, closes_dir, affected, epoch).persist()
-        in_range = closes.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of)))
+    tables = {"daily": (f"{out_dir}/daily", PRICES), "monthly": (f"{out_dir}/monthly", PRICES), "jumps": (f"{out_dir}/jumps", JUMPS)}
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        changed = _upsert_closes(spark, batch, out_dir, epoch, ["close"]).select(*_KEYS)
+        closes = read_latest(spark, f"{out_dir}/daily_close", CLOSES, _KEYS, up_to_epoch=epoch,
+                             only=changed.select("symbol").distinct()).select("symbol", "date", "close").persist()
         if "daily" in outputs or "monthly" in outputs:
-            # The whole series of an affected symbol starts at its first day in range.
-            daily = price_rows(fill_forward(in_range.select("symbol", "date", "close"), as_of)).join(
-                affected, "symbol").persist()
+            in_range = closes.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of)))
+            filled = fill_forward(price_rows(in_range), as_of, carry=_PRICES).persist()
+            revised = filled.join(changed.withColumnRenamed("date", "source_date"), ["symbol", "source_date"], "left_semi")
             if "daily" in outputs:
-                range_from = F.greatest(F.col("from_date"), F.lit(start))
-                write_epoch(daily.where(F.col("date") >= range_from).select("symbol", "date", *_PRICES),
-                            daily_dir, epoch)
+                _upsert(spark, revised.select(*_KEYS, *_PRICES), *tables["daily"], epoch)
             if "monthly" in outputs:
-                months = monthly_average(daily.select("symbol", "date", *_PRICES)).join(affected, "symbol")
-                write_epoch(months.where(F.col("date") >= F.last_day("from_date")).select(
-                    "symbol", "date", *_PRICES), monthly_dir, epoch)
-            daily.unpersist()
+                months = revised.select("symbol", F.last_day("date").alias("date")).distinct()
+                _upsert(spark, monthly_average(filled.select(*_KEYS, *_PRICES)).join(months, _KEYS, "left_semi"), *tables["monthly"], epoch)
+            filled.unpersist()
         if "jumps" in outputs:
-            flags = detect_jumps(closes.select("symbol", "date", "close"), threshold).join(affected, "symbol")
-            write_epoch(flags.where(F.col("date") >= F.col("from_date")).select(*column_names(JUMPS)),
-                        jumps_dir, epoch)
+            marked = detect_jumps(closes, threshold).join(changed.withColumn("changed", F.lit(True)), _KEYS, "left")
+            after_change = F.lag("changed").over(by_symbol())
+            flags = marked.withColumn("after_change", after_change).where("changed OR after_change")
+            _upsert(spark, flags.select(*column_names(JUMPS)), *tables["jumps"], epoch)
         closes.unpersist()
 
-    _run(_daily_close_updates(stream).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    tables = {"daily": (daily_dir, PRICES), "monthly": (monthly_dir, PRICES), "jumps": (jumps_dir, JUMPS)}
-    return {name: read_latest(spark, tables[name][0], tables[name][1], ["symbol", "date"])
-            for name in outputs}
+    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    return {name: read_latest(spark, *tables[name], _KEYS) for name in outputs}
 
 
 def _first_arrivals(stream: DataFrame) -> DataFrame:

@@ -132,3 +132,22 @@ def test_derived_tables_with_frequent_snapshots(spark, scratch, monkeypatch):
                                os.path.join(scratch, "ck"), START, AS_OF, outputs=("daily",))
     assert rows(got["daily"]) == rows(build_daily(all_quotes(spark), START, AS_OF))
     assert os.listdir(os.path.join(scratch, "out", "daily_close", "_snapshot"))
+
+
+def test_corrected_redelivery_gives_the_batch_result_and_writes_only_what_changed(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    for f in FILES:
+        land(spark, landing, f)
+    sq.streaming_derived(spark, sq.quote_stream(spark, landing, None), out, ck, START, AS_OF)
+    # Made up: the same quote again with another close, and an exact repeat of another one.
+    again = [q(2, "G", "2024-01-05T17:00:00", 2500.0, 4, "2024-03-05T12:00:00"), FILES[0][3]]
+    land(spark, landing, again)
+    got = sq.streaming_derived(spark, sq.quote_stream(spark, landing, None), out, ck, START, AS_OF)
+    quotes = all_quotes(spark).unionByName(spark.createDataFrame(again, QUOTES))
+    daily = build_daily(quotes, START, AS_OF)
+    assert rows(got["daily"]) == rows(daily) and rows(got["monthly"]) == rows(monthly_average(daily))
+    assert rows(got["jumps"]) == rows(detect_jumps(daily_close(quotes).select("symbol", "date", "close")))
+    last = {name: spark.read.parquet(os.path.join(out, name, "epoch=000000000001")) for name in ("daily", "monthly", "jumps")}
+    assert rows(last["daily"], "symbol", "date") == [("G", D(2024, 1, d)) for d in range(5, 32)] + [("G", D(2024, 2, d)) for d in range(1, 10)]
+    assert rows(last["monthly"], "date") == [(D(2024, 1, 31),), (D(2024, 2, 29),)]
+    assert rows(last["jumps"], "date") == [(D(2024, 1, 5),), (D(2024, 2, 10),)]
