@@ -15,7 +15,7 @@ from aurum.llm.tables import read_corpus, unused_name
 from aurum.llm.vocabulary import SPACE, load_pieces, tokenizer_path
 from aurum.llm.words import bounded
 
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
 # Letters, digits and other signs are segmented apart; marks that are characters of their own count as signs.
 PRE_TOKEN = re.compile(r"▁?(?:[^\W\d_]+|\d+|[^\w▁]+|_+|▁)|▁")
 
