@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import by_symbol
+from aurum.operators.joins import sized_broadcast
 from aurum.operators.quotes import ts_literal
 
 _PRICES = list(PRICE_COLUMNS)
@@ -140,14 +141,13 @@ def stale_series(starts: DataFrame, as_of: dt.date, max_age_days: int = 30) -> D
 def ignored_quote_audit(quotes: DataFrame, marks: DataFrame) -> DataFrame:
     """Per symbol: usable quotes dated on or before its mark, which a refresh never reads.
 
-    ``marks`` has ``symbol, high_water_mark``. Quotes are reduced to distinct
-    (symbol, day, seq) before the join, so repeats and heavy symbols do not
-    travel further.
+    ``marks`` has ``symbol, high_water_mark``. Measured small, they are joined
+    while the quotes are scanned, so only ignored quotes are shuffled, once
+    per (symbol, day, seq).
     """
-    base = (quotes.where(is_usable_number("close"))
-            .select("symbol", F.to_date("ts").alias("day"), "seq").distinct())
-    hit = base.join(marks.select("symbol", "high_water_mark"), "symbol").where(
-        F.col("day") <= F.col("high_water_mark"))
+    base = quotes.where(is_usable_number("close")).select("symbol", F.to_date("ts").alias("day"), "seq")
+    hit = (base.join(sized_broadcast(marks.select("symbol", "high_water_mark")), "symbol")
+           .where(F.col("day") <= F.col("high_water_mark")).select("symbol", "day", "seq").distinct())
     return hit.groupBy("symbol").agg(
         F.count_distinct("seq").alias("n_quotes"), F.count_distinct("day").alias("n_days"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"))

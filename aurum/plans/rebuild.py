@@ -25,8 +25,12 @@ _PRICES = list(PRICE_COLUMNS)
 
 
 def land_raw(quotes: DataFrame, raw_dir: str) -> None:
-    """Write quotes into the raw layer, replacing only the batches present in ``quotes``."""
+    """Write quotes into the raw layer, replacing only the batches present in ``quotes``.
+
+    Bloom filters let a scan for a few symbols skip row groups too varied for a dictionary.
+    """
     (quotes.select(*schemas.QUOTE_COLUMNS).write.mode("overwrite")
+     .option("parquet.bloom.filter.enabled#symbol", "true")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(raw_dir))
 
 

@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS
 from aurum.operators.calendar import fill_forward
-from aurum.operators.quotes import daily_last_close
+from aurum.operators.quotes import daily_last_close, ts_literal
 from aurum.plans.backfill import DEFAULT_START, price_rows, publish_tables, read_published
 from aurum.sources.storage import is_committed, write_counted
 
 log = logging.getLogger(__name__)
 
+# Symbols that a refresh reads further back than the others, at most.
+NAMED_SYMBOLS = 1000
+
 _PRICES = list(PRICE_COLUMNS)
 
 
@@ -40,33 +43,39 @@ def marks_of(stored: DataFrame) -> DataFrame:
     return stored.groupBy("symbol").agg(F.max("date").alias("mark"), last.alias("last"))
 
 
-def closes_up_to(quotes: DataFrame, as_of: dt.date, scan_from: dt.date | None = None) -> DataFrame:
-    """Daily closes of every usable quote dated on or before ``as_of`` (and from ``scan_from``)."""
-    bounded = quotes.where(F.col("ts") < F.lit((as_of + dt.timedelta(days=1)).isoformat())
-                           .cast("timestamp_ntz"))
-    if scan_from is not None:
-        bounded = bounded.where(F.col("ts") >= F.lit(scan_from.isoformat()).cast("timestamp_ntz"))
-    return daily_last_close(bounded)
+def closes_up_to(quotes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily closes of every usable quote dated on or before ``as_of``."""
+    return daily_last_close(quotes.where(F.col("ts") < ts_literal(as_of + dt.timedelta(days=1))))
+
 
+def unread_quotes(quotes: DataFrame, marks: DataFrame, fallback: dt.date = DEFAULT_START,
+                  named: int = NAMED_SYMBOLS) -> DataFrame:
+    """The quotes a refresh may need, by a filter that lets Parquet skip the rest.
 
-def scan_start(quotes: DataFrame, marks: DataFrame, fallback: dt.date = DEFAULT_START) -> dt.date:
-    """The earliest window start of any quoted symbol: a literal lower bound for the quote scan.
+    A joined mark cannot prune a scan, but literals can. Most symbols were
+    refreshed lately, so all symbols are read from one recent day on, and only
+    those whose windows start earlier, by name, from further back. A symbol
+    without stored rows then costs its own row groups, not the whole history.
 
-    A joined mark cannot prune a Parquet scan, but this bound can: a daily
-    refresh then reads only recent row groups instead of the whole history.
-    One small query over the symbol column and the marks finds it: the
-    lowest mark of a quoted symbol, and whether any quoted symbol has none
-    (which forces the fallback start).
+    Half of the quoted symbols, and ``named`` at most, are read by name; with
+    more that lag, the common day moves back, so no needed quote is left out.
+    The starts come from one pass over the symbol column and the marks.
     """
-    quoted = quotes.select("symbol").distinct().join(marks.select("symbol", "mark"), "symbol", "left")
-    summary = quoted.agg(F.min("mark").alias("lowest"),
-                         F.max(F.col("mark").isNull().cast("int")).alias("unmarked")).first()
-    starts = []
-    if summary["lowest"] is not None:
-        starts.append(summary["lowest"] + dt.timedelta(days=1))
-    if summary["unmarked"]:
-        starts.append(fallback)
-    return min(starts) if starts else fallback
+    first = F.coalesce(F.date_add("mark", 1), F.lit(fallback))
+    starts = (quotes.select("symbol").distinct().join(marks.select("symbol", "mark"), "symbol", "left")
+              .select("symbol", first.alias("start")).persist(StorageLevel.MEMORY_AND_DISK))
+    earliest = starts.orderBy("start").limit(min(named, starts.count() // 2) + 1).collect()
+    starts.unpersist()
+    if not earliest:
+        return quotes
+    lowest, common = earliest[0].start, earliest[-1].start
+    lagging = [row.symbol for row in earliest if row.start < common]
+    needed = F.col("ts") >= ts_literal(common)
+    if lagging:
+        needed |= F.col("symbol").isin([s for s in lagging if s is not None])
+    if None in lagging:
+        needed |= F.col("symbol").isNull()
+    return quotes.where((F.col("ts") >= ts_literal(lowest)) & needed)
 
 
 def new_rows(closes: DataFrame, marks: DataFrame, as_of: dt.date, fallback: dt.date = DEFAULT_START,
@@ -95,12 +104,13 @@ def incremental_new_rows(stored: DataFrame, quotes: DataFrame, as_of: dt.date,
                          prune_scan: bool = False) -> DataFrame:
     """The rows an incremental refresh adds to ``stored`` (typed daily rows).
 
-    With ``prune_scan`` the quote scan starts at :func:`scan_start`, which
-    costs one pass over the symbol column and one over the marks.
+    With ``prune_scan`` only :func:`unread_quotes` are scanned, which costs one
+    pass over the symbol column and one over the marks.
     """
     marks = marks_of(stored)
-    scan_from = scan_start(quotes, marks, fallback) if prune_scan else None
-    return new_rows(closes_up_to(quotes, as_of, scan_from), marks, as_of, fallback, carry_in)
+    if prune_scan:
+        quotes = unread_quotes(quotes, marks, fallback)
+    return new_rows(closes_up_to(quotes, as_of), marks, as_of, fallback, carry_in)
 
 
 def refresh_plan(quotes: DataFrame, history_symbols: DataFrame, stored: DataFrame, as_of: dt.date,

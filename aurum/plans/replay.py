@@ -9,10 +9,14 @@ carry the last stored row in).
 
 State lives under ``state_dir``:
 
-- ``delivered``: one close per symbol, day and delivering batch, with the
-  batch's ``finished_at``, partitioned by ``batch_id``. Each batch is
-  reduced once, when it first appears in the schedule, so a run never
-  rescans raw quotes and batches delivered after a stop are added.
+- ``delivered``: one close per symbol, day and delivering batch, partitioned
+  by ``batch_id``. Each batch is reduced once, when it first appears in the
+  schedule, so a run never rescans raw quotes and batches delivered after a
+  stop are added.
+- ``pending/run=k``: the closes dated after run k's end, which a later run may
+  use. All others are settled: a symbol with a close in its window is stored
+  through the run's end. A run therefore reads the batches that finished at
+  its own time and the pending closes, and none of the earlier batches.
 - ``runs/run=k``: the rows run k added. The daily table after run k is the
   union of runs 1..k, so each run persists the table by writing only its
   increment.
@@ -28,11 +32,13 @@ distributed job over all symbols.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL
+from aurum.operators.joins import sized_broadcast
 from aurum.operators.quotes import usable
 from aurum.plans.backfill import DEFAULT_START
 from aurum.plans.refresh import new_rows
@@ -50,12 +56,10 @@ def schedule(batches: DataFrame) -> list:
             .orderBy("finished_at", "batch_id").collect())
 
 
-def delivered_closes(quotes: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per symbol, day and succeeded batch: the batch's last usable quote and finish time."""
-    per_batch = (usable(quotes).groupBy("symbol", F.to_date("ts").alias("date"), "batch_id")
-                 .agg(F.max(F.struct("ts", "seq", "close")).alias("last")))
-    done = batches.where(F.col("status") == "succeeded").select("batch_id", "finished_at")
-    return per_batch.join(done, "batch_id").select("symbol", "date", "finished_at", "last", "batch_id")
+def delivered_closes(quotes: DataFrame) -> DataFrame:
+    """Per symbol, day and batch: the batch's last usable quote."""
+    return (usable(quotes).where("ts IS NOT NULL").groupBy("symbol", F.to_date("ts").alias("date"), "batch_id")
+            .agg(F.max(F.struct("ts", "seq", "close")).alias("last")).select("symbol", "date", "last", "batch_id"))
 
 
 def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
@@ -66,20 +70,19 @@ def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
                                       F.max_by("last", "mark").alias("last"))
 
 
-_DELIVERED_DDL = ("symbol STRING, date DATE, finished_at TIMESTAMP_NTZ, "
-                  "last STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, close: DOUBLE>, batch_id BIGINT")
+_PENDING_DDL = "symbol STRING, date DATE, last STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, close: DOUBLE>"
+_DELIVERED_DDL = f"{_PENDING_DDL}, batch_id BIGINT"
 
 
-def _delivered(spark: SparkSession, quotes: DataFrame, batches: DataFrame, runs: list,
-               path: str) -> DataFrame:
+def _delivered(spark: SparkSession, quotes: DataFrame, runs: list, path: str) -> DataFrame:
     """Per-batch daily closes, reducing only the scheduled batches not reduced before."""
     present = {int(name.split("=", 1)[1]) for name in list_children(spark, path)
                if name.startswith("batch_id=") and name.split("=", 1)[1].lstrip("-").isdigit()}
     missing = sorted({r.batch_id for r in runs} - present)
     if missing:
-        added = delivered_closes(quotes.where(F.col("batch_id").isin(missing)), batches)
-        (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        wanted = sized_broadcast(spark.createDataFrame([(b,) for b in missing], "batch_id BIGINT"))
+        (delivered_closes(quotes.join(wanted, "batch_id", "left_semi")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
     if not path_exists(spark, path):
         return spark.createDataFrame([], _DELIVERED_DDL)
     return spark.read.schema(_DELIVERED_DDL).parquet(path)
@@ -90,23 +93,25 @@ def replay(spark: SparkSession, quotes: DataFrame, batches: DataFrame, state_dir
     """Run every scheduled refresh not yet finished and return the daily table after the last."""
     state_dir = state_dir.rstrip("/")
     runs = schedule(batches)
-    delivered = _delivered(spark, quotes, batches, runs, f"{state_dir}/delivered")
-    marks = spark.createDataFrame([], _MARKS_DDL)
+    delivered = _delivered(spark, quotes, runs, f"{state_dir}/delivered")
+    # Batches that finished at the same time see each other's quotes.
+    together = defaultdict(list)
+    for run in runs:
+        together[run.finished_at].append(run.batch_id)
+    marks, pending = spark.createDataFrame([], _MARKS_DDL), spark.createDataFrame([], _PENDING_DDL)
     for k, run in enumerate(runs, start=1):
-        marks_path = f"{state_dir}/marks/run={k:06d}"
-        if is_committed(spark, marks_path):
-            marks = spark.read.schema(_MARKS_DDL).parquet(marks_path)
-            continue
-        finished = F.lit(run.finished_at.isoformat(sep=" ")).cast("timestamp_ntz")
-        visible = delivered.where((F.col("finished_at") <= finished)
-                                  & (F.col("date") <= F.lit(run.window_end)))
-        closes = visible.groupBy("symbol", "date").agg(F.max("last").alias("last")).select(
-            "symbol", "date", F.col("last.close").alias("close"))
-        added_path = f"{state_dir}/runs/run={k:06d}"
-        write_parquet(new_rows(closes, marks, run.window_end, fallback, carry_in), added_path)
-        added = spark.read.schema(PRICES_DDL).parquet(added_path)
-        write_parquet(_merge_marks(marks, added), marks_path)
+        marks_path, pending_path = f"{state_dir}/marks/run={k:06d}", f"{state_dir}/pending/run={k:06d}"
+        if not is_committed(spark, marks_path):
+            arrived = delivered.where(F.col("batch_id").isin(together[run.finished_at])).drop("batch_id")
+            known = pending.unionByName(arrived).groupBy("symbol", "date").agg(F.max("last").alias("last"))
+            due = F.coalesce(F.col("date") <= F.lit(run.window_end), F.lit(False))
+            closes = known.where(due).select("symbol", "date", F.col("last.close").alias("close"))
+            added_path = f"{state_dir}/runs/run={k:06d}"
+            write_parquet(new_rows(closes, marks, run.window_end, fallback, carry_in), added_path)
+            write_parquet(known.where(~due), pending_path)
+            write_parquet(_merge_marks(marks, spark.read.schema(PRICES_DDL).parquet(added_path)), marks_path)
         marks = spark.read.schema(_MARKS_DDL).parquet(marks_path)
+        pending = spark.read.schema(_PENDING_DDL).parquet(pending_path)
     return read_replayed(spark, state_dir)
 
 

@@ -99,6 +99,25 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     assert got == simulate(QUOTE_ROWS, BATCH_ROWS, False)
 
 
+def test_pending_closes_wait_for_a_later_run(spark, scratch):
+    # Made-up schedule: two batches finish together, the run dates step back, and quotes are dated ahead.
+    def quote(seq, day, batch):
+        return (seq, "G", ts(f"2024-01-{day:02d}T10:00:00"), None, None, None, 2000.0 + seq, None, batch, ts("2024-01-02T12:00:00"))
+
+    def batch(number, end, finished):
+        return (number, "p", D(2024, 1, 1), D(2024, 1, end), ts("2024-01-02T12:00:00"), ts(f"2024-01-{finished:02d}T13:00:00"),
+                "succeeded", 1, None)
+
+    quote_rows = [quote(1, 3, 20), quote(2, 9, 20), quote(3, 5, 21), quote(4, 9, 21), quote(5, 12, 21), quote(6, 30, 22), quote(7, 7, 23)]
+    batch_rows = [batch(20, 4, 4), batch(21, 8, 4), batch(22, 6, 9), batch(23, 14, 14), batch(24, 20, 20)]
+    quotes, batches = spark.createDataFrame(quote_rows, QUOTES), spark.createDataFrame(batch_rows, LOAD_BATCHES)
+    for carry_in in (False, True):
+        state = os.path.join(scratch, f"pending-{carry_in}")
+        assert rows(replay(spark, quotes, batches, state, FALLBACK, carry_in)) == simulate(quote_rows, batch_rows, carry_in)
+        # Only the quote dated after the last run is still waiting.
+        assert [r.date for r in spark.read.parquet(f"{state}/pending/run=000005").collect()] == [D(2024, 1, 30)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("carry_in", [False, True])
 def test_replay_matches_brute_force_on_tables(spark, data_dir, scratch, folder, carry_in):

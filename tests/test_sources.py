@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 
 
@@ -5,7 +7,7 @@ from aurum.functions.parsing import parse_date_text, parse_price_text
 from aurum.functions.pricing import PRICES_DDL
 from aurum.operators.quotes import scan_quotes, select_close, wide_close_unpivot
 from aurum.plans.backfill import publish_tables
-from aurum.plans.refresh import incremental_new_rows, marks_of, scan_start
+from aurum.plans.refresh import incremental_new_rows, marks_of, unread_quotes
 from helpers import D, quotes_df, rows, ts
 
 
@@ -43,20 +45,45 @@ def test_select_close_flat_and_wide(spark):
     assert rows(wide_close_unpivot(bars)) == [(1, "AUF1", D(2024, 1, 2), 1.0), (1, "PTF1", D(2024, 1, 2), 3.0)]
 
 
-def test_scan_start_bounds_the_refresh_scan(spark):
+def test_refresh_reads_only_lagging_symbols_further_back(spark):
+    day, old = "2024-01-11T00:00:00", "2001-05-05T00:00:00"
+    current = ["A", "B", "C", "D"]
+    quotes = quotes_df(spark, [(s, t, i, 10.0) for i, (s, t) in enumerate(
+        [(s, t) for s in [*current, "N", None] for t in (old, day)])])
+    stored = spark.createDataFrame([(s, D(2024, 1, 10), 1.0, 1.0, 1.0, 1.0) for s in current], PRICES_DDL)
+    read = {(r.symbol, r.ts.year) for r in unread_quotes(quotes, marks_of(stored), D(2000, 1, 1)).collect()}
+    # N and the quotes without a symbol have no stored rows; the others were refreshed the day before.
+    assert read == {(s, 2024) for s in current} | {(s, y) for s in ("N", None) for y in (2001, 2024)}
+    for named in (0, 1, 1000):
+        needed = unread_quotes(quotes, marks_of(stored), D(2000, 1, 1), named)
+        assert needed.exceptAll(quotes).isEmpty() and needed.where("symbol = 'N' OR symbol IS NULL").count() == 4
+    pruned = incremental_new_rows(stored, quotes, D(2024, 1, 31), D(2000, 1, 1), prune_scan=True)
+    full = incremental_new_rows(stored, quotes, D(2024, 1, 31), D(2000, 1, 1))
+    assert pruned.exceptAll(full).isEmpty() and full.exceptAll(pruned).isEmpty()
+
+
+def test_refresh_filter_reaches_the_scan(spark, scratch):
+    quotes_df(spark, [(s, "2024-01-11T00:00:00", i, 10.0) for i, s in enumerate("ABCN")]).write.parquet(f"{scratch}/quotes")
+    stored = spark.createDataFrame([(s, D(2024, 1, 10), 1.0, 1.0, 1.0, 1.0) for s in "ABC"], PRICES_DDL)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        unread_quotes(spark.read.parquet(f"{scratch}/quotes"), marks_of(stored)).explain("formatted")
+    assert "Or(GreaterThanOrEqual(ts,2024-01-11T00:00),EqualTo(symbol,N))" in plan.getvalue()
+
+
+def test_pruned_refresh_adds_the_same_rows(spark):
     stored = spark.createDataFrame([("A", D(2024, 1, 10), 1.0, 1.0, 1.0, 1.0), ("B", D(2024, 1, 20), 1.0, 1.0, 1.0, 1.0)],
                                    PRICES_DDL)
     marked = quotes_df(spark, [("A", "2024-01-05T00:00:00", 1, 2000.0), ("A", "2024-01-12T00:00:00", 2, 2001.0),
                                ("B", "2024-01-25T00:00:00", 3, 30.0)])
-    assert scan_start(marked, marks_of(stored), D(2000, 1, 1)) == D(2024, 1, 11)
     unmarked = marked.unionByName(quotes_df(spark, [("C", "2023-06-01T00:00:00", 4, 5.0)]))
-    assert scan_start(unmarked, marks_of(stored), D(2000, 1, 1)) == D(2000, 1, 1)
     for q in (marked, unmarked):
         pruned = incremental_new_rows(stored, q, D(2024, 1, 31), D(2000, 1, 1), prune_scan=True)
         full = incremental_new_rows(stored, q, D(2024, 1, 31), D(2000, 1, 1))
         assert rows(pruned) == rows(full)
 
 
+
 def test_publish_csv_beside_parquet(spark, scratch):
     daily = spark.createDataFrame([("A", D(2024, 1, 1), 1.0, 1.0, 1.0, 1.0)], PRICES_DDL)
     out = os.path.join(scratch, "pub")
