@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICES_DDL, gram_price
-from aurum.operators import approx, calendar, fx, history, measures, quality, quotes as q, spikes
+from aurum.operators import approx, calendar, composite, fx, history, investing, measures, provenance, quality, quotes as q, spikes
 from aurum.operators.forecast import price_forecast as forecast_prices
 from aurum.operators.rollups import monthly_average as monthly, published_row_counts as row_counts
 from aurum.operators.rollups import yearly_average as yearly
@@ -68,6 +68,11 @@ def distinct_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.distinct_quotes(_quotes(spark, tables_dir))
 
 
+def daily_close_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each daily close has had, with the time from and to which it held."""
+    return provenance.close_versions(_quotes(spark, tables_dir))
+
+
 def scan_quotes_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw quotes of the benchmark futures in 2020, with filters pushed to the scan."""
     return q.scan_quotes(_quotes(spark, tables_dir), SCAN_SYMBOLS, SCAN_START, SCAN_END)
@@ -147,6 +152,11 @@ def publish_validated_prices(spark: SparkSession, tables_dir: str, as_of: dt.dat
     return backfill.read_published(spark, published.daily_path)
 
 
+def price_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every backfilled price with the quote, delivery and provider it rests on."""
+    return provenance.price_lineage(_quotes(spark, tables_dir), read_table(spark, tables_dir, "load_batches"), START, AS_OF)
+
+
 def published_tables_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed between the tables published at the end of 2025, from the quotes known then, and today's."""
     quotes, new_year = _quotes(spark, tables_dir), dt.datetime.combine(EARLIER_AS_OF, dt.time()) + dt.timedelta(days=1)
@@ -439,6 +449,18 @@ def normalized_monthly_average(spark: SparkSession, tables_dir: str) -> DataFram
     return monthly(normalized_backfill(spark, tables_dir))
 
 
+def composite_commodity_prices(spark: SparkSession, tables_dir: str, place: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """One daily price per metal, the median of its listings; published with monthly and yearly averages."""
+    instruments = read_table(spark, tables_dir, "instruments")
+    restated = _normalized(spark, tables_dir, q.in_day_range(_quotes(spark, tables_dir), START, AS_OF))
+    closes = spikes.checked_closes(restated, "usd_per_ozt").where("reason IS NULL")
+    run = new_run_dir(spark, "composite_commodity_prices")
+    backfill.write_parquet(composite.composite_prices(closes, instruments, AS_OF), f"{run}/daily")
+    daily = spark.read.schema(PRICES_DDL.replace("symbol", "commodity") + ", n_symbols BIGINT").parquet(f"{run}/daily")
+    publication.publish(spark, daily.withColumnRenamed("commodity", "symbol"), place or f"{run}/tables", fmt, (tables_dir,))
+    return daily
+
+
 # ---- measures -----------------------------------------------------------------------------
 
 def currency_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,6 +500,21 @@ def trend_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.trend_view(_daily(spark, tables_dir))
 
 
+def _validated_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checked = spikes.checked_closes(q.in_day_range(_quotes(spark, tables_dir), START, AS_OF))
+    return backfill.carried_segments(checked.where("reason IS NULL"), AS_OF)
+
+
+def drawdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fall of a symbol's price from a record until it recovered, with depth and length."""
+    return investing.drawdown_episodes(_validated_segments(spark, tables_dir), AS_OF)
+
+
+def savings_plan_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buying metal for 100 SAR every month has returned, for each year in which one could have begun."""
+    return investing.savings_plan_returns(_validated_segments(spark, tables_dir), AS_OF)
+
+
 # ---- approximate aggregates ---------------------------------------------------------------
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

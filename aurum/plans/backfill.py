@@ -58,6 +58,15 @@ def interpolated_daily(quotes: DataFrame, start: dt.date, end: dt.date) -> DataF
     return price_rows(interpolate_closes(quoted_closes(quotes, start, end), end))
 
 
+def carried_segments(closes: DataFrame, end: dt.date) -> DataFrame:
+    """Karat prices of each close with the days that carry it: ``symbol, date``, the prices and ``until``.
+
+    A segment runs to the day before the symbol's next close, or to ``end``.
+    """
+    nxt = F.lead("date").over(by_symbol())
+    return price_rows(closes).select("symbol", "date", *PRICE_COLUMNS, F.coalesce(F.date_sub(nxt, 1), F.lit(end)).alias("until"))
+
+
 def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, DataFrame]:
     """Monthly and yearly averages of the filled daily table, without generating its days.
 
@@ -67,14 +76,11 @@ def rollups_from_closes(closes: DataFrame, end: dt.date) -> tuple[DataFrame, Dat
     exact means use, so the result equals rolling up the daily table, while
     only one row per segment and month is ever produced.
     """
-    nxt = F.lead("date").over(by_symbol())
-    segments = price_rows(closes).select(
-        "symbol", "date", *PRICE_COLUMNS, F.coalesce(F.date_sub(nxt, 1), F.lit(end)).alias("_until"))
-    months = segments.select(
-        "symbol", "date", "_until", *PRICE_COLUMNS,
-        F.explode(F.sequence(F.trunc("date", "month"), F.trunc("_until", "month"),
+    months = carried_segments(closes, end).select(
+        "symbol", "date", "until", *PRICE_COLUMNS,
+        F.explode(F.sequence(F.trunc("date", "month"), F.trunc("until", "month"),
                              F.expr("INTERVAL 1 MONTH"))).alias("p"))
-    days = (F.datediff(F.least(F.col("_until"), F.last_day("p")), F.greatest(F.col("date"), F.col("p")))
+    days = (F.datediff(F.least(F.col("until"), F.last_day("p")), F.greatest(F.col("date"), F.col("p")))
             + F.lit(1)).cast("long")
     partials = months.groupBy("symbol", "p").agg(*partial_sums(weight=days))
     return (averages_from_partials(partials, "month"),
