@@ -41,7 +41,6 @@ SCAN_START = dt.date(2020, 1, 1)
 SCAN_END = dt.date(2021, 1, 1)
 
 
-
 def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quotes")
 
@@ -435,11 +434,14 @@ def normalized_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "symbol", "ts", "close", "rate_date", "usd_per_ozt")
 
 
+def _restated_closes(spark: SparkSession, tables_dir: str, closes: DataFrame) -> DataFrame:
+    """All quotes of a symbol and day are restated by one factor, so only the day's close needs it."""
+    return _normalized(spark, tables_dir, closes.withColumn("ts", F.col("date").cast("timestamp_ntz")))
+
+
 def normalized_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full backfill for instruments quoted in any currency, unit and fineness."""
-    closes = calendar.quoted_closes(_quotes(spark, tables_dir), START, AS_OF)
-    # All quotes of a symbol and day are restated by one factor, so only the day's close needs it.
-    restated = _normalized(spark, tables_dir, closes.withColumn("ts", F.col("date").cast("timestamp_ntz")))
+    restated = _restated_closes(spark, tables_dir, calendar.quoted_closes(_quotes(spark, tables_dir), START, AS_OF))
     usable = restated.where(is_usable_number("usd_per_ozt")).select("symbol", "date", F.col("usd_per_ozt").alias("close"))
     return backfill.price_rows(calendar.fill_forward(usable, AS_OF))
 
@@ -452,7 +454,8 @@ def normalized_monthly_average(spark: SparkSession, tables_dir: str) -> DataFram
 def composite_commodity_prices(spark: SparkSession, tables_dir: str, place: str | None = None, fmt: str = "parquet") -> DataFrame:
     """One daily price per metal, the median of its listings; published with monthly and yearly averages."""
     instruments = read_table(spark, tables_dir, "instruments")
-    restated = _normalized(spark, tables_dir, q.in_day_range(_quotes(spark, tables_dir), START, AS_OF))
+    positive = calendar.quoted_closes(_quotes(spark, tables_dir).where("close > 0"), START, AS_OF)
+    restated = _restated_closes(spark, tables_dir, positive).withColumn("seq", F.lit(0))
     closes = spikes.checked_closes(restated, "usd_per_ozt").where("reason IS NULL")
     run = new_run_dir(spark, "composite_commodity_prices")
     backfill.write_parquet(composite.composite_prices(closes, instruments, AS_OF), f"{run}/daily")

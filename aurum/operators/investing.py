@@ -34,8 +34,8 @@ def drawdown_episodes(segments: DataFrame, as_of: dt.date, price: str = "sar_24k
     found = falls.groupBy("symbol", "fall").agg(
         F.min("date").alias("first"), F.max("until").alias("last"), F.max("peak").alias("peak_price"), trough.alias("trough"))
     return found.select(
-        "symbol", F.date_sub("first", 1).alias("peak_date"), "peak_price", F.col("trough.price").alias("trough_price"),
-        F.col("trough.date").alias("trough_date"), F.when(F.col("last") < F.lit(as_of), F.date_add("last", 1)).alias("recovery_date"),
+        "symbol", F.date_sub("first", 1).alias("peak_date"), "peak_price", F.col("trough.date").alias("trough_date"),
+        F.col("trough.price").alias("trough_price"), F.when(F.col("last") < F.lit(as_of), F.date_add("last", 1)).alias("recovery_date"),
         (F.datediff("last", "first") + 1).cast("long").alias("n_days"),
         F.try_divide(F.col("trough.price") - F.col("peak_price"), F.col("peak_price")).alias("depth"))
 
@@ -49,7 +49,7 @@ def _yearly_factor(years: Column, growth: Column) -> Column:
     def step(rate: Column, _: Column) -> Column:
         sums = F.aggregate(years, F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("slope")), lambda a, t: F.struct(
             (a["total"] + F.exp(rate * t)).alias("total"), (a["slope"] + t * F.exp(rate * t)).alias("slope")))
-        return F.transform(F.array(sums), lambda s: rate - (F.log(s["total"]) - F.log(growth)) * s["total"] / s["slope"])[0]
+        return F.transform(F.array(sums), lambda s: rate - F.try_divide((F.log(s["total"]) - F.log(growth)) * s["total"], s["slope"]))[0]
 
     return F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS)), F.lit(0.0), step))
 
@@ -59,8 +59,9 @@ def savings_plan_returns(segments: DataFrame, as_of: dt.date, price: str = "sar_
 
     One row per symbol and year with a purchase, over all purchases from that
     year on. ``yearly_factor`` is the yearly growth at which the payments
-    would have become ``value_sar``; NULL when that is zero. Months whose first
-    day has no price above zero are skipped.
+    would have become ``value_sar``; NULL when that is zero, or when all
+    payments were made on ``as_of`` itself. Months whose first day has no price
+    above zero are skipped.
     """
     month = F.trunc("date", "month")
     first = F.when(F.col("date") == month, month).otherwise(F.add_months(month, 1))

@@ -45,7 +45,8 @@ def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Run a streaming query over everything that has arrived, continuing from its checkpoint."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -88,7 +89,7 @@ def streaming_daily_close(spark: SparkSession, stream: DataFrame, out_dir: str,
     def upsert(batch: DataFrame, epoch: int) -> None:
         _upsert_closes(spark, batch, out_dir, epoch, ["close", "last_ts", "n_quotes"])
 
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
     return read_latest(spark, f"{out_dir}/daily_close", CLOSES, _KEYS)
 
 
@@ -124,11 +125,11 @@ def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, chec
             _upsert(spark, flags.select(*column_names(JUMPS)), *tables["jumps"], epoch)
         closes.unpersist()
 
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
     return {name: read_latest(spark, *tables[name], _KEYS) for name in outputs}
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame) -> DataFrame:
     """Streaming aggregation keyed by seq: the first copy and when it was first seen.
 
     ``seen`` is the micro-batch time, so a seq is new in a micro-batch
@@ -152,7 +153,7 @@ def streaming_quote_dedupe(spark: SparkSession, stream: DataFrame, out_dir: str,
     def emit(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.where("_is_new").select(*schemas.QUOTE_COLUMNS), table, epoch)
 
-    _run(_first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
     return read_all(spark, table, QUOTES)
 
 
@@ -189,7 +190,7 @@ def streaming_late_quote_flags(spark: SparkSession, stream: DataFrame, out_dir:
         write_epoch(flags, flags_dir, epoch)
         write_epoch(new.groupBy("symbol").agg(F.max("day").alias("latest_day")), state_dir, epoch)
 
-    _run(_first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
     return read_all(spark, flags_dir, LATE_FLAGS)
 
 
@@ -221,5 +222,5 @@ def streaming_quote_quarantine(spark: SparkSession, stream: DataFrame, instrumen
         write_epoch(batch.where(F.col("reason").isNotNull()), quarantined_dir, epoch)
         batch.unpersist()
 
-    _run(checked.writeStream.outputMode("append").foreachBatch(route), checkpoint)
+    run_available(checked.writeStream.outputMode("append").foreachBatch(route), checkpoint)
     return read_all(spark, usable_dir, REASONED).unionByName(read_all(spark, quarantined_dir, REASONED))

@@ -9,6 +9,7 @@ from aurum.operators.rollups import monthly_average
 from aurum.plans.backfill import build_daily
 from aurum.sources.schemas import QUOTES
 from aurum.streaming import quotes as sq
+from aurum.streaming.alerts import streaming_price_alerts
 from helpers import D, rows, ts
 
 START, AS_OF = D(2024, 1, 1), D(2024, 3, 31)
@@ -151,3 +152,21 @@ def test_corrected_redelivery_gives_the_batch_result_and_writes_only_what_change
     assert rows(last["daily"], "symbol", "date") == [("G", D(2024, 1, d)) for d in range(5, 32)] + [("G", D(2024, 2, d)) for d in range(1, 10)]
     assert rows(last["monthly"], "date") == [(D(2024, 1, 31),), (D(2024, 2, 29),)]
     assert rows(last["jumps"], "date") == [(D(2024, 1, 5),), (D(2024, 2, 10),)]
+
+
+def test_price_alerts_compare_with_the_last_alert(spark, scratch):
+    """Made-up prices: a slow drift alerts; repeats, ignored quotes and restarts raise nothing more."""
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    day = "2024-01-{:02d}T10:00:00".format
+    steps = [[q(1, "G", day(1), 100.0, 1, day(1)), q(2, "G", day(2), 103.0, 1, day(2)), q(2, "G", day(2), 103.0, 1, day(2)),
+              q(20, "S", day(2), None, 1, day(2)), q(21, "S", day(2), -5.0, 1, day(2))],
+             [q(3, "G", day(3), 105.0, 2, day(3)), q(4, "G", day(4), 101.0, 2, day(4)), q(22, "T", day(4), 7.0, 2, day(4))],
+             [q(3, "G", day(3), 105.0, 3, day(5)), q(5, "G", day(1), 500.0, 3, day(5)), q(6, "G", day(9), 500.0, 3, day(5))],
+             [q(7, "G", day(6), 99.0, 4, day(6)), q(23, "S", day(6), 5.0, 4, day(6)), q(24, "T", day(6), 8.0, 4, day(6))]]
+    for step in steps:
+        land(spark, landing, step)
+        got = streaming_price_alerts(spark, sq.quote_stream(spark, landing), out, ck)
+    assert rows(got, "seq", "symbol", "reference", "close") == [(3, "G", 100.0, 105.0), (7, "G", 105.0, 99.0), (24, "T", 7.0, 8.0)]
+    assert {r["seq"]: r["change"] for r in got.collect()}[3] == 0.05
+    assert rows(got, "ts", "received_at")[0] == (ts(day(3)), ts(day(3)))
+    assert rows(streaming_price_alerts(spark, sq.quote_stream(spark, landing), out, ck)) == rows(got)
