@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurum.operators.quotes import daily_last_close, in_day_range, series_start
@@ -23,14 +23,16 @@ def by_symbol(order: str = "date"):
     return Window.partitionBy("symbol").orderBy(order)
 
 
-def fill_forward(closes: DataFrame, end: dt.date, carry: Sequence[str] = ("close",)) -> DataFrame:
+def fill_forward(closes: DataFrame, end: dt.date | Column, carry: Sequence[str] = ("close",),
+                 within: Sequence[str] = ("symbol",)) -> DataFrame:
     """Carry each row's values forward, day by day, until the symbol's next row or ``end``.
 
-    ``closes`` has one row per symbol and date, all on or before ``end``.
-    Returns ``symbol, date, source_date`` and the ``carry`` columns, one row
-    per calendar day from each symbol's first date through ``end``.
+    ``closes`` has one row per symbol and date, all on or before ``end``, a
+    day or a column. Returns ``symbol, date, source_date`` and the ``carry``
+    columns, one row per calendar day from each symbol's first date through
+    ``end``. ``within`` names what makes a series, if not the symbol alone.
     """
-    nxt = F.lead("date").over(by_symbol())
+    nxt = F.lead("date").over(Window.partitionBy(*within).orderBy("date"))
     spans = closes.select("symbol", "date", *carry,
                           F.coalesce(F.date_sub(nxt, 1), F.lit(end)).alias("_until"))
     return spans.select(

@@ -7,46 +7,53 @@ never rewritten, so quotes that become visible after their day was stored
 have no effect, and days skipped between runs stay missing (unless the runs
 carry the last stored row in).
 
-State lives under ``state_dir``:
-
-- ``delivered``: one close per symbol, day and delivering batch, partitioned
-  by ``batch_id``. Each batch is reduced once, when it first appears in the
-  schedule, so a run never rescans raw quotes and batches delivered after a
-  stop are added.
-- ``pending/run=k``: the closes dated after run k's end, which a later run may
-  use. All others are settled: a symbol with a close in its window is stored
-  through the run's end. A run therefore reads the batches that finished at
-  its own time and the pending closes, and none of the earlier batches.
-- ``runs/run=k``: the rows run k added. The daily table after run k is the
-  union of runs 1..k, so each run persists the table by writing only its
-  increment.
-- ``marks/run=k``: each symbol's latest stored day and its prices after run
-  k. A run counts as finished once its marks are committed; a restarted
-  replay continues after the last finished run, neither repeating nor
-  skipping a batch.
-
-The loop iterates over the schedule (one small row per batch); each run is a
-distributed job over all symbols.
+The runs are not worked out one after the other. A close matters to one run
+only: the first that sees it and ends on or after its day. Either that run
+stores the day, or the day was stored before. So every close is dealt to its
+run, and what remains to be done in order is small: one step per symbol and run
+with closes. The cost follows the quotes and the rows, not the number of
+runs.
+
+State lives under ``state_dir``, in folders named after the last run they cover:
+
+- ``closes/run=k``: one close per symbol, day and run, NULL for days that no run
+  has reached.
+- ``pending/run=k``: the closes of those days, which a later run may use. A
+  replay that goes on reads the batches delivered since and the pending
+  closes, and none of the earlier batches.
+- ``runs/run=k``: the rows added, each with the number of its run. The daily
+  table after any run is the rows of the runs up to it.
+- ``marks/run=k``: each symbol's latest stored day and its prices after run k.
+  Runs count as finished once the marks after them are committed; a
+  restarted replay continues after the last finished run, neither repeating
+  nor skipping a batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from bisect import bisect_left
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL
+from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL, gram_price, karat_columns
+from aurum.operators.calendar import fill_forward
 from aurum.operators.joins import sized_broadcast
 from aurum.operators.quotes import usable
 from aurum.plans.backfill import DEFAULT_START
-from aurum.plans.refresh import new_rows
-from aurum.sources.storage import is_committed, list_children, path_exists, write_parquet
+from aurum.sources.storage import is_committed, list_children, write_parquet
+
+# Runs worked out and committed together, at most.
+RUNS_AT_ONCE = 5000
 
 _PRICES = list(PRICE_COLUMNS)
 _MARKS_DDL = ("symbol STRING, mark DATE, last STRUCT<sar_24k: DOUBLE, sar_22k: DOUBLE, "
               "sar_21k: DOUBLE, sar_18k: DOUBLE>")
+_PENDING_DDL = "symbol STRING, date DATE, last STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, close: DOUBLE>"
+_CLOSES_DDL = f"{_PENDING_DDL}, due INT"
+_ADDED_DDL = f"{PRICES_DDL}, added_by INT"
 
 
 def schedule(batches: DataFrame) -> list:
@@ -56,12 +63,6 @@ def schedule(batches: DataFrame) -> list:
             .orderBy("finished_at", "batch_id").collect())
 
 
-def delivered_closes(quotes: DataFrame) -> DataFrame:
-    """Per symbol, day and batch: the batch's last usable quote."""
-    return (usable(quotes).where("ts IS NOT NULL").groupBy("symbol", F.to_date("ts").alias("date"), "batch_id")
-            .agg(F.max(F.struct("ts", "seq", "close")).alias("last")).select("symbol", "date", "last", "batch_id"))
-
-
 def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
     latest = added.groupBy("symbol").agg(
         F.max("date").alias("mark"), F.max_by(F.struct(*_PRICES), "date").alias("last"))
@@ -70,55 +71,137 @@ def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
                                       F.max_by("last", "mark").alias("last"))
 
 
-_PENDING_DDL = "symbol STRING, date DATE, last STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, close: DOUBLE>"
-_DELIVERED_DDL = f"{_PENDING_DDL}, batch_id BIGINT"
-
-
-def _delivered(spark: SparkSession, quotes: DataFrame, runs: list, path: str) -> DataFrame:
-    """Per-batch daily closes, reducing only the scheduled batches not reduced before."""
-    present = {int(name.split("=", 1)[1]) for name in list_children(spark, path)
-               if name.startswith("batch_id=") and name.split("=", 1)[1].lstrip("-").isdigit()}
-    missing = sorted({r.batch_id for r in runs} - present)
-    if missing:
-        wanted = sized_broadcast(spark.createDataFrame([(b,) for b in missing], "batch_id BIGINT"))
-        (delivered_closes(quotes.join(wanted, "batch_id", "left_semi")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _DELIVERED_DDL)
-    return spark.read.schema(_DELIVERED_DDL).parquet(path)
+def _run_table(spark: SparkSession, ends: dict[int, dt.date]) -> DataFrame:
+    """Each run with its end, the end of the run before, and the latest end from it on."""
+    dates = list(ends.values())
+    furthest = list(accumulate(reversed(dates), max))[::-1]
+    return spark.createDataFrame(list(zip(ends, dates, [None, *dates], furthest)),
+                                 "run INT, as_of DATE, before DATE, furthest DATE")
+
+
+def _reached_days(runs: DataFrame) -> DataFrame:
+    """Per day: the runs that reach it, ending on or after it when the run before ended earlier."""
+    days = F.explode(F.sequence(F.date_add("before", 1), F.col("as_of")))
+    return (runs.where(F.col("as_of") > F.col("before")).select("run", days.alias("date"))
+            .groupBy("date").agg(F.collect_list("run").alias("reached_by")))
+
+
+def _first_reaching(run: str, as_of: str) -> Column:
+    """The first run, from ``run`` with its end ``as_of`` on, that ends on or after ``date``; NULL if none does."""
+    later = F.filter("reached_by", lambda k: k > F.col(run))
+    return F.when(F.col("date") <= F.col(as_of), F.col(run)).otherwise(F.array_min(later))
+
+
+def _dealt_closes(quotes: DataFrame, arrivals: DataFrame, pending: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per symbol, day and the run they are due in: the last usable quote.
+
+    ``arrivals`` has each batch's first run that sees it, and ``pending`` the
+    same for closes left by earlier runs.
+    """
+    arrived = usable(quotes).where("ts IS NOT NULL").join(F.broadcast(arrivals), "batch_id").select(
+        "symbol", F.to_date("ts").alias("date"), F.struct("ts", "seq", "close").alias("last"), "run", "as_of")
+    return (arrived.unionByName(pending).join(reached, "date", "left")
+            .groupBy("symbol", "date", _first_reaching("run", "as_of").alias("due")).agg(F.max("last").alias("last")))
+
+
+def _added_rows(closes: DataFrame, marks: DataFrame, runs: DataFrame, fallback: dt.date) -> DataFrame:
+    """The rows that runs add when each series starts anew at its first close after the mark.
+
+    A run adds rows of a symbol when its latest close is after the mark, and
+    moves the mark to its end. That is followed run by run over one small step
+    for each run with closes of the symbol.
+    """
+    start = F.coalesce(F.date_add("mark", 1), F.lit(fallback))
+    steps = (closes.groupBy("symbol", F.col("due").alias("run")).agg(F.max("date").alias("latest"))
+             .join(F.broadcast(runs), "run").groupBy("symbol")
+             .agg(F.sort_array(F.collect_list(F.struct("run", "as_of", "latest"))).alias("steps")))
+
+    def follow(done: Column, step: Column) -> Column:
+        window = F.struct(step["run"].alias("due"), step["as_of"].alias("as_of"), done["start"].alias("start"))
+        moved = F.struct(F.date_add(step["as_of"], 1).alias("start"), F.concat(done["windows"], F.array(window)).alias("windows"))
+        return F.when(step["latest"] >= done["start"], moved).otherwise(done)
+
+    none = F.array().cast("array<struct<due: int, as_of: date, start: date>>")
+    windows = F.aggregate("steps", F.struct(start.alias("start"), none.alias("windows")), follow, lambda done: done["windows"])
+    filled = steps.join(marks, "symbol", "left").select("symbol", F.inline(windows))
+    in_window = closes.join(filled, ["symbol", "due"]).where(F.col("date") >= F.col("start"))
+    return fill_forward(in_window, F.col("as_of"), carry=[*_PRICES, "due"], within=("symbol", "due")).select(
+        "symbol", "date", *_PRICES, F.col("due").alias("added_by"))
+
+
+def _carried_rows(closes: DataFrame, marks: DataFrame, runs: DataFrame, reached: DataFrame, first: tuple,
+                  fallback: dt.date) -> DataFrame:
+    """The rows that runs add when each carries the last stored row in.
+
+    From a symbol's first run with a close on, every run stores all days
+    through its end. So a day belongs to the first run from there on that
+    reaches it, and a close due in a later run came too late. ``first`` is
+    the first run, its end and the latest end, which hold for symbols with a mark.
+    """
+    number, as_of, furthest = [F.lit(value).cast(kind) for value, kind in zip(first, ("int", "date", "date"))]
+    begins = [number.alias("run"), as_of.alias("as_of"), furthest.alias("furthest"), F.date_add("mark", 1).alias("start")]
+    new = (closes.where(F.col("date") >= F.lit(fallback)).groupBy("symbol").agg(F.min("due").alias("run"))
+           .join(marks, "symbol", "left_anti").join(F.broadcast(runs), "run")
+           .select("symbol", "run", "as_of", "furthest", F.lit(fallback).alias("start")))
+    begun = new.unionByName(marks.select("symbol", *begins))
+    in_time = (closes.join(sized_broadcast(begun), "symbol").join(reached, "date", "left")
+               .where((F.col("date") >= F.col("start")) & (F.col("due") == _first_reaching("run", "as_of"))))
+    kept = ["run", "as_of", "furthest", "start"]
+    seeds = marks.where(F.col("mark") < furthest).select("symbol", F.col("mark").alias("date"), "last.*", *begins)
+    filled = fill_forward(in_time.select("symbol", "date", *_PRICES, *kept).unionByName(seeds), F.col("furthest"), carry=[*_PRICES, *kept])
+    return filled.where(F.col("date") >= F.col("start")).join(reached, "date", "left").select(
+        "symbol", "date", *_PRICES, _first_reaching("run", "as_of").alias("added_by"))
+
+
+def _finished(spark: SparkSession, state_dir: str) -> list[int]:
+    """The last runs of all finished parts of a replay."""
+    marks_dir = f"{state_dir}/marks"
+    return [int(name[4:]) for name in list_children(spark, marks_dir)
+            if name.startswith("run=") and name[4:].isdigit() and is_committed(spark, f"{marks_dir}/{name}")]
 
 
 def replay(spark: SparkSession, quotes: DataFrame, batches: DataFrame, state_dir: str,
-           fallback: dt.date = DEFAULT_START, carry_in: bool = False) -> DataFrame:
+           fallback: dt.date = DEFAULT_START, carry_in: bool = False, runs_at_once: int = RUNS_AT_ONCE) -> DataFrame:
     """Run every scheduled refresh not yet finished and return the daily table after the last."""
     state_dir = state_dir.rstrip("/")
     runs = schedule(batches)
-    delivered = _delivered(spark, quotes, runs, f"{state_dir}/delivered")
-    # Batches that finished at the same time see each other's quotes.
-    together = defaultdict(list)
-    for run in runs:
-        together[run.finished_at].append(run.batch_id)
-    marks, pending = spark.createDataFrame([], _MARKS_DDL), spark.createDataFrame([], _PENDING_DDL)
-    for k, run in enumerate(runs, start=1):
-        marks_path, pending_path = f"{state_dir}/marks/run={k:06d}", f"{state_dir}/pending/run={k:06d}"
-        if not is_committed(spark, marks_path):
-            arrived = delivered.where(F.col("batch_id").isin(together[run.finished_at])).drop("batch_id")
-            known = pending.unionByName(arrived).groupBy("symbol", "date").agg(F.max("last").alias("last"))
-            due = F.coalesce(F.col("date") <= F.lit(run.window_end), F.lit(False))
-            closes = known.where(due).select("symbol", "date", F.col("last.close").alias("close"))
-            added_path = f"{state_dir}/runs/run={k:06d}"
-            write_parquet(new_rows(closes, marks, run.window_end, fallback, carry_in), added_path)
-            write_parquet(known.where(~due), pending_path)
-            write_parquet(_merge_marks(marks, spark.read.schema(PRICES_DDL).parquet(added_path)), marks_path)
-        marks = spark.read.schema(_MARKS_DDL).parquet(marks_path)
-        pending = spark.read.schema(_PENDING_DDL).parquet(pending_path)
+    done = max(_finished(spark, state_dir), default=0)
+    while done < len(runs):
+        marks, pending = spark.createDataFrame([], _MARKS_DDL), spark.createDataFrame([], _PENDING_DDL)
+        if done:
+            marks = spark.read.schema(_MARKS_DDL).parquet(f"{state_dir}/marks/run={done:06d}")
+            pending = spark.read.schema(_PENDING_DDL).parquet(f"{state_dir}/pending/run={done:06d}")
+        part = runs[done:done + runs_at_once]
+        timed = [(k, run) for k, run in enumerate(part, start=done + 1) if run.window_end is not None]
+        ends = {k: run.window_end for k, run in timed}
+        first = (*next(iter(ends.items()), (None, None)), max(ends.values(), default=None))
+        # Batches that finished at the same time see each other's quotes.
+        times = [run.finished_at for _, run in timed]
+        seen = [(run.batch_id, *[*ends.items(), (None, None)][bisect_left(times, run.finished_at)])
+                for run in runs if part[0].finished_at <= run.finished_at <= part[-1].finished_at]
+        arrivals = spark.createDataFrame(seen, "batch_id BIGINT, run INT, as_of DATE")
+        done += len(part)
+        closes_path, added_path = f"{state_dir}/closes/run={done:06d}", f"{state_dir}/runs/run={done:06d}"
+        run_table = _run_table(spark, ends)
+        reached = sized_broadcast(_reached_days(run_table))
+        waiting = pending.withColumns({"run": F.lit(first[0]).cast("int"), "as_of": F.lit(first[1]).cast("date")})
+        write_parquet(_dealt_closes(quotes, arrivals, waiting, reached), closes_path)
+        closes = spark.read.schema(_CLOSES_DDL).parquet(closes_path)
+        write_parquet(closes.where("due IS NULL").drop("due"), f"{state_dir}/pending/run={done:06d}")
+        priced = closes.where("due IS NOT NULL").select("symbol", "date", "due", *karat_columns(gram_price("last.close")))
+        write_parquet(_carried_rows(priced, marks, run_table, reached, first, fallback) if carry_in
+                      else _added_rows(priced, marks, run_table, fallback), added_path)
+        write_parquet(_merge_marks(marks, spark.read.schema(PRICES_DDL).parquet(added_path)), f"{state_dir}/marks/run={done:06d}")
     return read_replayed(spark, state_dir)
 
 
-def read_replayed(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The daily table left by the finished runs of a replay."""
-    runs_dir = f"{state_dir.rstrip('/')}/runs"
-    if not path_exists(spark, runs_dir):
+def read_replayed(spark: SparkSession, state_dir: str, run: int | None = None) -> DataFrame:
+    """The daily table left by the finished runs of a replay, or as it was after one of them."""
+    state_dir = state_dir.rstrip("/")
+    finished = [f"{number:06d}" for number in _finished(spark, state_dir)]
+    if not finished:
         return spark.createDataFrame([], PRICES_DDL)
-    return spark.read.schema(PRICES_DDL + ", run STRING").parquet(runs_dir).select(
-        "symbol", "date", *_PRICES)
+    rows = spark.read.schema(f"{_ADDED_DDL}, run STRING").parquet(f"{state_dir}/runs").where(F.col("run").isin(finished))
+    if run is not None:
+        rows = rows.where(F.coalesce("added_by", F.col("run").cast("int")) <= run)
+    return rows.select("symbol", "date", *_PRICES)

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
-from aurum.plans.replay import replay
+from aurum.plans.replay import read_replayed, replay
 from aurum.sources.schemas import LOAD_BATCHES, QUOTES
 from helpers import D, rows, ts
 
@@ -18,12 +19,12 @@ def numpy_round(x):
     return float(np.round(x, 2))
 
 
-def simulate(quotes, batches, carry_in, fallback=FALLBACK):
-    """Brute force: rerun every refresh from scratch on plain Python rows."""
+def simulate(quotes, batches, carry_in, fallback=FALLBACK, n_runs=None):
+    """Brute force: rerun every refresh, or the first ``n_runs``, from scratch on plain Python rows."""
     runs = sorted((b for b in batches if b[6] == "succeeded" and b[5] is not None), key=lambda b: (b[5], b[0]))
     finished = {b[0]: b[5] for b in batches if b[6] == "succeeded" and b[5] is not None}
     stored = {}
-    for run in runs:
+    for run in runs[:n_runs]:
         as_of, fin = run[3], run[5]
         visible = [q for q in quotes if q[8] in finished and finished[q[8]] <= fin
                    and q[6] is not None and q[6] == q[6] and q[2] is not None]
@@ -118,6 +119,46 @@ def test_pending_closes_wait_for_a_later_run(spark, scratch):
         assert [r.date for r in spark.read.parquet(f"{state}/pending/run=000005").collect()] == [D(2024, 1, 30)]
 
 
+def made_up_schedule(n_runs, seed):
+    """Made-up deliveries of three symbols: late, repeated and forward-dated quotes, and run dates that step back."""
+    draw, first = random.Random(seed), D(2024, 1, 1)
+    batch_rows, quote_rows = [], []
+    for b in range(n_runs):
+        end = first + dt.timedelta(days=max(0, 2 * b + draw.randint(-9, 3)))
+        finished = ts("2024-01-02T12:00:00") + dt.timedelta(hours=b - b % 3 if draw.random() < 0.3 else b)
+        batch_rows.append((b, "p", first, end, finished, finished, "succeeded", 1, None))
+        for _ in range(draw.randint(0, 3)):
+            day = dt.datetime.combine(end, dt.time(10)) + dt.timedelta(days=draw.choice([-30, -6, -3, -1, 0, 0, 2, 7, 40]))
+            quote_rows.append((len(quote_rows), draw.choice("GHI"), day, None, None, None, draw.uniform(1000, 2000), None, b, finished))
+    return quote_rows, batch_rows
+
+
+@pytest.mark.parametrize("carry_in", [False, True])
+def test_replay_in_parts_matches_brute_force_after_every_run(spark, scratch, carry_in):
+    for seed, at_once in ((1, 100), (2, 7)):
+        quote_rows, batch_rows = made_up_schedule(24, seed)
+        quotes, batches = spark.createDataFrame(quote_rows, QUOTES), spark.createDataFrame(batch_rows, LOAD_BATCHES)
+        state = os.path.join(scratch, f"parts-{seed}")
+        assert rows(replay(spark, quotes, batches, state, FALLBACK, carry_in, at_once)) == simulate(quote_rows, batch_rows, carry_in)
+        for run in (5, 16):
+            assert rows(read_replayed(spark, state, run)) == simulate(quote_rows, batch_rows, carry_in, n_runs=run)
+
+
+def test_more_runs_take_no_more_jobs(spark, scratch):
+    def n_jobs(n_runs):
+        quote_rows, batch_rows = made_up_schedule(n_runs, 3)
+        quotes, batches = spark.createDataFrame(quote_rows, QUOTES), spark.createDataFrame(batch_rows, LOAD_BATCHES)
+        group = f"replay of {n_runs} runs"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            replay(spark, quotes, batches, os.path.join(scratch, str(n_runs)), FALLBACK)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < n_jobs(32) < 2 * n_jobs(8)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("carry_in", [False, True])
 def test_replay_matches_brute_force_on_tables(spark, data_dir, scratch, folder, carry_in):
