@@ -144,14 +144,15 @@ def test_replay_in_parts_matches_brute_force_after_every_run(spark, scratch, car
             assert rows(read_replayed(spark, state, run)) == simulate(quote_rows, batch_rows, carry_in, n_runs=run)
 
 
-def test_more_runs_take_no_more_jobs(spark, scratch):
+@pytest.mark.parametrize("carry_in", [False, True])
+def test_more_runs_take_no_more_jobs(spark, scratch, carry_in):
     def n_jobs(n_runs):
         quote_rows, batch_rows = made_up_schedule(n_runs, 3)
         quotes, batches = spark.createDataFrame(quote_rows, QUOTES), spark.createDataFrame(batch_rows, LOAD_BATCHES)
-        group = f"replay of {n_runs} runs"
+        group = f"replay of {n_runs} runs, {carry_in}"
         spark.sparkContext.setJobGroup(group, group)
         try:
-            replay(spark, quotes, batches, os.path.join(scratch, str(n_runs)), FALLBACK)
+            replay(spark, quotes, batches, os.path.join(scratch, str(n_runs)), FALLBACK, carry_in)
         finally:
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
