@@ -85,16 +85,19 @@ def trend_view(daily: DataFrame, col: str = "sar_24k") -> DataFrame:
 
     The month and year averages are the same exact means the monthly and
     yearly tables hold, computed here as window aggregates over the daily
-    rows; all three windows share one partitioning by (symbol, year).
+    rows; all three windows share one partitioning by (symbol, year) and one
+    sort. Daily rows often leave the fill in a few tasks, sized for the closes
+    they came from, so they are dealt out anew before they are sorted.
     """
     year, month = F.year("date"), F.month("date")
-    base = daily.select("symbol", "date", year.alias("year"), month.alias("month"), col)
+    base = daily.select("symbol", "date", year.alias("year"), month.alias("month"), col).repartition("symbol", "year")
     in_month = Window.partitionBy("symbol", "year", "month")
     in_year = Window.partitionBy("symbol", "year")
-    to_date = in_year.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return base.select(
+    to_date = in_year.orderBy("month", "date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = base.select("*", exact_mean_cents_over(col, to_date).alias("ytd_avg"))
+    return running.select(
         "symbol", "date", "year", "month", F.col(col).alias(col),
         exact_mean_cents_over(col, in_month).alias("month_avg"),
         exact_mean_cents_over(col, in_year).alias("year_avg"),
-        exact_mean_cents_over(col, to_date).alias("ytd_avg"),
+        "ytd_avg",
     )

@@ -34,6 +34,12 @@ def test_plan_shape(spark, data_dir, name):
     assert not bad, f"{name} plans {bad}"
 
 
+def test_trend_view_deals_out_the_filled_days_before_its_only_sort(spark, data_dir):
+    text = plan_text(jobs.trend_view(spark, os.path.join(data_dir, "sf0.001")))
+    above_fill = text[:text.index("Generate")]
+    assert above_fill.count("Sort") == 1 and above_fill.index("Sort") < above_fill.index("Exchange")
+
+
 def test_backfill_pushes_filters_and_prunes_columns(spark, data_dir):
     text = plan_text(jobs.karat_prices(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,2000-01-01T00:00)" in text
