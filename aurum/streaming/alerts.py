@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aurum.functions.parsing import is_usable_number
 from aurum.streaming.changelog import epoch_path, read_all, write_epoch
-from aurum.streaming.quotes import first_arrivals, run_available
+from aurum.streaming.quotes import land_first_arrivals, run_available
 
 MOVE = 0.05
 # An alert, or, with no close, where a symbol stands: its latest quote time and its reference.
@@ -69,14 +69,15 @@ def streaming_price_alerts(spark: SparkSession, stream: DataFrame, out_dir: str,
     table = f"{out_dir}/price_alerts"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        counted = batch.where(F.col("_is_new") & is_usable_number("close") & (F.col("close") > 0) & (F.col("ts") <= F.col("received_at")))
+        new = land_first_arrivals(spark, batch, f"{out_dir}/first_arrivals", epoch, ("seq", "symbol", "ts", "close", "received_at"))
+        counted = new.where(is_usable_number("close") & (F.col("close") > 0) & (F.col("ts") <= F.col("received_at")))
         rows = counted.select("seq", "symbol", "ts", "received_at", F.lit(None).cast("double").alias("reference"), "close")
         if epoch > 0:
             rows = rows.unionByName(spark.read.schema(_WALKED).parquet(epoch_path(table, epoch - 1)).where("close IS NULL"))
         in_order = rows.repartition("symbol").sortWithinPartitions("symbol", F.col("received_at").asc_nulls_first(), "seq")
         write_epoch(in_order.mapInArrow(_walk(move), _WALKED), table, epoch)
 
-    run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_available(stream.writeStream.foreachBatch(emit), checkpoint)
     change = (F.col("close") - F.col("reference")) / F.col("reference")
     return read_all(spark, table, _WALKED).where("close IS NOT NULL").select(
         "seq", "symbol", "ts", "received_at", "reference", "close", change.alias("change"))

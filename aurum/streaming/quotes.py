@@ -8,6 +8,7 @@ the same checkpoint it continues with files that arrived since.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from aurum.functions.parsing import is_usable_number
 from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL
 from aurum.operators.calendar import by_symbol, fill_forward
 from aurum.operators.quality import detect_jumps
-from aurum.operators.quotes import daily_close, quote_quarantine
+from aurum.operators.quotes import daily_close, distinct_quotes, quote_quarantine
 from aurum.operators.rollups import monthly_average
 from aurum.plans.backfill import price_rows
 from aurum.sources import schemas
@@ -129,20 +130,20 @@ def streaming_derived(spark: SparkSession, stream: DataFrame, out_dir: str, chec
     return {name: read_latest(spark, *tables[name], _KEYS) for name in outputs}
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation keyed by seq: the first copy and when it was first seen.
+def land_first_arrivals(spark: SparkSession, batch: DataFrame, table_dir: str, epoch: int,
+                        columns: Sequence[str] = schemas.QUOTE_COLUMNS) -> DataFrame:
+    """Append a micro-batch's quotes that no earlier one brought to a table, and return them.
 
-    ``seen`` is the micro-batch time, so a seq is new in a micro-batch
-    exactly when it was first and last seen in that micro-batch. The state
-    holds one small row per distinct seq, kept across restarts.
+    The table itself tells which quotes were seen, also after a restart, so no
+    state has to be held in memory. As ``seq`` mostly grows with arrival,
+    Parquet skips the files that lie outside the micro-batch's range.
     """
-    rest = [c for c in schemas.QUOTE_COLUMNS if c not in ("seq", "received_at", "batch_id")]
-    seen = stream.withColumn("_seen", F.current_timestamp())
-    agg = seen.groupBy("seq").agg(
-        F.min(F.struct("received_at", "batch_id", *rest)).alias("_first"),
-        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-    return agg.select("seq", *[F.col(f"_first.{c}").alias(c) for c in schemas.QUOTE_COLUMNS if c != "seq"],
-                      (F.col("_first_seen") == F.col("_last_seen")).alias("_is_new"))
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    near = F.col("seq").between(lowest, highest) | F.col("seq").isNull()
+    seen = read_all(spark, table_dir, "seq BIGINT", before_epoch=epoch).where(near).select(F.col("seq").alias("_seen"))
+    new = distinct_quotes(batch, columns).join(seen, F.col("seq").eqNullSafe(F.col("_seen")), "left_anti")
+    write_epoch(new, table_dir, epoch)
+    return spark.read.schema(QUOTES).parquet(epoch_path(table_dir, epoch)).select(*new.columns)
 
 
 def streaming_quote_dedupe(spark: SparkSession, stream: DataFrame, out_dir: str,
@@ -151,9 +152,9 @@ def streaming_quote_dedupe(spark: SparkSession, stream: DataFrame, out_dir: str,
     table = f"{out_dir}/distinct_quotes"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.where("_is_new").select(*schemas.QUOTE_COLUMNS), table, epoch)
+        land_first_arrivals(spark, batch, table, epoch)
 
-    run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_available(stream.writeStream.foreachBatch(emit), checkpoint)
     return read_all(spark, table, QUOTES)
 
 
@@ -165,11 +166,12 @@ def streaming_late_quote_flags(spark: SparkSession, stream: DataFrame, out_dir:
     within a micro-batch, arrivals are ordered by (received_at, seq), and a
     symbol's arrivals are ranked only within minute buckets.
     """
-    flags_dir, state_dir = f"{out_dir}/late_flags", f"{out_dir}/latest_day"
+    arrivals_dir, flags_dir, state_dir = f"{out_dir}/first_arrivals", f"{out_dir}/late_flags", f"{out_dir}/latest_day"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        new = batch.where("_is_new").select("seq", "symbol", "received_at", F.to_date("ts").alias("day"),
-                                            F.date_trunc("minute", "received_at").alias("_bucket"))
+        arrived = land_first_arrivals(spark, batch, arrivals_dir, epoch, ("seq", "symbol", "ts", "received_at"))
+        new = arrived.select("seq", "symbol", "received_at", F.to_date("ts").alias("day"),
+                             F.date_trunc("minute", "received_at").alias("_bucket"))
         before = read_all(spark, state_dir, _LATEST_DAY, before_epoch=epoch)
         known = before.groupBy("symbol").agg(F.max("latest_day").alias("known_day"))
         # A busy symbol's arrivals are split into minute buckets: the latest day of all
@@ -190,7 +192,7 @@ def streaming_late_quote_flags(spark: SparkSession, stream: DataFrame, out_dir:
         write_epoch(flags, flags_dir, epoch)
         write_epoch(new.groupBy("symbol").agg(F.max("day").alias("latest_day")), state_dir, epoch)
 
-    run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_available(stream.writeStream.foreachBatch(emit), checkpoint)
     return read_all(spark, flags_dir, LATE_FLAGS)
 
 

@@ -74,6 +74,16 @@ def test_dedupe_emits_each_seq_once_at_first_arrival(spark, scratch):
     assert rows(got) == rows(distinct_quotes(all_quotes(spark)))
 
 
+def test_seen_quotes_are_known_from_the_output_alone(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    for f in FILES:
+        land(spark, landing, f)
+        sq.streaming_quote_dedupe(spark, sq.quote_stream(spark, landing), out, ck)
+    emitted = [rows(spark.read.parquet(os.path.join(out, "distinct_quotes", f"epoch={e:012d}")), "seq") for e in range(3)]
+    assert emitted == [[(1,), (2,), (3,)], [(4,), (5,), (6,)], [(7,), (8,), (9,), (10,)]]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_late_flags(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for f in FILES:
