@@ -87,10 +87,12 @@ def trend_view(daily: DataFrame, col: str = "sar_24k") -> DataFrame:
     yearly tables hold, computed here as window aggregates over the daily
     rows; all three windows share one partitioning by (symbol, year) and one
     sort. Daily rows often leave the fill in a few tasks, sized for the closes
-    they came from, so they are dealt out anew before they are sorted.
+    they came from, so they are dealt out anew before they are sorted, and
+    sorted before the terms of the sums make them wider.
     """
     year, month = F.year("date"), F.month("date")
-    base = daily.select("symbol", "date", year.alias("year"), month.alias("month"), col).repartition("symbol", "year")
+    base = (daily.select("symbol", "date", year.alias("year"), month.alias("month"), col)
+            .repartition("symbol", "year").sortWithinPartitions("symbol", "year", "month", "date"))
     in_month = Window.partitionBy("symbol", "year", "month")
     in_year = Window.partitionBy("symbol", "year")
     to_date = in_year.orderBy("month", "date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
