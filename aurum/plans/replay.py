@@ -33,20 +33,25 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aurum.functions.pricing import PRICE_COLUMNS, PRICES_DDL, gram_price, karat_columns
-from aurum.operators.calendar import fill_forward
-from aurum.operators.joins import sized_broadcast
+from aurum.operators.calendar import by_symbol, fill_forward
+from aurum.operators.joins import BROADCAST_MAX_BYTES
 from aurum.operators.quotes import usable
 from aurum.plans.backfill import DEFAULT_START
 from aurum.sources.storage import is_committed, list_children, write_parquet
 
 # Runs worked out and committed together, at most.
 RUNS_AT_ONCE = 5000
+# Rough size of a reached day, and of each run that reaches it.
+_DAY_BYTES, _RUN_BYTES = 40, 5
 
 _PRICES = list(PRICE_COLUMNS)
 _MARKS_DDL = ("symbol STRING, mark DATE, last STRUCT<sar_24k: DOUBLE, sar_22k: DOUBLE, "
@@ -54,6 +59,15 @@ _MARKS_DDL = ("symbol STRING, mark DATE, last STRUCT<sar_24k: DOUBLE, sar_22k: D
 _PENDING_DDL = "symbol STRING, date DATE, last STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, close: DOUBLE>"
 _CLOSES_DDL = f"{_PENDING_DDL}, due INT"
 _ADDED_DDL = f"{PRICES_DDL}, added_by INT"
+_ARRIVALS_DDL = "batch_id BIGINT, run INT, as_of DATE"
+_RUNS_DDL = "run INT, as_of DATE, before DATE, furthest DATE"
+
+
+def _small_table(spark: SparkSession, ddl: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few rows as part of the query plan: no Python worker serves them, and joins with an empty table fall away."""
+    schema = StructType.fromDDL(ddl)
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return spark.createDataFrame(pa.table({name: pa.array(column) for name, column in zip(schema.names, columns)}), schema)
 
 
 def schedule(batches: DataFrame) -> list:
@@ -64,9 +78,9 @@ def schedule(batches: DataFrame) -> list:
 
 
 def _merge_marks(marks: DataFrame, added: DataFrame) -> DataFrame:
-    latest = added.groupBy("symbol").agg(
-        F.max("date").alias("mark"), F.max_by(F.struct(*_PRICES), "date").alias("last"))
-    both = marks.unionByName(latest)
+    # One price at a time, as Spark sorts all rows to aggregate structs.
+    latest = added.groupBy("symbol").agg(F.max("date").alias("mark"), *[F.max_by(price, "date").alias(price) for price in _PRICES])
+    both = marks.unionByName(latest.select("symbol", "mark", F.struct(*_PRICES).alias("last")))
     return both.groupBy("symbol").agg(F.max("mark").alias("mark"),
                                       F.max_by("last", "mark").alias("last"))
 
@@ -75,21 +89,28 @@ def _run_table(spark: SparkSession, ends: dict[int, dt.date]) -> DataFrame:
     """Each run with its end, the end of the run before, and the latest end from it on."""
     dates = list(ends.values())
     furthest = list(accumulate(reversed(dates), max))[::-1]
-    return spark.createDataFrame(list(zip(ends, dates, [None, *dates], furthest)),
-                                 "run INT, as_of DATE, before DATE, furthest DATE")
+    return _small_table(spark, _RUNS_DDL, list(zip(ends, dates, [None, *dates], furthest)))
 
 
-def _reached_days(runs: DataFrame) -> DataFrame:
-    """Per day: the runs that reach it, ending on or after it when the run before ended earlier."""
+def _reached_days(runs: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Per day: the runs that reach it, in order, ending on or after it when the run before ended earlier.
+
+    Marked for broadcast when it is small, which follows from the ``ends`` of the runs.
+    """
     days = F.explode(F.sequence(F.date_add("before", 1), F.col("as_of")))
-    return (runs.where(F.col("as_of") > F.col("before")).select("run", days.alias("date"))
-            .groupBy("date").agg(F.collect_list("run").alias("reached_by")))
+    reached = (runs.where(F.col("as_of") > F.col("before")).select("run", days.alias("date"))
+               .groupBy("date").agg(F.sort_array(F.collect_list("run")).alias("reached_by")))
+    n_reached = sum(max(0, (end - before).days) for before, end in pairwise(ends))
+    n_days = (max(ends) - min(ends)).days if ends else 0
+    return F.broadcast(reached) if _DAY_BYTES * n_days + _RUN_BYTES * n_reached <= BROADCAST_MAX_BYTES else reached
 
 
 def _first_reaching(run: str, as_of: str) -> Column:
     """The first run, from ``run`` with its end ``as_of`` on, that ends on or after ``date``; NULL if none does."""
+    first = F.get("reached_by", F.lit(0))
     later = F.filter("reached_by", lambda k: k > F.col(run))
-    return F.when(F.col("date") <= F.col(as_of), F.col(run)).otherwise(F.array_min(later))
+    return (F.when(F.col("date") <= F.col(as_of), F.col(run)).when(first > F.col(run), first)
+            .otherwise(F.array_min(later)))
 
 
 def _dealt_closes(quotes: DataFrame, arrivals: DataFrame, pending: DataFrame, reached: DataFrame) -> DataFrame:
@@ -129,26 +150,25 @@ def _added_rows(closes: DataFrame, marks: DataFrame, runs: DataFrame, fallback:
         "symbol", "date", *_PRICES, F.col("due").alias("added_by"))
 
 
-def _carried_rows(closes: DataFrame, marks: DataFrame, runs: DataFrame, reached: DataFrame, first: tuple,
+def _carried_rows(closes: DataFrame, marks: DataFrame, runs: DataFrame, reached: DataFrame, first: int | None,
                   fallback: dt.date) -> DataFrame:
     """The rows that runs add when each carries the last stored row in.
 
     From a symbol's first run with a close on, every run stores all days
     through its end. So a day belongs to the first run from there on that
-    reaches it, and a close due in a later run came too late. ``first`` is
-    the first run, its end and the latest end, which hold for symbols with a mark.
+    reaches it, and a close due in a later run came too late. Symbols with a
+    mark go on from it in the ``first`` run.
     """
-    number, as_of, furthest = [F.lit(value).cast(kind) for value, kind in zip(first, ("int", "date", "date"))]
-    begins = [number.alias("run"), as_of.alias("as_of"), furthest.alias("furthest"), F.date_add("mark", 1).alias("start")]
-    new = (closes.where(F.col("date") >= F.lit(fallback)).groupBy("symbol").agg(F.min("due").alias("run"))
-           .join(marks, "symbol", "left_anti").join(F.broadcast(runs), "run")
-           .select("symbol", "run", "as_of", "furthest", F.lit(fallback).alias("start")))
-    begun = new.unionByName(marks.select("symbol", *begins))
-    in_time = (closes.join(sized_broadcast(begun), "symbol").join(reached, "date", "left")
-               .where((F.col("date") >= F.col("start")) & (F.col("due") == _first_reaching("run", "as_of"))))
-    kept = ["run", "as_of", "furthest", "start"]
-    seeds = marks.where(F.col("mark") < furthest).select("symbol", F.col("mark").alias("date"), "last.*", *begins)
-    filled = fill_forward(in_time.select("symbol", "date", *_PRICES, *kept).unionByName(seeds), F.col("furthest"), carry=[*_PRICES, *kept])
+    whole = by_symbol().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mark, first_due = F.max("mark").over(whole), F.min(F.when(F.col("date") >= F.lit(fallback), F.col("due"))).over(whole)
+    seeds = marks.select("symbol", F.col("mark").alias("date"), F.lit(None).cast("int").alias("due"), "last.*", "mark")
+    begun = (closes.withColumn("mark", F.lit(None).cast("date")).unionByName(seeds)
+             .withColumns({"run": F.when(mark.isNotNull(), F.lit(first).cast("int")).otherwise(first_due),
+                           "start": F.coalesce(F.date_add(mark, 1), F.lit(fallback))})
+             .join(F.broadcast(runs.drop("before")), "run").join(reached, "date", "left"))
+    in_time = (F.col("date") >= F.col("start")) & (F.col("due") == _first_reaching("run", "as_of"))
+    carried = begun.where(F.when(F.col("mark").isNotNull(), F.col("date") < F.col("furthest")).otherwise(in_time))
+    filled = fill_forward(carried, F.col("furthest"), carry=[*_PRICES, "run", "as_of", "start"])
     return filled.where(F.col("date") >= F.col("start")).join(reached, "date", "left").select(
         "symbol", "date", *_PRICES, _first_reaching("run", "as_of").alias("added_by"))
 
@@ -167,24 +187,24 @@ def replay(spark: SparkSession, quotes: DataFrame, batches: DataFrame, state_dir
     runs = schedule(batches)
     done = max(_finished(spark, state_dir), default=0)
     while done < len(runs):
-        marks, pending = spark.createDataFrame([], _MARKS_DDL), spark.createDataFrame([], _PENDING_DDL)
+        marks, pending = _small_table(spark, _MARKS_DDL), _small_table(spark, _PENDING_DDL)
         if done:
             marks = spark.read.schema(_MARKS_DDL).parquet(f"{state_dir}/marks/run={done:06d}")
             pending = spark.read.schema(_PENDING_DDL).parquet(f"{state_dir}/pending/run={done:06d}")
         part = runs[done:done + runs_at_once]
         timed = [(k, run) for k, run in enumerate(part, start=done + 1) if run.window_end is not None]
         ends = {k: run.window_end for k, run in timed}
-        first = (*next(iter(ends.items()), (None, None)), max(ends.values(), default=None))
+        first, first_end = next(iter(ends.items()), (None, None))
         # Batches that finished at the same time see each other's quotes.
-        times = [run.finished_at for _, run in timed]
-        seen = [(run.batch_id, *[*ends.items(), (None, None)][bisect_left(times, run.finished_at)])
+        times, firsts = [run.finished_at for _, run in timed], [*ends.items(), (None, None)]
+        seen = [(run.batch_id, *firsts[bisect_left(times, run.finished_at)])
                 for run in runs if part[0].finished_at <= run.finished_at <= part[-1].finished_at]
-        arrivals = spark.createDataFrame(seen, "batch_id BIGINT, run INT, as_of DATE")
+        arrivals = _small_table(spark, _ARRIVALS_DDL, seen)
         done += len(part)
         closes_path, added_path = f"{state_dir}/closes/run={done:06d}", f"{state_dir}/runs/run={done:06d}"
         run_table = _run_table(spark, ends)
-        reached = sized_broadcast(_reached_days(run_table))
-        waiting = pending.withColumns({"run": F.lit(first[0]).cast("int"), "as_of": F.lit(first[1]).cast("date")})
+        reached = _reached_days(run_table, list(ends.values()))
+        waiting = pending.withColumns({"run": F.lit(first).cast("int"), "as_of": F.lit(first_end).cast("date")})
         write_parquet(_dealt_closes(quotes, arrivals, waiting, reached), closes_path)
         closes = spark.read.schema(_CLOSES_DDL).parquet(closes_path)
         write_parquet(closes.where("due IS NULL").drop("due"), f"{state_dir}/pending/run={done:06d}")

@@ -144,20 +144,26 @@ def test_replay_in_parts_matches_brute_force_after_every_run(spark, scratch, car
             assert rows(read_replayed(spark, state, run)) == simulate(quote_rows, batch_rows, carry_in, n_runs=run)
 
 
+def n_jobs(spark, scratch, n_runs, carry_in):
+    """Spark jobs of a replay of ``n_runs`` runs."""
+    quote_rows, batch_rows = made_up_schedule(n_runs, 3)
+    quotes, batches = spark.createDataFrame(quote_rows, QUOTES), spark.createDataFrame(batch_rows, LOAD_BATCHES)
+    group = f"replay of {n_runs} runs, {carry_in}, {scratch}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        replay(spark, quotes, batches, os.path.join(scratch, f"{n_runs}-{carry_in}"), FALLBACK, carry_in)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 @pytest.mark.parametrize("carry_in", [False, True])
 def test_more_runs_take_no_more_jobs(spark, scratch, carry_in):
-    def n_jobs(n_runs):
-        quote_rows, batch_rows = made_up_schedule(n_runs, 3)
-        quotes, batches = spark.createDataFrame(quote_rows, QUOTES), spark.createDataFrame(batch_rows, LOAD_BATCHES)
-        group = f"replay of {n_runs} runs, {carry_in}"
-        spark.sparkContext.setJobGroup(group, group)
-        try:
-            replay(spark, quotes, batches, os.path.join(scratch, str(n_runs)), FALLBACK, carry_in)
-        finally:
-            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-    assert 0 < n_jobs(32) < 2 * n_jobs(8)
+    assert 0 < n_jobs(spark, scratch, 32, carry_in) < 2 * n_jobs(spark, scratch, 8, carry_in)
+
+
+def test_carrying_in_takes_no_more_jobs_than_starting_anew(spark, scratch):
+    assert 0 < n_jobs(spark, scratch, 8, True) <= n_jobs(spark, scratch, 8, False)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
